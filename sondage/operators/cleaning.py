@@ -222,3 +222,42 @@ def clean_submissions(df: DataFrame, fields: list[FormField], note_pattern: str
 def submission_columns(df: DataFrame) -> list[str]:
     """Cleaned columns that belong to the submission table (landing metadata excluded)."""
     return [c for c in df.columns if c not in LANDING_COLUMNS]
+
+
+def _clean_frame(fr: Frame, fields: list[FormField], note_pattern: str) -> Frame:
+    fr = merge_questions(fr, fields)
+    fr = drop_note_columns(fr, note_pattern)
+    fr = slug_names(fr)
+    fr = parse_standard(fr)
+    fr = type_answers(fr, fields)
+    return add_aliases(fr)
+
+
+def clean_by_form(df: DataFrame, definitions: dict[int, list[FormField]], note_pattern: str = "note") -> DataFrame:
+    """Lines of many forms, each cleaned with its own definition, in one scan and one projection.
+
+    Forms sharing a definition share one cleaning; every output column is a ``CASE`` on the form
+    over those cleanings, NULL for forms whose cleaning lacks the column. Lines of forms without
+    a definition are dropped.
+    """
+    base = Frame.of(df)
+    groups: dict[tuple[FormField, ...], list[int]] = {}
+    for form_id, fields in sorted(definitions.items()):
+        groups.setdefault(tuple(fields), []).append(form_id)
+    cleaned = [(forms, _clean_frame(base, list(fields), note_pattern)) for fields, forms in groups.items()]
+    form = base.expr("form_id")
+    everywhere = [n for n in cleaned[0][1].names() if all(n in fr.names() for _, fr in cleaned)]
+    partial = sorted({n for _, fr in cleaned for n in fr.names()} - set(everywhere))
+    out = []
+    for n in everywhere[:1] and ["form_id"] + partial + [c for c in everywhere if c != "form_id"]:
+        if n in LANDING_COLUMNS:
+            out.append((n, base.expr(n)))
+            continue
+        e = None
+        for forms, fr in cleaned:
+            if n in fr.names():
+                cond = form.isin(forms)
+                e = F.when(cond, fr.expr(n)) if e is None else e.when(cond, fr.expr(n))
+        out.append((n, e))
+    known = [f for forms, _ in cleaned for f in forms]
+    return base.df.where(form.isin(known)).select(*[e.alias(n) for n, e in out])

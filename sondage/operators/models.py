@@ -117,15 +117,15 @@ def tree_nodes(documents: DataFrame) -> DataFrame:
     is_leaf = F.col("nd.var") == F.lit(LEAF)
     ncat = F.col("nd.ncat")
     numeric = ncat.isin(-1, 1)
+    factor = ~is_leaf & ~numeric
     levels = F.try_element_at(F.col("xlevels"), F.col("nd.var"))
-    codes = F.try_element_at(F.col("csplit"), F.col("nd.index").cast("int"))
+    codes = "try_element_at(csplit, CAST(nd.index AS INT))"
 
     def side(code: int) -> Column:
-        return F.filter(levels, lambda _x, i: F.try_element_at(codes, i + F.lit(1)) == F.lit(code))
+        return F.expr(f"filter(try_element_at(xlevels, nd.var), (x, i) -> try_element_at({codes}, i + 1) = {code})")
 
     counts = F.col("nd.counts")
-    n = F.aggregate(counts, F.lit(0).cast("long"), lambda acc, x: acc + x)
-    factor = ~is_leaf & ~numeric
+    n = F.expr("aggregate(nd.counts, CAST(0 AS BIGINT), (acc, x) -> acc + x)")
     return nodes.select(
         "doc_id", "version", "stratum",
         F.col("nd.node").alias("node_id"),
@@ -141,6 +141,7 @@ def tree_nodes(documents: DataFrame) -> DataFrame:
         _majority(counts, F.col("ylevels")).alias("segment"),
         (F.lit(100.0) * F.array_max(counts) / n).alias("confidence"),
         F.col("ylevels"),
+        F.when(factor, levels).alias("xlevels"),
     )
 
 
@@ -155,6 +156,7 @@ class Node:
     right_levels: list[str]
     counts: list[int]
     segment: str | None
+    xlevels: list[str] = field(default_factory=list)
 
     @property
     def n(self) -> int:
@@ -206,22 +208,16 @@ class Model:
         return sorted({v for t in self.trees.values() for v in t.split_variables()})
 
 
-def choose_model_files(documents: DataFrame, version: str, require: tuple[str, ...] = ()) -> dict[str, int]:
-    """doc_id per stratum of the files ``version`` uses; a single model takes precedence.
+def choose_files(files: list[tuple[int, str]], version: str, require: tuple[str, ...] = ()) -> dict[str, int]:
+    """doc_id per stratum of the files a version uses, from its (doc_id, stratum) pairs.
 
-    Only file names reach the driver. Fails when the version has two files for one stratum in
-    use, when it has neither a single model nor both strata, or when a stratum in ``require`` is
-    missing.
+    A single model takes precedence over stratum files. Fails when two files share a stratum in
+    use, when there is neither a single model nor both strata, or when a stratum in ``require``
+    is missing.
     """
-    rows = (
-        documents.where(F.col("version") == F.lit(version))
-        .select("doc_id", file_stratum(F.col("file_name")).alias("stratum"))
-        .where(F.col("stratum").isNotNull())
-        .collect()
-    )
     by_stratum: dict[str, list[int]] = {}
-    for r in rows:
-        by_stratum.setdefault(r["stratum"], []).append(r["doc_id"])
+    for doc_id, stratum in sorted(set(files)):
+        by_stratum.setdefault(stratum, []).append(doc_id)
     if require:
         missing = [s for s in require if s not in by_stratum]
         if missing:
@@ -239,13 +235,24 @@ def choose_model_files(documents: DataFrame, version: str, require: tuple[str, .
     return {s: ids[0] for s, ids in chosen.items()}
 
 
-def collect_model(nodes: DataFrame, version: str, doc_ids: dict[str, int]) -> Model:
-    """Bring the few nodes of the chosen files to the driver to compile scoring expressions."""
-    wanted = list(doc_ids.values())
-    rows = nodes.where(F.col("doc_id").isin(wanted)).collect()
+def choose_model_files(documents: DataFrame, version: str, require: tuple[str, ...] = ()) -> dict[str, int]:
+    """:func:`choose_files` over the documents of ``version``; only file names are collected."""
+    rows = (
+        documents.where(F.col("version") == F.lit(version))
+        .select("doc_id", file_stratum(F.col("file_name")).alias("stratum"))
+        .where(F.col("stratum").isNotNull())
+        .collect()
+    )
+    return choose_files([(r["doc_id"], r["stratum"]) for r in rows], version, require)
+
+
+def model_from_rows(rows: list, version: str, doc_ids: dict[str, int]) -> Model:
+    """Build the model from collected node-table rows of the chosen files."""
     stratum_of = {d: s for s, d in doc_ids.items()}
     trees: dict[str, Tree] = {}
     for r in rows:
+        if r["doc_id"] not in stratum_of:
+            continue
         s = stratum_of[r["doc_id"]]
         tree = trees.setdefault(s, Tree(stratum=s, doc_id=r["doc_id"], ylevels=list(r["ylevels"] or [])))
         tree.nodes[r["node_id"]] = Node(
@@ -258,14 +265,21 @@ def collect_model(nodes: DataFrame, version: str, doc_ids: dict[str, int]) -> Mo
             right_levels=list(r["right_levels"] or []),
             counts=[int(c) for c in (r["class_counts"] or [])],
             segment=r["segment"],
+            xlevels=list(r["xlevels"] or []),
         )
     for s, t in trees.items():
+        if 1 not in t.nodes:
+            raise ValueError(f"model {s} of version {version} has no root node")
         for nd in t.nodes.values():
             if not nd.is_leaf and (2 * nd.node_id not in t.nodes or 2 * nd.node_id + 1 not in t.nodes):
                 raise ValueError(f"model {s} of version {version}: node {nd.node_id} lacks a child")
-        if 1 not in t.nodes:
-            raise ValueError(f"model {s} of version {version} has no root node")
     missing = [s for s in doc_ids if s not in trees]
     if missing:
         raise ValueError(f"version {version}: model files for {missing} hold no nodes")
     return Model(version=version, trees=trees)
+
+
+def collect_model(nodes: DataFrame, version: str, doc_ids: dict[str, int]) -> Model:
+    """Bring the few nodes of the chosen files to the driver to compile scoring expressions."""
+    rows = nodes.where(F.col("doc_id").isin(list(doc_ids.values()))).collect()
+    return model_from_rows(rows, version, doc_ids)

@@ -3,9 +3,10 @@
 A tree is compiled into one nested ``CASE`` expression that yields a route code
 (``node_id * 4 + status``), so scoring is a map-only stage over the respondent scan, with no
 join and no shuffle. Node facts (segment, counts, the questions on the path) come from a small
-map literal built from the collected model. Routing is three-valued on purpose: a NULL or NaN
-answer stops with 'missing' and an answer outside both branches stops with 'deadend'; nothing
-falls through to the right branch.
+map literal built from the collected model. Both are generated as SQL expression text, one
+``expr`` per tree, which keeps building them cheap for trees of any size. Routing is
+three-valued on purpose: a NULL or NaN answer stops with 'missing' and an answer outside both
+branches stops with 'deadend'; nothing falls through to the right branch.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from sondage.functions.tokens import has_choice
 from sondage.operators.models import Model, Tree
 
 LEAF, MISSING, DEADEND = 0, 1, 2
-_STATUS = {LEAF: "leaf", MISSING: "missing", DEADEND: "deadend"}
 REQUIRED_TYPES = ("integer", "decimal", "select_one", "text")
 
 
@@ -33,83 +33,103 @@ def base_question(variable: str, columns: list[str]) -> str:
     return max(candidates, key=len)
 
 
-def answer_resolver(columns: list[str]) -> Callable[[str], Column]:
-    """Column giving a split variable's answer; ``<q>_<choice>`` is 1/0 on q's tokens."""
+def sql_string(value: str | None) -> str:
+    """A Spark SQL string literal (or NULL)."""
+    if value is None:
+        return "NULL"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    def answer(variable: str) -> Column:
-        if variable in columns:
-            return F.col(f"`{variable}`")
-        q = base_question(variable, columns)
-        return has_choice(F.col(f"`{q}`"), variable[len(q) + 1:])
 
-    return answer
+def sql_double(value: float) -> str:
+    """An exact double literal: the shortest decimal text of the value, cast once."""
+    return f"CAST('{float(value)!r}' AS DOUBLE)"
 
 
-def route_code(tree: Tree, answer: Callable[[str], Column]) -> Column:
+def ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def answer_sql(variable: str, columns: list[str]) -> str:
+    """SQL for a split variable's answer; ``<q>_<choice>`` is 1/0 on q's tokens, NULL if q is."""
+    if variable in columns:
+        return ident(variable)
+    q = base_question(variable, columns)
+    return f"CAST(array_contains(split({ident(q)}, '\\\\s+'), {sql_string(variable[len(q) + 1:])}) AS INT)"
+
+
+def route_sql(tree: Tree, columns: list[str]) -> str:
     """Nested CASE routing a row from the root; yields ``node_id * 4 + status``."""
 
-    def build(k: int) -> Column:
+    def build(k: int) -> str:
         nd = tree.nodes[k]
         if nd.is_leaf:
-            return F.lit(k * 4 + LEAF)
+            return str(k * 4 + LEAF)
         left, right = build(2 * k), build(2 * k + 1)
         if nd.numeric:
-            x = answer(nd.variable).cast("double")
-            below = x < F.lit(float(nd.threshold))
+            x = f"CAST({answer_sql(nd.variable, columns)} AS DOUBLE)"
             lt_side, ge_side = (left, right) if nd.ncat == -1 else (right, left)
-            return F.when(x.isNull() | F.isnan(x), F.lit(k * 4 + MISSING)).when(below, lt_side).otherwise(ge_side)
-        x = answer(nd.variable).cast("string")
-        goes_left = x.isin(nd.left_levels) if nd.left_levels else F.lit(False)
-        goes_right = x.isin(nd.right_levels) if nd.right_levels else F.lit(False)
+            return (
+                f"CASE WHEN {x} IS NULL OR isnan({x}) THEN {k * 4 + MISSING} "
+                f"WHEN {x} < {sql_double(nd.threshold)} THEN {lt_side} ELSE {ge_side} END"
+            )
+        x = f"CAST({answer_sql(nd.variable, columns)} AS STRING)"
+        goes_left = f"{x} IN ({', '.join(sql_string(v) for v in nd.left_levels)})" if nd.left_levels else "false"
+        goes_right = f"{x} IN ({', '.join(sql_string(v) for v in nd.right_levels)})" if nd.right_levels else "false"
         return (
-            F.when(x.isNull(), F.lit(k * 4 + MISSING))
-            .when(goes_left, left)
-            .when(goes_right, right)
-            .otherwise(F.lit(k * 4 + DEADEND))
+            f"CASE WHEN {x} IS NULL THEN {k * 4 + MISSING} WHEN {goes_left} THEN {left} "
+            f"WHEN {goes_right} THEN {right} ELSE {k * 4 + DEADEND} END"
         )
 
     return build(1)
 
 
-def _per_stratum(model: Model, stratum: Column, make: Callable[[Tree], Column]) -> Column:
+def per_stratum_sql(model: Model, stratum_sql: str, make: Callable[[Tree], str]) -> str:
+    """``make(tree)`` for the row's stratum; NULL for a stratum without a tree."""
     if not model.stratified:
         return make(model.trees["all"])
-    expr = None
-    for s, tree in sorted(model.trees.items()):
-        expr = F.when(stratum == F.lit(s), make(tree)) if expr is None else expr.when(stratum == F.lit(s), make(tree))
-    return expr
+    arms = " ".join(f"WHEN {stratum_sql} = {sql_string(s)} THEN {make(t)}" for s, t in sorted(model.trees.items()))
+    return f"CASE {arms} END"
+
+
+def _array_sql(values: list[str]) -> str:
+    return f"CAST(array({', '.join(sql_string(v) for v in values)}) AS ARRAY<STRING>)"
 
 
-def _node_facts(tree: Tree, columns: list[str]) -> Column:
+def node_facts_sql(tree: Tree, columns: list[str]) -> str:
     """Map literal node_id -> facts about the node and the path from the root to it."""
     entries = []
     for k, nd in sorted(tree.nodes.items()):
         inner_on_path = [tree.nodes[p] for p in tree.path(k) if not tree.nodes[p].is_leaf]
         variables = [p.variable for p in inner_on_path]
-        questions = sorted({base_question(v, columns) for v in variables}) if columns else []
-        distinct_vars = list(dict.fromkeys(variables))
-        entries += [
-            F.lit(k),
-            F.struct(
-                F.lit(nd.segment).cast("string").alias("segment"),
-                F.lit(nd.max_count).cast("long").alias("max_count"),
-                F.lit(nd.n).cast("long").alias("n"),
-                F.lit(nd.is_leaf).alias("is_leaf"),
-                F.lit(nd.variable).cast("string").alias("variable"),
-                F.lit(nd.numeric if not nd.is_leaf else None).cast("boolean").alias("numeric"),
-                F.lit(len(variables)).cast("int").alias("n_asked"),
-                F.lit(len(distinct_vars)).cast("int").alias("n_questions"),
-                F.array(*[F.lit(q) for q in questions]).cast("array<string>").alias("path_questions"),
-                F.array(*[F.lit(v) for v in variables]).cast("array<string>").alias("path_variables"),
-                F.lit(len(tree.path(k)) - 1).cast("int").alias("depth"),
-            ),
-        ]
-    return F.create_map(*entries)
-
-
-def node_facts(model: Model, stratum: Column, node_id: Column, columns: list[str]) -> Column:
-    """Facts of (stratum, node_id): segment, counts, split variable and path summaries."""
-    return _per_stratum(model, stratum, lambda t: F.try_element_at(_node_facts(t, columns), node_id))
+        questions = sorted({base_question(v, columns) for v in variables})
+        numeric = "NULL" if nd.is_leaf else ("true" if nd.numeric else "false")
+        fields = ", ".join(
+            [
+                f"'segment', CAST({sql_string(nd.segment)} AS STRING)",
+                f"'max_count', CAST({nd.max_count} AS BIGINT)",
+                f"'n', CAST({nd.n} AS BIGINT)",
+                f"'is_leaf', {'true' if nd.is_leaf else 'false'}",
+                f"'variable', CAST({sql_string(nd.variable)} AS STRING)",
+                f"'numeric', CAST({numeric} AS BOOLEAN)",
+                f"'n_asked', {len(variables)}",
+                f"'n_questions', {len(dict.fromkeys(variables))}",
+                f"'path_questions', {_array_sql(questions)}",
+                f"'path_variables', {_array_sql(variables)}",
+                f"'depth', {len(tree.path(k)) - 1}",
+                f"'levels', {_array_sql(nd.left_levels + nd.right_levels)}",
+            ]
+        )
+        entries.append(f"CAST({k} AS BIGINT), named_struct({fields})")
+    return f"map({', '.join(entries)})"
+
+
+def node_facts(model: Model, stratum_col: str, node_col: str, columns: list[str]) -> Column:
+    """Facts of (stratum, node): segment, counts, split variable and path summaries."""
+
+    def lookup(tree: Tree) -> str:
+        return f"try_element_at({node_facts_sql(tree, columns)}, {node_col})"
+
+    return F.expr(per_stratum_sql(model, stratum_col, lookup))
 
 
 def type_rows(
@@ -130,29 +150,31 @@ def type_rows(
     Every input row gives exactly one output row.
     """
     columns = df.columns
-    answer = answer_resolver(columns)
     s_col = F.lit("all") if not model.stratified else (stratum if stratum is not None else F.col("location"))
-    code = _per_stratum(model, s_col, lambda t: route_code(t, answer))
+    typed = df.withColumn("stratum", s_col)
+    code = F.expr(per_stratum_sql(model, "`stratum`", lambda t: route_sql(t, columns)))
+    if eligible is not None:
+        typed = typed.withColumn("_eligible", eligible)
+        code = F.when(F.col("_eligible"), code)
+    typed = typed.withColumn("_route", code)
+    route = F.col("_route")
+    status_code = route.bitwiseAND(F.lit(3))
+    unrouted = F.lit("no_model")
     if eligible is not None:
-        code = F.when(eligible, code)
-    typed = df.withColumns({"stratum": s_col, "_route": code})
-    node = F.shiftright(F.col("_route"), 2)
-    status_code = F.col("_route").bitwiseAND(F.lit(3))
+        unrouted = F.when(F.col("_eligible"), F.lit("no_model")).otherwise(F.lit("screened_out"))
     status = (
-        F.when(F.col("_route").isNull(), F.lit("no_model") if eligible is None else
-               F.when(eligible, F.lit("no_model")).otherwise(F.lit("screened_out")))
+        F.when(route.isNull(), unrouted)
         .when(status_code == LEAF, F.lit("leaf"))
         .when(status_code == MISSING, F.lit("missing"))
         .otherwise(F.lit("deadend"))
     )
-    typed = typed.withColumns({"node_id": node, "route_status": status})
-    typed = typed.withColumn("node_facts", node_facts(model, F.col("stratum"), F.col("node_id"), columns))
+    typed = typed.withColumns({"node_id": F.shiftright(route, 2), "route_status": status})
+    typed = typed.withColumn("node_facts", node_facts(model, "`stratum`", "`node_id`", columns))
     facts = F.col("node_facts")
     keeps_segment = (F.col("route_status") == "leaf") | (
         (F.col("route_status") == "deadend") if resolve_deadends else F.lit(False)
     )
-    segment = F.when(keeps_segment, facts["segment"])
-    typed = typed.withColumn("segment", segment)
+    typed = typed.withColumn("segment", F.when(keeps_segment, facts["segment"]))
     has_seg = F.col("segment").isNotNull()
     n_q = F.coalesce(facts["n_questions"], F.lit(0))
     n_a = F.coalesce(facts["n_asked"], F.lit(0))
@@ -164,7 +186,7 @@ def type_rows(
             "n_questions": n_q,
             "n_repeats_saved": n_a - n_q,
         }
-    ).drop("_route")
+    ).drop("_route", "_eligible")
 
 
 def enforce_relevance(typed: DataFrame, questions: list[str]) -> DataFrame:
@@ -174,17 +196,15 @@ def enforce_relevance(typed: DataFrame, questions: list[str]) -> DataFrame:
     (NaN included) and became NULL.
     """
     on_path = {q: F.array_contains(F.col("node_facts.path_questions"), F.lit(q)) for q in questions}
-    kept = {q: F.when(on_path[q], F.col(f"`{q}`")) for q in questions}
-    nulled = [
-        (F.col(f"`{q}`").isNotNull() & ~F.coalesce(on_path[q], F.lit(False))).cast("int") for q in questions
-    ]
+    kept = {q: F.when(on_path[q], F.col(ident(q))) for q in questions}
+    nulled = [(F.col(ident(q)).isNotNull() & ~F.coalesce(on_path[q], F.lit(False))).cast("int") for q in questions]
     n_nulled = sum(nulled[1:], nulled[0]) if nulled else F.lit(0)
     return typed.withColumn("n_nulled", n_nulled.cast("int")).withColumns(kept)
 
 
 def expand_multiselect(df: DataFrame, question: str, choices: list[str]) -> DataFrame:
     """One 0/1 column ``<question>_<choice>`` per choice; NULL answers give NULL columns."""
-    return df.withColumns({f"{question}_{c}": has_choice(F.col(f"`{question}`"), c) for c in choices})
+    return df.withColumns({f"{question}_{c}": has_choice(F.col(ident(question)), c) for c in choices})
 
 
 def model_questions(model: Model, columns: list[str]) -> list[str]:

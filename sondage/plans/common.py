@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sondage.operators.models import Model, choose_model_files, collect_model, tree_nodes
+from sondage.operators.models import Model, choose_files, collect_model, model_from_rows, tree_nodes
 from sondage.sources.tables import read_table
 from sondage.sources.versions import resolve_version
 
@@ -19,14 +19,25 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def load_model(
     spark: SparkSession, data_dir: str, version: str | None = None, require: tuple[str, ...] = ()
 ) -> Model:
-    """The trees of ``version`` (default: newest ``created_at``) as a collected model."""
+    """The trees of ``version`` (default: newest ``created_at``) as a collected model.
+
+    One job: the version is resolved inside the plan and the node rows of its model files are
+    collected together (a model is a few dozen rows).
+    """
     versions = table(spark, data_dir, "dataset_versions")
     docs = table(spark, data_dir, "cart_documents")
-    chosen = resolve_version(versions, version)
-    of_version = docs.where(F.col("version") == F.lit(chosen))
-    doc_ids = choose_model_files(of_version, chosen, require)
-    nodes = tree_nodes(of_version.where(F.col("doc_id").isin(list(doc_ids.values()))))
-    return collect_model(nodes, chosen, doc_ids)
+    if version is None:
+        latest = versions.agg(F.max_by("version", "created_at").alias("version"))
+        of_version = docs.join(latest, "version", "left_semi")
+    else:
+        of_version = docs.where(F.col("version") == F.lit(version))
+    rows = tree_nodes(of_version).collect()
+    if not rows:
+        chosen = resolve_version(versions, version)
+        raise LookupError(f"version {chosen} has no model file")
+    chosen = rows[0]["version"]
+    doc_ids = choose_files([(r["doc_id"], r["stratum"]) for r in rows], chosen, require)
+    return model_from_rows(rows, chosen, doc_ids)
 
 
 def load_tree_file(spark: SparkSession, data_dir: str, version: str, file_name: str) -> Model:

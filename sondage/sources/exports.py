@@ -2,16 +2,12 @@
 
 The form server's CSV exports land as files under a root folder, one folder level per landing
 attribute: ``form_id=<id>/is_deleted=<bool>/export_mode=<full|incremental>/exported_at=<time>``.
-Each file has a header row; its first column, ``seq``, is the landing order the lander stamped on
-every line. Files of different form versions have different header layouts.
+Each file has a header row whose first column, ``seq``, is the landing order the lander stamped
+on every line. Files of different form versions have different header layouts.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -23,8 +19,6 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from sondage.sources import fs
-
 LANDING_FIELDS = StructType(
     [
         StructField("form_id", LongType()),
@@ -34,62 +28,92 @@ LANDING_FIELDS = StructType(
     ]
 )
 LANDING_COLUMNS = ["seq"] + LANDING_FIELDS.fieldNames()
+FIRST_COLUMN = "seq"
 _NULL_SENTINEL = "\u0000"
 
 
-def _header(line: str, path: str) -> tuple[str, ...]:
-    names = next(csv.reader(io.StringIO(line)))
-    if len(set(names)) != len(names):
-        raise ValueError(f"export file {path} repeats a header name: {names}")
-    if not names or names[0] != "seq":
-        raise ValueError(f"export file {path} does not start with the seq column: {names[:3]}")
-    return tuple(names)
+def _raw_fields(spark: SparkSession, landing_root: str, max_columns: int) -> DataFrame:
+    schema = StructType(
+        [StructField(f"_c{i}", StringType()) for i in range(max_columns)] + list(LANDING_FIELDS.fields)
+    )
+    return (
+        spark.read.schema(schema)
+        .option("header", False)
+        .option("multiLine", True)
+        .option("escape", '"')
+        .option("nullValue", _NULL_SENTINEL)
+        .option("mode", "PERMISSIVE")
+        .csv(landing_root)
+        .withColumn("_file", F.col("_metadata.file_path"))
+    )
+
 
+def header_layouts(raw: DataFrame, max_columns: int) -> list[list[str]]:
+    """The distinct header layouts among the landed files (a handful of rows)."""
+    fields = F.array(*[F.col(f"_c{i}") for i in range(max_columns)])
+    rows = raw.where(F.col("_c0") == F.lit(FIRST_COLUMN)).select(fields.alias("names")).distinct().collect()
+    layouts = []
+    for r in rows:
+        names = list(r["names"])
+        if names[-1] is not None:
+            raise ValueError(f"an export header has {max_columns} or more columns; raise max_columns")
+        while names and names[-1] is None:
+            names.pop()
+        if len(set(names)) != len(names) or None in names:
+            raise ValueError(f"an export header repeats or omits column names: {names}")
+        layouts.append(names)
+    return layouts
 
-def _merged_order(headers: list[tuple[str, ...]]) -> list[str]:
+
+def _merged_order(layouts: list[list[str]]) -> list[str]:
+    """One column order consistent with every layout's own order (ties: first seen first)."""
+    first_seen: dict[str, int] = {}
+    after: dict[str, set[str]] = {}
+    for names in sorted(layouts, key=len, reverse=True):
+        for i, name in enumerate(names):
+            first_seen.setdefault(name, len(first_seen))
+            after.setdefault(name, set())
+            if i:
+                after[name].add(names[i - 1])
     order: list[str] = []
-    for h in sorted(headers, key=len, reverse=True):
-        for name in h:
-            if name not in order:
-                order.append(name)
+    pending = sorted(first_seen, key=first_seen.get)
+    while pending:
+        ready = [n for n in pending if after[n] <= set(order)] or pending[:1]
+        order.append(ready[0])
+        pending.remove(ready[0])
     return order
 
 
-def scan_submissions(spark: SparkSession, landing_root: str) -> DataFrame:
+def scan_submissions(spark: SparkSession, landing_root: str, max_columns: int = 128) -> DataFrame:
     """Every landed line, re-landed copies included, every export value as its exact text.
 
-    Files are grouped by header layout and each group is read with its own header, so columns
-    are matched by name; a column missing from a file is NULL for its lines. A header that does
-    not match its file's rows fails the job (``FAILFAST``, ``enforceSchema=False``).
+    All files are parsed in one distributed CSV read (``multiLine``, all columns as text). Each
+    file's header row gives its layout; every data row is matched to its file's header and its
+    values are looked up by column name, so files with different layouts line up by name and a
+    column missing from a file is NULL for its lines. A row with more fields than its file's
+    header fails the job. Only the distinct layouts (a few rows) reach the driver.
     """
-    files = fs.list_files(spark, landing_root, ".csv")
-    if not files:
-        raise FileNotFoundError(f"no landed export files under {landing_root}")
-    layouts: dict[tuple[str, ...], list[str]] = {}
-    for path in files:
-        line = fs.first_line(spark, path)
-        if line is None:
-            continue
-        layouts.setdefault(_header(line, path), []).append(path)
-    frames = []
-    for header, paths in layouts.items():
-        data_schema = StructType([StructField(n, StringType()) for n in header])
-        schema = StructType(list(data_schema.fields) + list(LANDING_FIELDS.fields))
-        frames.append(
-            spark.read.schema(schema)
-            .option("header", True)
-            .option("multiLine", True)
-            .option("escape", '"')
-            .option("nullValue", _NULL_SENTINEL)
-            .option("enforceSchema", False)
-            .option("mode", "FAILFAST")
-            .option("basePath", landing_root)
-            .csv(paths)
-        )
-    merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-    data_cols = [c for c in _merged_order(list(layouts)) if c != "seq"]
-    return merged.select(
-        F.col("seq").cast("long").alias("seq"),
+    raw = _raw_fields(spark, landing_root, max_columns)
+    layouts = header_layouts(raw, max_columns)
+    if not layouts:
+        raise FileNotFoundError(f"no landed export file with a header under {landing_root}")
+    fields = F.array(*[F.col(f"_c{i}") for i in range(max_columns)])
+    headers = raw.where(F.col("_c0") == F.lit(FIRST_COLUMN)).select("_file", fields.alias("_names"))
+    data = raw.where(~F.col("_c0").eqNullSafe(F.lit(FIRST_COLUMN))).select(
+        "_file", fields.alias("_values"), *LANDING_FIELDS.fieldNames()
+    )
+    pairs = F.arrays_zip(F.col("_names").alias("k"), F.col("_values").alias("v"))
+    wider = F.exists(pairs, lambda p: p["k"].isNull() & p["v"].isNotNull())
+    by_name = F.map_from_entries(F.filter(pairs, lambda p: p["k"].isNotNull()))
+    joined = data.join(headers, "_file").select(
+        F.when(wider, F.raise_error(F.concat(F.lit("export row wider than its header in "), F.col("_file"))))
+        .otherwise(by_name)
+        .alias("_row"),
+        *LANDING_FIELDS.fieldNames(),
+    )
+    data_cols = [c for c in _merged_order(layouts) if c != FIRST_COLUMN]
+    return joined.select(
+        F.try_element_at("_row", F.lit(FIRST_COLUMN)).cast("long").alias("seq"),
         *LANDING_FIELDS.fieldNames(),
-        *[F.col(f"`{c}`") for c in data_cols],
+        *[F.try_element_at("_row", F.lit(c)).alias(c) for c in data_cols],
     )
