@@ -140,6 +140,7 @@ def type_rows(
     resolve_deadends: bool = True,
     threshold: int | float = 0,
     eligible: Column | None = None,
+    question_columns: list[str] | None = None,
 ) -> DataFrame:
     """Route every row and add the typing columns.
 
@@ -147,9 +148,11 @@ def type_rows(
     ``route_status`` ('leaf', 'deadend', 'missing', 'no_model', 'screened_out'), ``segment``,
     ``confidence`` (0-100), ``low_confidence`` (100 x largest count < threshold x node total,
     compared on counts), ``n_asked``, ``n_questions``, ``n_repeats_saved`` and ``node_facts``.
-    Every input row gives exactly one output row.
+    Every input row gives exactly one output row. ``question_columns`` (default: the input's
+    columns) are the answer columns that derived variables such as ``assets_phone`` map back to.
     """
     columns = df.columns
+    base_cols = question_columns if question_columns is not None else columns
     s_col = F.lit("all") if not model.stratified else (stratum if stratum is not None else F.col("location"))
     typed = df.withColumn("stratum", s_col)
     code = F.expr(per_stratum_sql(model, "`stratum`", lambda t: route_sql(t, columns)))
@@ -169,7 +172,7 @@ def type_rows(
         .otherwise(F.lit("deadend"))
     )
     typed = typed.withColumns({"node_id": F.shiftright(route, 2), "route_status": status})
-    typed = typed.withColumn("node_facts", node_facts(model, "`stratum`", "`node_id`", columns))
+    typed = typed.withColumn("node_facts", node_facts(model, "`stratum`", "`node_id`", base_cols))
     facts = F.col("node_facts")
     keeps_segment = (F.col("route_status") == "leaf") | (
         (F.col("route_status") == "deadend") if resolve_deadends else F.lit(False)

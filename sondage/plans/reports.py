@@ -17,7 +17,7 @@ def type_submissions(spark: SparkSession, data_dir: str, submissions: DataFrame,
     df = submissions
     for q, choices in multiselect_choices(spark, data_dir, model, df.columns).items():
         df = scoring.expand_multiselect(df, q, choices)
-    return scoring.type_rows(df, model, F.col("location"))
+    return scoring.type_rows(df, model, F.col("location"), question_columns=submissions.columns)
 
 
 def score_submissions(spark: SparkSession, data_dir: str, form_id: int = FORM_ID) -> DataFrame:

@@ -32,14 +32,16 @@ def typed_respondents(
 ) -> DataFrame:
     """Respondents with multi-select answers expanded and the typing columns added."""
     model = load_model(spark, data_dir, version, require)
-    df = respondents(spark, data_dir)
+    base = respondents(spark, data_dir)
+    df = base
     for q, choices in multiselect_choices(spark, data_dir, model, df.columns).items():
         df = scoring.expand_multiselect(df, q, choices)
     stratum, eligible = F.col("location"), None
     if screening:
         eligible, stratum = screening_columns(spark, data_dir)
     return scoring.type_rows(
-        df, model, stratum, resolve_deadends=resolve_deadends, threshold=threshold, eligible=eligible
+        df, model, stratum, resolve_deadends=resolve_deadends, threshold=threshold, eligible=eligible,
+        question_columns=base.columns,
     )
 
 
@@ -100,7 +102,7 @@ def type_respondents(spark: SparkSession, data_dir: str) -> DataFrame:
     df = base
     for q, choices in multiselect_choices(spark, data_dir, model, df.columns).items():
         df = scoring.expand_multiselect(df, q, choices)
-    typed = scoring.type_rows(df, model, F.col("location"))
+    typed = scoring.type_rows(df, model, F.col("location"), question_columns=base.columns)
     questions = scoring.model_questions(model, base.columns)
     typed = scoring.enforce_relevance(typed, questions)
     return typed.select(

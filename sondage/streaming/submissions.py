@@ -72,7 +72,7 @@ def _typed(rows: DataFrame, typing: StreamTyping | None) -> DataFrame:
     df = rows
     for q, choices in typing.choices.items():
         df = scoring.expand_multiselect(df, q, choices)
-    typed = scoring.type_rows(df, typing.model, F.col("location"))
+    typed = scoring.type_rows(df, typing.model, F.col("location"), question_columns=rows.columns)
     return typed.select(*rows.columns, "stratum", "node_id", "route_status", "segment", "confidence")
 
 
