@@ -46,6 +46,14 @@ class FormField:
     name: str
 
 
+def form_definitions(form_fields: DataFrame) -> dict[int, list[FormField]]:
+    """Every form's latest definition, in sheet order, from one small collect."""
+    out: dict[int, list[FormField]] = {}
+    for r in form_fields.select("form_id", "position", "type", "name").collect():
+        out.setdefault(r["form_id"], []).append(FormField(r["position"], r["type"], r["name"]))
+    return {f: sorted(rows, key=lambda x: x.position) for f, rows in out.items()}
+
+
 def form_definition(form_fields: DataFrame, form_id: int) -> list[FormField]:
     """The rows of one form's latest definition, in sheet order (a small driver-side list)."""
     rows = form_fields.where(F.col("form_id") == F.lit(form_id)).select("position", "type", "name").collect()

@@ -65,9 +65,7 @@ def write_versioned(spark: SparkSession, data_dir: str, tool_version: str = "tt-
 def all_forms_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every form's lines cleaned with that form's own definition, in one scan."""
     lines = export_lines(spark, data_dir)
-    fields = table(spark, data_dir, "form_fields")
-    forms = sorted(r["form_id"] for r in fields.select("form_id").distinct().collect())
-    return cleaning.clean_by_form(lines, {f: form_definition(fields, f) for f in forms})
+    return cleaning.clean_by_form(lines, cleaning.form_definitions(table(spark, data_dir, "form_fields")))
 
 
 def sync_all_forms(spark: SparkSession, data_dir: str, root: str | None = None, name: str = "all_submissions") -> DataFrame:
