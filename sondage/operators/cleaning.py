@@ -254,10 +254,12 @@ def clean_by_form(df: DataFrame, definitions: dict[int, list[FormField]], note_p
         groups.setdefault(tuple(fields), []).append(form_id)
     cleaned = [(forms, _clean_frame(base, list(fields), note_pattern)) for fields, forms in groups.items()]
     form = base.expr("form_id")
-    everywhere = [n for n in cleaned[0][1].names() if all(n in fr.names() for _, fr in cleaned)]
-    partial = sorted({n for _, fr in cleaned for n in fr.names()} - set(everywhere))
+    main = max(cleaned, key=lambda c: len(c[0]))[1].names()
+    extra = sorted({n for _, fr in cleaned for n in fr.names()} - set(main))
+    landing = [n for n in main if n in LANDING_COLUMNS]
+    order = landing + extra + [n for n in main if n not in LANDING_COLUMNS]
     out = []
-    for n in everywhere[:1] and ["form_id"] + partial + [c for c in everywhere if c != "form_id"]:
+    for n in order:
         if n in LANDING_COLUMNS:
             out.append((n, base.expr(n)))
             continue
