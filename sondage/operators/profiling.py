@@ -52,13 +52,22 @@ def _variables_frame(spark: SparkSession, variables: list[str]) -> DataFrame:
     return spark.createDataFrame([(v,) for v in variables], StructType([StructField("variable", StringType())]))
 
 
-def infer_types(spark: SparkSession, counts: DataFrame, variables: list[str]) -> DataFrame:
-    """'integer' when every value is whole, else 'decimal' when every value is numeric, else
-    'select_one' for 1 to 50 distinct values, else 'text' (also for a variable with no value)."""
-    stats = distinct_values(counts).groupBy("variable").agg(
-        F.bool_and(F.col("value").rlike(_WHOLE)).alias("whole"),
-        F.bool_and(F.col("value").rlike(_NUMERIC)).alias("numeric"),
-        F.count(F.lit(1)).alias("levels"),
+def variable_stats(spark: SparkSession, counts: DataFrame, variables: list[str]) -> DataFrame:
+    """Per variable, from the value counts in one aggregation: the guessed type, NULL/NaN
+    rows, distinct values, answered rows and the numeric range.
+
+    Type: 'integer' when every value is whole, else 'decimal' when every value is numeric, else
+    'select_one' for 1 to 50 distinct values, else 'text' (also for a variable with no value).
+    """
+    value = F.col("value")
+    stats = counts.groupBy("variable").agg(
+        F.bool_and(F.when(value.isNotNull(), value.rlike(_WHOLE))).alias("whole"),
+        F.bool_and(F.when(value.isNotNull(), value.rlike(_NUMERIC))).alias("numeric"),
+        F.count(value).alias("levels"),
+        F.sum(F.when(value.isNull(), F.col("n")).otherwise(0)).alias("n_null"),
+        F.sum(F.when(value.isNotNull(), F.col("n")).otherwise(0)).alias("answered"),
+        F.min(value.try_cast("double")).alias("lo"),
+        F.max(value.try_cast("double")).alias("hi"),
     )
     out = _variables_frame(spark, variables).join(stats, "variable", "left")
     levels = F.coalesce(F.col("levels"), F.lit(0))
@@ -69,24 +78,22 @@ def infer_types(spark: SparkSession, counts: DataFrame, variables: list[str]) ->
         .when(levels <= MAX_SELECT_LEVELS, F.lit("select_one"))
         .otherwise(F.lit("text"))
     )
-    return out.select("variable", guessed.alias("type"), levels.alias("levels"))
+    return out.withColumn("type", guessed).withColumn("levels", levels)
+
+
+def infer_types(spark: SparkSession, counts: DataFrame, variables: list[str]) -> DataFrame:
+    """Each variable's guessed question type (see :func:`variable_stats`)."""
+    return variable_stats(spark, counts, variables).select("variable", "type", "levels")
 
 
 def question_catalog(spark: SparkSession, counts: DataFrame, variables: list[str]) -> DataFrame:
     """Each variable's guessed type, NULL/NaN count, distinct count and numeric range."""
-    types = infer_types(spark, counts, variables)
-    stats = counts.groupBy("variable").agg(
-        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("n_null"),
-        F.count("value").alias("n_distinct"),
-        F.min(F.col("value").try_cast("double")).alias("lo"),
-        F.max(F.col("value").try_cast("double")).alias("hi"),
-    )
     numeric = F.col("type").isin("integer", "decimal")
-    return types.join(stats, "variable", "left").select(
+    return variable_stats(spark, counts, variables).select(
         "variable",
         "type",
         F.coalesce(F.col("n_null"), F.lit(0)).cast("long").alias("n_null"),
-        F.coalesce(F.col("n_distinct"), F.lit(0)).cast("long").alias("n_distinct"),
+        F.col("levels").cast("long").alias("n_distinct"),
         F.when(numeric, F.col("lo")).alias("min_value"),
         F.when(numeric, F.col("hi")).alias("max_value"),
     )
@@ -94,10 +101,8 @@ def question_catalog(spark: SparkSession, counts: DataFrame, variables: list[str
 
 def choice_catalog(spark: SparkSession, counts: DataFrame, variables: list[str]) -> DataFrame:
     """Levels of each variable guessed 'select_one', with counts and shares of answered rows."""
-    categorical = infer_types(spark, counts, variables).where(F.col("type") == "select_one").select("variable")
-    levels = distinct_values(counts).join(categorical, "variable", "left_semi")
-    totals = levels.groupBy("variable").agg(F.sum("n").alias("answered"))
-    return levels.join(totals, "variable").select(
+    categorical = variable_stats(spark, counts, variables).where(F.col("type") == "select_one").select("variable", "answered")
+    return distinct_values(counts).join(categorical, "variable").select(
         "variable", "value", "n", (F.col("n") / F.col("answered")).alias("share")
     )
 
