@@ -25,7 +25,7 @@ WITH src AS (
     CASE WHEN form_id IN (SELECT form_id FROM form_fields WHERE name = 'decision_maker_b2') THEN nullif(decision_maker_b2, '') END AS decision_maker,
     CASE WHEN form_id NOT IN (SELECT form_id FROM form_fields WHERE name = 'decision_maker_b2') THEN nullif(decision_maker_b2, '') END AS decision_maker_b2,
     CASE WHEN regexp_full_match(distance_txt, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(distance_txt AS DOUBLE) END AS distance_km,
-    nullif(assets_a1, '') AS assets, nullif(comments_a1, '') AS comments
+    nullif(assets_a1, '') AS assets, CASE WHEN form_id IN (SELECT form_id FROM form_fields WHERE name = 'comments_a1' AND (type LIKE 'select%' OR type IN ('calculate', 'integer', 'text', 'decimal'))) THEN nullif(comments_a1, '') END AS comments
   FROM src
 ), cleaned AS (
   SELECT *, date_de_creation AS created_at, date_de_modification AS updated_at, cree_par AS created_by,

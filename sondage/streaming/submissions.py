@@ -11,7 +11,8 @@ watermark).
 
 When a model is given, rows are typed as they arrive (typing is stateless per row) and counts
 per (stratum, segment) are maintained per batch: only the batch's ids are looked up in the
-earlier state (a semi join against the small, broadcast batch), their old group is retracted and
+earlier state (a semi join on the batch's ids, which the optimizer broadcasts when
+the batch is small), their old group is retracted and
 the new one added to the previous counts, committed as ``counts/epoch=<epoch>``.
 """
 
@@ -89,7 +90,7 @@ def _count_deltas(spark: SparkSession, state_root: str, epoch: int) -> DataFrame
             F.col("new_stratum").alias("stratum"), F.col("new_segment").alias("segment"), F.lit(1).alias("d")
         )
     old = sync.last_write_wins(
-        before.join(F.broadcast(new.select("id")), "id", "left_semi").select("id", "seq", *GROUP, live.alias("old_live"))
+        before.join(new.select("id"), "id", "left_semi").select("id", "seq", *GROUP, live.alias("old_live"))
     )
     both = new.join(old, "id", "left")
     newer = F.col("seq").isNull() | (F.col("new_seq") > F.col("seq"))
