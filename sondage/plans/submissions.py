@@ -164,16 +164,17 @@ def delete_by_key(spark: SparkSession, data_dir: str, form_id: int = FORM_ID, cu
 
 
 def high_watermark(spark: SparkSession, data_dir: str, cutoff: dt.datetime = CUTOFF) -> DataFrame:
-    """Each form's sync cursor in its table as it stood before ``cutoff``."""
+    """Each form's sync cursor in its table as it stood before ``cutoff``.
+
+    Every form with a line before the cutoff has at least one per-id winner, so one aggregation
+    over the winners gives every form, with a NULL cursor when all its winners are deletes.
+    """
     lines = _id_and_time(export_lines(spark, data_dir))
     before = lines.where(F.col("exported_at") < F.lit(cutoff).cast("timestamp_ntz"))
-    forms = before.select("form_id").distinct()
     last = sync.last_write_wins(before)
-    live = last.where(~F.coalesce(F.col("is_deleted"), F.lit(False)))
-    cursors = sync.high_watermark(live, ["form_id"])
-    return forms.join(cursors, "form_id", "left").select(
-        "form_id", "cursor", F.to_date("cursor").alias("cursor_day")
-    )
+    live = ~F.coalesce(F.col("is_deleted"), F.lit(False))
+    cursors = last.groupBy("form_id").agg(F.max(F.when(live, F.col("updated_at"))).alias("cursor"))
+    return cursors.select("form_id", "cursor", F.to_date("cursor").alias("cursor_day"))
 
 
 def sync_submissions(spark: SparkSession, data_dir: str, form_id: int = FORM_ID) -> DataFrame:
