@@ -40,10 +40,11 @@ def submission_versions(lines: DataFrame, compared: list[str]) -> DataFrame:
 
     A line opens a new version when its deleted flag or any ``compared`` column differs from the
     previous line of the id (NULL equal to NULL). The comparison is a ``lag`` over the id's own
-    lines; copies of one ``seq`` are removed first.
+    lines. Re-landed copies share ``seq`` and every value, so a copy equals the line before it
+    and never opens a version; no separate de-duplication pass is needed.
     """
     state = F.struct(F.coalesce(F.col("is_deleted"), F.lit(False)).alias("_d"), *[F.col(f"`{c}`") for c in compared])
-    one = lines.select("id", "seq", "updated_at", "exported_at", "is_deleted", state.alias("_state")).dropDuplicates(["seq"])
+    one = lines.select("id", "seq", "updated_at", "exported_at", "is_deleted", state.alias("_state"))
     w = Window.partitionBy("id").orderBy("seq")
     prev = F.lag("_state").over(w)
     flagged = one.withColumn("_new", F.when(prev.isNull(), 1).when(prev.eqNullSafe(F.col("_state")), 0).otherwise(1))

@@ -100,10 +100,11 @@ def test_single_model_takes_precedence_and_duplicates_are_rejected():
         models.choose_files([(1, "all")], "v", ("urban", "rural"))
 
 
-def test_model_file_names():
-    names = ["cart.json", "cart_urban.json", "x/cart_rural.json", "cart_urban_backup.json", "urban_cart.json", "m.csv"]
-    got = [models.file_stratum(F.lit(n)) for n in names]
-    assert len(got) == len(names)
+def test_model_file_names(spark):
+    names = ["cart.json", "cart_urban.json", "x/cart_rural.json", "cart_urban_backup.json", "urban/cart.json", "m.csv", "CART.json"]
+    df = spark.createDataFrame([(n,) for n in names], "file_name string")
+    got = [r[0] for r in df.select(models.file_stratum(F.col("file_name"))).collect()]
+    assert got == ["all", "urban", "rural", None, None, None, None]
 
 
 def test_versions_resolve_by_time_not_name(spark, sf001):

@@ -146,3 +146,21 @@ def test_sync_once_full_then_incremental_then_nothing(spark, sf001):
     r3 = sync.sync_once(rest.where("false"), table, f"{root}/other.csv")
     assert r3.mode == "unchanged" and table.latest_path() == before
     assert not os.path.exists(f"{root.replace('file:', '')}/other.csv")
+
+
+def test_versioned_runs_are_kept_and_never_overwritten(spark):
+    from sondage.sources.versioned import read_versioned, write_versioned
+
+    root = run_dir(spark, "runs-test")
+    df = spark.createDataFrame([(1,)], "n long")
+    write_versioned(spark, df, root, "tt-1", dt.datetime(2024, 4, 20, 10))
+    write_versioned(spark, df, root, "tt-1", dt.datetime(2024, 4, 21, 10))
+    with pytest.raises(FileExistsError):
+        write_versioned(spark, df, root, "tt-1", dt.datetime(2024, 4, 20, 10))
+    # An interrupted run: its folder has no _SUCCESS marker, so readers skip it and it may be retried.
+    spark.createDataFrame([(9,)], "n long").write.parquet(f"{root}/version=tt-1/run=2024-04-22_10-00-00")
+    os.remove(f"{root.replace('file:', '')}/version=tt-1/run=2024-04-22_10-00-00/_SUCCESS")
+    runs = sorted(r["run"] for r in read_versioned(spark, root, df.schema).collect())
+    assert runs == ["2024-04-20_10-00-00", "2024-04-21_10-00-00"]
+    write_versioned(spark, df, root, "tt-1", dt.datetime(2024, 4, 22, 10))
+    assert read_versioned(spark, root, df.schema).count() == 3
