@@ -94,23 +94,63 @@ def _answers(typed: DataFrame, base_columns: list[str], model_columns: list[str]
     return [c for c in base_columns if c in model_columns]
 
 
-def type_respondents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """End-to-end typing with the tool's defaults: screening off, dead ends resolved, threshold
-    0, duplicate questions merged; answers off the path are nulled."""
-    model = load_model(spark, data_dir, None, STRATA)
+def type_respondents_with(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    version: str | None = None,
+    screening: bool = False,
+    resolve_deadends: bool = True,
+    threshold: int | float = 0,
+    merge_duplicate_questions: bool = True,
+    skip_unavailable_choices: bool = False,
+) -> DataFrame:
+    """End-to-end typing with the typing tool's switches.
+
+    ``merge_duplicate_questions`` counts a variable tested several times on a path as one
+    question (off: every test is a question and nothing is saved). ``skip_unavailable_choices``
+    adds ``n_unavailable``: 1 when the row's answer at its stop node is not among the choices
+    still available there, which is where routing meets it. Answers off the path are nulled.
+    """
+    model = load_model(spark, data_dir, version, STRATA if version is None else ())
     base = respondents(spark, data_dir)
     df = base
     for q, choices in multiselect_choices(spark, data_dir, model, df.columns).items():
         df = scoring.expand_multiselect(df, q, choices)
-    typed = scoring.type_rows(df, model, F.col("location"), question_columns=base.columns)
+    stratum, eligible = F.col("location"), None
+    if screening:
+        eligible, stratum = screening_columns(spark, data_dir)
+    typed = scoring.type_rows(
+        df, model, stratum, resolve_deadends=resolve_deadends, threshold=threshold, eligible=eligible,
+        question_columns=base.columns,
+    )
+    if not merge_duplicate_questions:
+        typed = typed.withColumns({"n_questions": F.col("n_asked"), "n_repeats_saved": F.lit(0)})
     questions = scoring.model_questions(model, base.columns)
+    extra = []
+    if skip_unavailable_choices:
+        from sondage.operators.paths import stop_answer_text
+
+        answer = stop_answer_text(typed, model, base.columns)
+        typed = typed.withColumn(
+            "n_unavailable",
+            ((F.col("route_status") == "deadend") & answer.isNotNull()).cast("int"),
+        )
+        extra = ["n_unavailable"]
     typed = scoring.enforce_relevance(typed, questions)
     return typed.select(
         "respondent_id", "stratum", "node_id", "route_status", "segment", "confidence", "low_confidence",
-        "n_questions", "n_repeats_saved", *questions,
+        F.col("n_questions").cast("int").alias("n_questions"), F.col("n_repeats_saved").cast("int").alias("n_repeats_saved"),
+        *questions, *extra,
     )
 
 
+def type_respondents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End-to-end typing with the tool's defaults: screening off, dead ends resolved, threshold
+    0, duplicate questions merged, unavailable choices kept; answers off the path are nulled."""
+    return type_respondents_with(spark, data_dir)
+
+
 def type_screened_respondents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typing with screening on: only eligible rows are typed, in their screening stratum."""
     typed = typed_respondents(spark, data_dir, screening=True)

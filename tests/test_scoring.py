@@ -133,3 +133,16 @@ def test_segment_distribution_counts_every_row(spark, sf001):
     dist = typing.segment_distribution(spark, sf001).collect()
     assert sum(r["n"] for r in dist) == typing.respondents(spark, sf001).count()
     assert {(r["stratum"], r["segment"]) for r in dist} >= {("urban", "U4"), ("rural", "R2")}
+
+
+def test_typing_switches(spark, sf001):
+    base = {r["respondent_id"]: r for r in typing.type_respondents(spark, sf001).collect()}
+    unmerged = typing.type_respondents_with(spark, sf001, merge_duplicate_questions=False).collect()
+    assert all(r["n_repeats_saved"] == 0 for r in unmerged)
+    assert any(r["n_questions"] > base[r["respondent_id"]]["n_questions"] for r in unmerged)
+    strict = typing.type_respondents_with(spark, sf001, resolve_deadends=False, threshold=70, skip_unavailable_choices=True).collect()
+    assert all(r["segment"] is None for r in strict if r["route_status"] == "deadend")
+    assert sum(r["n_unavailable"] for r in strict) == sum(1 for r in strict if r["route_status"] == "deadend")
+    assert any(r["low_confidence"] for r in strict)
+    screened = typing.type_respondents_with(spark, sf001, screening=True).collect()
+    assert any(r["route_status"] == "screened_out" for r in screened)
