@@ -1,6 +1,7 @@
-"""Strict and lenient parsers for text exported by the form server.
+"""Strict and lenient parsers for text exported by the form server, as SQL expression text.
 
 All of them are built-in Spark expressions, so they stay inside whole-stage code generation.
+Each builder takes the SQL text of the raw value and returns the SQL text of the result.
 """
 
 from __future__ import annotations
@@ -8,55 +9,63 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sondage.functions.sqltext import ident, sql_string
+
 EXPORT_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
-_TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_DIGITS = r"^[+-]?[0-9]+$"
-_PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_TIMESTAMP_SHAPE = "'^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$'"
+_DIGITS = "'^[+-]?[0-9]+$'"
+_PLAIN_DECIMAL = "'^[+-]?([0-9]+(\\\\.[0-9]*)?|\\\\.[0-9]+)$'"
 
 
-def blank_to_null(c: Column) -> Column:
+def blank_to_null_sql(raw: str) -> str:
     """Empty strings and NULL both mean 'no answer'."""
-    return F.when(c != F.lit(""), c)
+    return f"CASE WHEN {raw} <> '' THEN {raw} END"
 
 
-def _strict(raw: Column, parsed: Column, what: str, name: str) -> Column:
+def _strict(raw: str, parsed: str, what: str, name: str) -> str:
     """``parsed``, or a job failure when a non-empty ``raw`` value did not parse."""
-    present = raw.isNotNull() & (raw != F.lit(""))
-    return F.when(
-        present & parsed.isNull(),
-        F.raise_error(F.concat(F.lit(f"cannot parse {name} as {what}: '"), raw, F.lit("'"))),
-    ).otherwise(parsed)
-
+    message = sql_string(f"cannot parse {name} as {what}: '")
+    return (
+        f"CASE WHEN {raw} IS NOT NULL AND {raw} <> '' AND ({parsed}) IS NULL "
+        f"THEN raise_error(concat({message}, {raw}, '\\'')) ELSE {parsed} END"
+    )
 
-def strict_timestamp(raw: Column, name: str) -> Column:
-    """yyyy-MM-dd HH:mm:ss as timestamp_ntz; NULL or '' give NULL, anything else fails."""
-    shaped = F.when(raw.rlike(_TIMESTAMP_SHAPE), raw)
-    return _strict(raw, _ntz(shaped), "timestamp", name)
 
+def strict_timestamp_sql(raw: str, name: str) -> str:
+    """yyyy-MM-dd HH:mm:ss as timestamp_ntz; NULL or '' give NULL, anything else fails.
 
-def _ntz(shaped: Column) -> Column:
-    # The shape check leaves only values to_timestamp_ntz can read; impossible dates such as
-    # 2024-02-30 come back NULL (or fail under ANSI), and the strict wrapper rejects them.
-    return F.to_timestamp_ntz(shaped, F.lit(EXPORT_TIMESTAMP_FORMAT))
+    The shape check leaves only text ``to_timestamp_ntz`` can read; impossible dates such as
+    2024-02-30 come back NULL (or fail under ANSI mode) and are rejected either way.
+    """
+    shaped = f"CASE WHEN {raw} RLIKE {_TIMESTAMP_SHAPE} THEN {raw} END"
+    return _strict(raw, f"to_timestamp_ntz({shaped}, '{EXPORT_TIMESTAMP_FORMAT}')", "timestamp", name)
 
 
-def strict_long(raw: Column, name: str) -> Column:
+def strict_long_sql(raw: str, name: str) -> str:
     """Digits as a 64-bit integer; NULL or '' give NULL, anything else fails."""
-    return _strict(raw, F.when(raw.rlike(_DIGITS), raw.try_cast("long")), "integer", name)
+    return _strict(raw, f"CASE WHEN {raw} RLIKE {_DIGITS} THEN try_cast({raw} AS BIGINT) END", "integer", name)
 
 
-def strict_double(raw: Column, name: str) -> Column:
+def strict_double_sql(raw: str, name: str) -> str:
     """Decimal text as a double; NULL or '' give NULL, anything else fails."""
-    return _strict(raw, raw.try_cast("double"), "number", name)
+    return _strict(raw, f"try_cast({raw} AS DOUBLE)", "number", name)
 
 
-def integer_answer(raw: Column) -> Column:
+def integer_answer_sql(raw: str) -> str:
     """An integer question's text: optional sign plus digits after trimming, else NULL."""
-    t = F.trim(raw)
-    return F.when(t.rlike(_DIGITS), t.try_cast("long"))
+    return f"CASE WHEN trim({raw}) RLIKE {_DIGITS} THEN try_cast(trim({raw}) AS BIGINT) END"
 
 
-def decimal_answer(raw: Column) -> Column:
+def decimal_answer_sql(raw: str) -> str:
     """A decimal question's text: a trimmed plain decimal ('-99', '123456.50'), else NULL."""
-    t = F.trim(raw)
-    return F.when(t.rlike(_PLAIN_DECIMAL), t.try_cast("double"))
+    return f"CASE WHEN trim({raw}) RLIKE {_PLAIN_DECIMAL} THEN try_cast(trim({raw}) AS DOUBLE) END"
+
+
+def strict_long(column: str) -> Column:
+    """:func:`strict_long_sql` over a named column."""
+    return F.expr(strict_long_sql(ident(column), column))
+
+
+def strict_timestamp(column: str) -> Column:
+    """:func:`strict_timestamp_sql` over a named column."""
+    return F.expr(strict_timestamp_sql(ident(column), column))

@@ -4,25 +4,25 @@ parse the standard columns, type integer and decimal questions and add English a
 Work happens on the schema in the driver; the rows see a single ``select`` of built-in
 expressions, so cleaning is one narrow, codegen'd stage with no shuffle. Columns are first renamed
 by position, because Spark resolves names case-insensitively while the merge rules are
-case-sensitive.
+case-sensitive; each output column is SQL expression text over those positions, parsed once.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from sondage.functions import names as N
 from sondage.functions.parse import (
-    blank_to_null,
-    decimal_answer,
-    integer_answer,
-    strict_double,
-    strict_long,
-    strict_timestamp,
+    blank_to_null_sql,
+    decimal_answer_sql,
+    integer_answer_sql,
+    strict_double_sql,
+    strict_long_sql,
+    strict_timestamp_sql,
 )
 
 LANDING_COLUMNS = ("seq", "form_id", "is_deleted", "export_mode", "exported_at")
@@ -61,9 +61,9 @@ def form_definition(form_fields: DataFrame, form_id: int) -> list[FormField]:
 
 
 class Frame:
-    """Ordered (name, expression) pairs over a positionally renamed DataFrame."""
+    """Ordered (name, SQL expression text) pairs over a positionally renamed DataFrame."""
 
-    def __init__(self, df: DataFrame, cols: list[tuple[str, Column]], types: dict[str, object]):
+    def __init__(self, df: DataFrame, cols: list[tuple[str, str]], types: dict[str, object]):
         self.df = df
         self.cols = cols
         self.types = types
@@ -73,22 +73,22 @@ class Frame:
         raw = df.columns
         safe = df.toDF(*[f"_c{i}" for i in range(len(raw))])
         types = {n: f.dataType for n, f in zip(raw, df.schema.fields)}
-        return cls(safe, [(n, F.col(f"_c{i}")) for i, n in enumerate(raw)], types)
+        return cls(safe, [(n, f"`_c{i}`") for i, n in enumerate(raw)], types)
 
     def names(self) -> list[str]:
         return [n for n, _ in self.cols]
 
-    def expr(self, name: str) -> Column:
+    def expr(self, name: str) -> str:
         for n, e in self.cols:
             if n == name:
                 return e
         raise KeyError(f"export has no column {name!r}")
 
-    def with_cols(self, cols: list[tuple[str, Column]], types: dict[str, object] | None = None) -> "Frame":
+    def with_cols(self, cols: list[tuple[str, str]], types: dict[str, object] | None = None) -> "Frame":
         return Frame(self.df, cols, self.types if types is None else types)
 
     def to_df(self) -> DataFrame:
-        return self.df.select(*[e.alias(n) for n, e in self.cols])
+        return self.df.select(*[F.expr(e).alias(n) for n, e in self.cols])
 
 
 def question_groups(columns: list[str], fields: list[FormField], passthrough=LANDING_COLUMNS) -> dict[str, list[str]]:
@@ -112,8 +112,8 @@ def question_groups(columns: list[str], fields: list[FormField], passthrough=LAN
 def merge_questions(fr: Frame, fields: list[FormField], passthrough=LANDING_COLUMNS) -> Frame:
     groups = question_groups(fr.names(), fields, passthrough)
     members = {c for cols in groups.values() for c in cols}
-    merged = {b: F.coalesce(*[blank_to_null(fr.expr(c)) for c in cols]) for b, cols in groups.items()}
-    out: list[tuple[str, Column]] = []
+    merged = {b: f"coalesce({', '.join(blank_to_null_sql(fr.expr(c)) for c in cols)})" for b, cols in groups.items()}
+    out: list[tuple[str, str]] = []
     placed = set()
     for n, e in fr.cols:
         if n in members:
@@ -144,11 +144,11 @@ def parse_standard(fr: Frame) -> Frame:
     types = dict(fr.types)
     for n, e in fr.cols:
         if n in TIMESTAMP_COLUMNS:
-            out.append((n, strict_timestamp(e, n)))
+            out.append((n, strict_timestamp_sql(e, n)))
         elif n == ID_COLUMN:
-            out.append((n, strict_long(e, n)))
+            out.append((n, strict_long_sql(e, n)))
         elif n in GPS_COLUMNS:
-            out.append((n, strict_double(e, n)))
+            out.append((n, strict_double_sql(e, n)))
         else:
             out.append((n, e))
     return fr.with_cols(out, types)
@@ -171,11 +171,11 @@ def type_answers(fr: Frame, fields: list[FormField], passthrough=LANDING_COLUMNS
         if n in passthrough or n in TIMESTAMP_COLUMNS or n == ID_COLUMN or n in GPS_COLUMNS:
             out.append((n, e))
         elif n in ints:
-            out.append((n, integer_answer(e)))
+            out.append((n, integer_answer_sql(e)))
         elif n in decs:
-            out.append((n, decimal_answer(e)))
+            out.append((n, decimal_answer_sql(e)))
         elif isinstance(fr.types.get(n), StringType):
-            out.append((n, blank_to_null(e)))
+            out.append((n, blank_to_null_sql(e)))
         else:
             out.append((n, e))
     return fr.with_cols(out)
@@ -263,11 +263,11 @@ def clean_by_form(df: DataFrame, definitions: dict[int, list[FormField]], note_p
         if n in LANDING_COLUMNS:
             out.append((n, base.expr(n)))
             continue
-        e = None
-        for forms, fr in cleaned:
-            if n in fr.names():
-                cond = form.isin(forms)
-                e = F.when(cond, fr.expr(n)) if e is None else e.when(cond, fr.expr(n))
-        out.append((n, e))
+        arms = " ".join(
+            f"WHEN {form} IN ({', '.join(str(int(f)) for f in forms)}) THEN {fr.expr(n)}"
+            for forms, fr in cleaned
+            if n in fr.names()
+        )
+        out.append((n, f"CASE {arms} END"))
     known = [f for forms, _ in cleaned for f in forms]
-    return base.df.where(form.isin(known)).select(*[e.alias(n) for n, e in out])
+    return base.df.where(F.expr(form).isin(known)).select(*[F.expr(e).alias(n) for n, e in out])

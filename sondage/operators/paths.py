@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sondage.operators.models import Model
-from sondage.operators.scoring import answer_sql, node_facts, sql_string
+from sondage.functions.sqltext import sql_string
+from sondage.operators.scoring import answer_sql, node_facts
 
 
 def _answer_by_variable(model: Model, columns: list[str], variable_sql: str, kind: str) -> Column:

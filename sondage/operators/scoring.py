@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sondage.functions.sqltext import ident, sql_double, sql_string
 from sondage.functions.tokens import has_choice
 from sondage.operators.models import Model, Tree
 
@@ -33,22 +34,6 @@ def base_question(variable: str, columns: list[str]) -> str:
     return max(candidates, key=len)
 
 
-def sql_string(value: str | None) -> str:
-    """A Spark SQL string literal (or NULL)."""
-    if value is None:
-        return "NULL"
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def sql_double(value: float) -> str:
-    """An exact double literal: the shortest decimal text of the value, cast once."""
-    return f"CAST('{float(value)!r}' AS DOUBLE)"
-
-
-def ident(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def answer_sql(variable: str, columns: list[str]) -> str:
     """SQL for a split variable's answer; ``<q>_<choice>`` is 1/0 on q's tokens, NULL if q is."""
     if variable in columns:

@@ -106,8 +106,8 @@ def duplicate_question_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def _id_and_time(df: DataFrame) -> DataFrame:
     return df.withColumns(
         {
-            "id": strict_long(F.col("id_du_formulaire"), "id_du_formulaire"),
-            "updated_at": strict_timestamp(F.col("date_de_modification"), "date_de_modification"),
+            "id": strict_long("id_du_formulaire"),
+            "updated_at": strict_timestamp("date_de_modification"),
         }
     )
 
