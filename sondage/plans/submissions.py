@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sondage.functions.names import base_name, is_question
+from sondage.functions.names import base_name
 from sondage.functions.parse import strict_long, strict_timestamp
 from sondage.operators import cleaning, sync
 from sondage.operators.cleaning import LANDING_COLUMNS, form_definition, submission_columns

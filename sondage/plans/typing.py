@@ -90,10 +90,6 @@ def flag_low_confidence(spark: SparkSession, data_dir: str, threshold: int | flo
     return typed.select("respondent_id", "stratum", "node_id", "segment", "confidence", "low_confidence")
 
 
-def _answers(typed: DataFrame, base_columns: list[str], model_columns: list[str]) -> list[str]:
-    return [c for c in base_columns if c in model_columns]
-
-
 def type_respondents_with(
     spark: SparkSession,
     data_dir: str,

@@ -48,14 +48,3 @@ def list_files(spark: SparkSession, path: str, suffix: str) -> list[str]:
         if s.endswith(suffix):
             out.append(s)
     return sorted(out)
-
-
-def first_line(spark: SparkSession, path: str) -> str | None:
-    """The first line of a text file (UTF-8), or None for an empty file."""
-    fs, hpath, jvm = _fs(spark, path)
-    stream = fs.open(hpath)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return reader.readLine()
-    finally:
-        stream.close()

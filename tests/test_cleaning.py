@@ -1,4 +1,4 @@
-"""Cleaning rules on small made-up exports."""
+"""Cleaning rules on small exports made up for the test."""
 
 import datetime as dt
 
@@ -79,6 +79,7 @@ def test_table_names_must_fully_match():
             check_table_name(bad)
 
 
+# Standard export columns of one made-up submission, shared by the parsing tests.
 STANDARD = {
     "id_du_formulaire": "42", "version_du_formulaire": "2024.01", "date_de_creation": "2024-01-02 03:04:05",
     "date_de_modification": "", "cree_par": "enq_1", "latitude": "1.5", "longitude": "", "altitude": None,

@@ -1,6 +1,5 @@
 """Profiling: number text, one-scan plans, approximate distinct counts."""
 
-import math
 
 from hypothesis import given, settings
 from hypothesis import strategies as st

@@ -11,6 +11,7 @@ from sondage.plans import submissions
 from sondage.sources.snapshots import SnapshotTable
 from sondage.sources.tables import run_dir
 
+# Unit cases below run on small tables made up for the test.
 T = "id long, seq long, v string, keep string"
 B = "id long, seq long, v string, extra string"
 
