@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from sondage.functions.relevance import relevance_predicate
 from sondage.operators import scoring, summaries
@@ -271,3 +272,53 @@ def compare_model_versions(spark: SparkSession, data_dir: str, old: str = "v9",
     a = scoring.type_rows(df, old_model, F.col("location")).select(*df.columns, F.col("segment").alias("old_segment"))
     b = scoring.type_rows(a, new_model, F.col("location")).select("old_segment", F.col("segment").alias("new_segment"))
     return b.groupBy("old_segment", "new_segment").agg(F.count(F.lit(1)).alias("n"))
+
+
+def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each segment's respondents answered: per (stratum, segment, model question), the
+    segment's rows, the rows answering, the mean of numeric answers (NaN not counted) and, for
+    other questions, the most common answer (ties to the smallest text) and its share.
+
+    Numeric and text answers are aggregated separately with partial aggregation; the most common
+    answer is found with two small aggregations, never by collecting a group's answers.
+    """
+    model = load_model(spark, data_dir, None, STRATA)
+    base = respondents(spark, data_dir)
+    typed = scoring.type_rows(base, model, F.col("location"), question_columns=base.columns)
+    typed = typed.where(F.col("segment").isNotNull() & F.col("stratum").isin(*STRATA))
+    questions = scoring.model_questions(model, base.columns)
+    types = {f.name: f.dataType for f in base.schema.fields}
+    numeric = [q for q in questions if isinstance(types[q], NumericType)]
+    text = [q for q in questions if q not in numeric]
+    keys = ["stratum", "segment"]
+    sizes = typed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
+    parts = []
+    if numeric:
+        cells = F.array(*[F.struct(F.lit(q).alias("variable"), F.col(q).cast("double").alias("x")) for q in numeric])
+        num = typed.select(*keys, F.inline(cells)).where(F.col("x").isNotNull() & ~F.isnan("x"))
+        parts.append(
+            num.groupBy(*keys, "variable").agg(F.count(F.lit(1)).alias("n_answered"), F.avg("x").alias("mean_value"))
+            .select(*keys, "variable", "n_answered", "mean_value",
+                    F.lit(None).cast("string").alias("top_value"), F.lit(None).cast("double").alias("top_share"))
+        )
+    if text:
+        cells = F.array(*[F.struct(F.lit(q).alias("variable"), F.col(q).cast("string").alias("v")) for q in text])
+        counts = (
+            typed.select(*keys, F.inline(cells)).where(F.col("v").isNotNull())
+            .groupBy(*keys, "variable", "v").agg(F.count(F.lit(1)).alias("c"))
+        )
+        per_q = counts.groupBy(*keys, "variable").agg(F.sum("c").alias("n_answered"), F.max("c").alias("top_c"))
+        top = (
+            counts.join(per_q, [*keys, "variable"])
+            .where(F.col("c") == F.col("top_c"))
+            .groupBy(*keys, "variable", "n_answered", "top_c")
+            .agg(F.min("v").alias("top_value"))
+        )
+        parts.append(
+            top.select(*keys, "variable", "n_answered", F.lit(None).cast("double").alias("mean_value"), "top_value",
+                       (F.col("top_c") / F.col("n_answered")).alias("top_share"))
+        )
+    profiles = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return sizes.join(profiles, keys).select(
+        *keys, "variable", "n_rows", F.col("n_answered").cast("long").alias("n_answered"), "mean_value", "top_value", "top_share"
+    )

@@ -93,11 +93,12 @@ def scan_submissions(spark: SparkSession, landing_root: str, max_columns: int =
     column missing from a file is NULL for its lines. A row with more fields than its file's
     header fails the job. Only the distinct layouts (a few rows) reach the driver.
     """
-    raw = _raw_fields(spark, landing_root, max_columns)
-    layouts = header_layouts(raw, max_columns)
+    layouts = header_layouts(_raw_fields(spark, landing_root, max_columns), max_columns)
     if not layouts:
         raise FileNotFoundError(f"no landed export file with a header under {landing_root}")
-    fields = F.array(*[F.col(f"_c{i}") for i in range(max_columns)])
+    width = max(len(names) for names in layouts) + 1
+    raw = _raw_fields(spark, landing_root, width)
+    fields = F.array(*[F.col(f"_c{i}") for i in range(width)])
     headers = raw.where(F.col("_c0") == F.lit(FIRST_COLUMN)).select("_file", fields.alias("_names"))
     data = raw.where(~F.col("_c0").eqNullSafe(F.lit(FIRST_COLUMN))).select(
         "_file", fields.alias("_values"), *LANDING_FIELDS.fieldNames()
