@@ -35,23 +35,51 @@ def late_lines(lines: DataFrame) -> DataFrame:
     return late.select("seq", "form_id", "id", "updated_at", "exported_at").distinct().withColumn("lag_hours", lag)
 
 
-def submission_versions(lines: DataFrame, compared: list[str]) -> DataFrame:
+def submission_versions(lines: DataFrame, compared: list[str], bucket_seqs: int = 1_000_000) -> DataFrame:
     """Each id's distinct states in ``seq`` order, with the interval each was current.
 
     A line opens a new version when its deleted flag or any ``compared`` column differs from the
-    previous line of the id (NULL equal to NULL). The comparison is a ``lag`` over the id's own
-    lines. Re-landed copies share ``seq`` and every value, so a copy equals the line before it
-    and never opens a version; no separate de-duplication pass is needed.
+    previous line of the id (NULL equal to NULL). Re-landed copies share ``seq`` and every value,
+    so a copy equals the line before it and never opens a version.
+
+    No step groups all lines of an id: lines are split into buckets of ``bucket_seqs``
+    consecutive ``seq`` values and compared within (id, bucket); the last state of the previous
+    non-empty bucket comes from a per-(id, bucket) summary, version numbers add per-bucket
+    offsets, and each version meets its successor through a join on (id, version_no). An id
+    with a vast number of lines is thus spread over many tasks.
     """
     state = F.struct(F.coalesce(F.col("is_deleted"), F.lit(False)).alias("_d"), *[F.col(f"`{c}`") for c in compared])
-    one = lines.select("id", "seq", "updated_at", "exported_at", "is_deleted", state.alias("_state"))
-    w = Window.partitionBy("id").orderBy("seq")
-    prev = F.lag("_state").over(w)
-    flagged = one.withColumn("_new", F.when(prev.isNull(), 1).when(prev.eqNullSafe(F.col("_state")), 0).otherwise(1))
-    numbered = flagged.withColumn("version_no", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
-    firsts = numbered.where(F.col("_new") == 1).select(
-        "id", "version_no", F.col("seq").alias("first_seq"), "updated_at",
-        F.coalesce(F.col("is_deleted"), F.lit(False)).alias("is_deleted"), F.col("exported_at").alias("valid_from"),
+    one = lines.select(
+        "id", "seq", "updated_at", "exported_at", "is_deleted", state.alias("_state"),
+        F.floor(F.col("seq") / F.lit(bucket_seqs)).cast("long").alias("_b"),
+    )
+    in_bucket = Window.partitionBy("id", "_b").orderBy("seq")
+    one = one.withColumn("_prev_in", F.lag("_state").over(in_bucket))
+    across = Window.partitionBy("id").orderBy("_b")
+    buckets = (
+        one.groupBy("id", "_b")
+        .agg(F.max_by("_state", "seq").alias("_last"))
+        .withColumn("_prev_bucket", F.lag("_last").over(across))
+        .drop("_last")
+    )
+    one = one.join(buckets, ["id", "_b"])
+    prev = F.coalesce(F.col("_prev_in"), F.col("_prev_bucket"))
+    one = one.withColumn("_new", F.when(prev.isNull(), 1).when(prev.eqNullSafe(F.col("_state")), 0).otherwise(1))
+    one = one.withColumn("_run", F.sum("_new").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)))
+    offsets = (
+        one.groupBy("id", "_b")
+        .agg(F.sum("_new").alias("_k"))
+        .withColumn("_off", F.coalesce(F.sum("_k").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        .drop("_k")
+    )
+    firsts = (
+        one.where(F.col("_new") == 1)
+        .join(offsets, ["id", "_b"])
+        .select(
+            "id", (F.col("_off") + F.col("_run")).cast("int").alias("version_no"), F.col("seq").alias("first_seq"),
+            "updated_at", F.coalesce(F.col("is_deleted"), F.lit(False)).alias("is_deleted"),
+            F.col("exported_at").alias("valid_from"),
+        )
     )
-    nxt = Window.partitionBy("id").orderBy("version_no")
-    return firsts.withColumn("valid_to", F.lead("valid_from").over(nxt))
+    successors = firsts.select("id", (F.col("version_no") - 1).alias("version_no"), F.col("valid_from").alias("valid_to"))
+    return firsts.join(successors, ["id", "version_no"], "left")

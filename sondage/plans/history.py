@@ -19,7 +19,7 @@ def late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.late_lines(_id_and_time(export_lines(spark, data_dir)))
 
 
-def submission_versions(spark: SparkSession, data_dir: str, form_id: int = FORM_ID) -> DataFrame:
+def submission_versions(spark: SparkSession, data_dir: str, form_id: int = FORM_ID, bucket_seqs: int = 1_000_000) -> DataFrame:
     """Each submission's distinct states with their validity intervals."""
     lines = cleaned_lines(spark, data_dir, form_id)
-    return history.submission_versions(lines, submission_columns(lines))
+    return history.submission_versions(lines, submission_columns(lines), bucket_seqs)

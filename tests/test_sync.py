@@ -165,3 +165,12 @@ def test_versioned_runs_are_kept_and_never_overwritten(spark):
     assert runs == ["2024-04-20_10-00-00", "2024-04-21_10-00-00"]
     write_versioned(spark, df, root, "tt-1", dt.datetime(2024, 4, 22, 10))
     assert read_versioned(spark, root, df.schema).count() == 3
+
+
+@pytest.mark.parametrize("bucket", [1, 7, 50])
+def test_versions_do_not_depend_on_seq_buckets(spark, sf001, bucket):
+    from sondage.plans import history
+
+    whole = rows(history.submission_versions(spark, sf001), "id", "version_no", "first_seq", "valid_to")
+    split = rows(history.submission_versions(spark, sf001, bucket_seqs=bucket), "id", "version_no", "first_seq", "valid_to")
+    assert split == whole
