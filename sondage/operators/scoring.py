@@ -140,7 +140,7 @@ def type_rows(
     base_cols = question_columns if question_columns is not None else columns
     s_col = F.lit("all") if not model.stratified else (stratum if stratum is not None else F.col("location"))
     typed = df.withColumn("stratum", s_col)
-    code = F.expr(per_stratum_sql(model, "`stratum`", lambda t: route_sql(t, columns)))
+    code = F.expr(per_stratum_sql(model, "`stratum`", lambda t: route_sql(t, columns))).cast("long")
     if eligible is not None:
         typed = typed.withColumn("_eligible", eligible)
         code = F.when(F.col("_eligible"), code)

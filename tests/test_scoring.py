@@ -145,3 +145,9 @@ def test_typing_switches(spark, sf001):
     assert any(r["low_confidence"] for r in strict)
     screened = typing.type_respondents_with(spark, sf001, screening=True).collect()
     assert any(r["route_status"] == "screened_out" for r in screened)
+
+
+def test_node_ids_are_64_bit(spark):
+    m = model_of(spark, {"urban": DOC, "rural": DOC})
+    typed = scoring.type_rows(spark.createDataFrame([(1, "urban", 3.0, "p")], ROWS), m, F.col("stratum"))
+    assert typed.schema["node_id"].dataType.simpleString() == "bigint"
