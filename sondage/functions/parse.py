@@ -69,3 +69,10 @@ def strict_long(column: str) -> Column:
 def strict_timestamp(column: str) -> Column:
     """:func:`strict_timestamp_sql` over a named column."""
     return F.expr(strict_timestamp_sql(ident(column), column))
+
+
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal from a ``datetime`` (or its text), whatever the session's
+    or the Python process's time zone."""
+    text = value if isinstance(value, str) else value.strftime("%Y-%m-%d %H:%M:%S.%f")
+    return F.lit(text).cast("timestamp_ntz")

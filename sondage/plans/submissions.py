@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sondage.functions.names import base_name
-from sondage.functions.parse import strict_long, strict_timestamp
+from sondage.functions.parse import ntz_literal, strict_long, strict_timestamp
 from sondage.operators import cleaning, sync
 from sondage.operators.cleaning import LANDING_COLUMNS, form_definition, submission_columns
 from sondage.plans.common import table
@@ -139,7 +139,7 @@ def change_set(spark: SparkSession, data_dir: str, form_id: int = FORM_ID, curso
 
 def _target_before(lines: DataFrame, cutoff: dt.datetime) -> DataFrame:
     """Each id's last line exported before ``cutoff``, absent when that line is a delete."""
-    before = lines.where(F.col("exported_at") < F.lit(cutoff).cast("timestamp_ntz"))
+    before = lines.where(F.col("exported_at") < ntz_literal(cutoff))
     last = sync.last_write_wins(before)
     return last.where(~F.coalesce(F.col("is_deleted"), F.lit(False)))
 
@@ -148,7 +148,7 @@ def upsert(spark: SparkSession, data_dir: str, form_id: int = FORM_ID, cutoff: d
     """Upsert the batch of lines exported since ``cutoff`` into the table as it stood before."""
     lines = cleaned_lines(spark, data_dir, form_id)
     target = _target_before(lines, cutoff).select("id", "seq", "updated_at", "spend", "water_source", "comments")
-    after = lines.where(F.col("exported_at") >= F.lit(cutoff).cast("timestamp_ntz"))
+    after = lines.where(F.col("exported_at") >= ntz_literal(cutoff))
     live, _ = sync.split_deleted(after)
     batch = sync.last_write_wins(live).select("id", "seq", "updated_at", "spend", "water_source", "comments")
     return sync.upsert(target, batch)
@@ -158,7 +158,7 @@ def delete_by_key(spark: SparkSession, data_dir: str, form_id: int = FORM_ID, cu
     """Remove from the table as it stood before ``cutoff`` every id deleted since."""
     lines = cleaned_lines(spark, data_dir, form_id)
     target = _target_before(lines, cutoff).select("id", "seq", "updated_at")
-    after = lines.where(F.col("exported_at") >= F.lit(cutoff).cast("timestamp_ntz"))
+    after = lines.where(F.col("exported_at") >= ntz_literal(cutoff))
     _, deleted = sync.split_deleted(after)
     return sync.delete_by_key(target, deleted)
 
@@ -170,7 +170,7 @@ def high_watermark(spark: SparkSession, data_dir: str, cutoff: dt.datetime = CUT
     over the winners gives every form, with a NULL cursor when all its winners are deletes.
     """
     lines = _id_and_time(export_lines(spark, data_dir))
-    before = lines.where(F.col("exported_at") < F.lit(cutoff).cast("timestamp_ntz"))
+    before = lines.where(F.col("exported_at") < ntz_literal(cutoff))
     last = sync.last_write_wins(before)
     live = ~F.coalesce(F.col("is_deleted"), F.lit(False))
     cursors = last.groupBy("form_id").agg(F.max(F.when(live, F.col("updated_at"))).alias("cursor"))
@@ -192,6 +192,6 @@ def change_counts(spark: SparkSession, data_dir: str, form_id: int = FORM_ID) ->
 def submissions_as_of(spark: SparkSession, data_dir: str, form_id: int = FORM_ID, as_of: dt.datetime = AS_OF) -> DataFrame:
     """The form's table as it stood at ``as_of``: last line per id, deletes hidden."""
     lines = cleaned_lines(spark, data_dir, form_id)
-    upto = lines.where(F.col("exported_at") <= F.lit(as_of).cast("timestamp_ntz"))
+    upto = lines.where(F.col("exported_at") <= ntz_literal(as_of))
     last = sync.last_write_wins(upto)
     return last.where(~F.coalesce(F.col("is_deleted"), F.lit(False))).select("id", "seq", "updated_at", "form_version")

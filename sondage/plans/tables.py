@@ -10,6 +10,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sondage.functions.parse import ntz_literal
+
 from sondage.operators import cleaning, sync
 from sondage.operators.cleaning import form_definition, submission_columns
 from sondage.plans import typing as typing_jobs
@@ -28,7 +30,7 @@ def replace_table(spark: SparkSession, data_dir: str, form_id: int = FORM_ID, fu
                   root: str | None = None, name: str = TABLE_NAME) -> DataFrame:
     """Full load of one pull (live lines, last per id) as the new content of a table."""
     lines = cleaned_lines(spark, data_dir, form_id)
-    pull = lines.where(F.col("exported_at") == F.lit(full_pull).cast("timestamp_ntz"))
+    pull = lines.where(F.col("exported_at") == ntz_literal(full_pull))
     live, _ = sync.split_deleted(pull)
     rows = sync.last_write_wins(live).select(*submission_columns(lines))
     return replace_snapshot(spark, rows, root or run_dir(spark, "table"), name)
