@@ -31,18 +31,15 @@ def typed_respondents(
     threshold: int | float = 0,
     screening: bool = False,
 ) -> DataFrame:
-    """Respondents with multi-select answers expanded and the typing columns added."""
+    """Respondents with the typing columns added; a split on a multi-select choice
+    (``assets_phone``) reads the answer's tokens directly."""
     model = load_model(spark, data_dir, version, require)
     base = respondents(spark, data_dir)
-    df = base
-    for q, choices in multiselect_choices(spark, data_dir, model, df.columns).items():
-        df = scoring.expand_multiselect(df, q, choices)
     stratum, eligible = F.col("location"), None
     if screening:
         eligible, stratum = screening_columns(spark, data_dir)
     return scoring.type_rows(
-        df, model, stratum, resolve_deadends=resolve_deadends, threshold=threshold, eligible=eligible,
-        question_columns=base.columns,
+        base, model, stratum, resolve_deadends=resolve_deadends, threshold=threshold, eligible=eligible,
     )
 
 
