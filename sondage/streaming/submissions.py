@@ -64,7 +64,7 @@ def state_lines(spark: SparkSession, state_root: str, before: int | None = None)
         paths = [bases[-1][1]] + paths
     if not paths:
         return None
-    return reduce(lambda a, b: a.unionByName(b), [spark.read.parquet(p) for p in paths])
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [spark.read.parquet(p) for p in paths])
 
 
 def _typed(rows: DataFrame, typing: StreamTyping | None) -> DataFrame:
