@@ -93,3 +93,55 @@ def multiselect_choice_counts(spark: SparkSession, data_dir: str, question: str
     return sums.select(F.inline(cells), "n_answered").select(
         "choice", F.col("n_selected").cast("long"), F.col("n_answered").cast("long")
     )
+
+
+def respondent_quality_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per respondent row summarising answer quality for fieldwork follow-up.
+
+    ``n_outside_choices`` counts answers to configured select questions that are not choices
+    (each distinct token of a multi-select answer counts once); ``unavailable`` is 1 when the
+    answer at the stop node had no branch there; ``missing_required`` is 1 when routing stopped
+    on an unanswered required question; ``n_off_path`` counts answers to model questions the
+    row's path never asks. The configuration is small and enters as literals, so this is one
+    projection over the respondent scan, with no shuffle.
+    """
+    model = load_model(spark, data_dir, None, STRATA)
+    base = respondents(spark, data_dir)
+    questions = table(spark, data_dir, "config_questions").select("variable", "type").collect()
+    choices = table(spark, data_dir, "config_choices").select("variable", "value").collect()
+    allowed: dict[str, list[str]] = {}
+    for r in choices:
+        allowed.setdefault(r["variable"], [])
+        if r["value"] not in allowed[r["variable"]]:
+            allowed[r["variable"]].append(r["value"])
+    qtype = {r["variable"]: r["type"] for r in questions}
+    typed = scoring.type_rows(base, model, F.col("location"))
+    outside = []
+    for q in sorted(qtype):
+        if q not in base.columns or qtype[q] not in audit.SELECT_TYPES:
+            continue
+        known = F.array(*[F.lit(v) for v in allowed.get(q, [])]).cast("array<string>")
+        col = F.col(q).cast("string")
+        if qtype[q] == "select_multiple":
+            bad = F.size(F.array_except(audit.answer_tokens(col), known))
+        else:
+            bad = F.when(col.isNotNull() & ~F.array_contains(known, col), 1).otherwise(0)
+        outside.append(F.coalesce(bad, F.lit(0)))
+    n_outside = sum(outside[1:], outside[0]) if outside else F.lit(0)
+    required = [v for v, t in qtype.items() if t in scoring.REQUIRED_TYPES]
+    stop_var = F.col("node_facts.variable")
+    missing_required = ((F.col("route_status") == "missing") & stop_var.isin(required)).cast("int") if required else F.lit(0)
+    answer = paths.stop_answer_text(typed, model, base.columns)
+    unavailable = ((F.col("route_status") == "deadend") & answer.isNotNull()).cast("int")
+    flagged = typed.withColumns(
+        {
+            "n_outside_choices": n_outside.cast("int"),
+            "unavailable": F.coalesce(unavailable, F.lit(0)),
+            "missing_required": F.coalesce(missing_required, F.lit(0)),
+        }
+    )
+    off = scoring.enforce_relevance(flagged, scoring.model_questions(model, base.columns))
+    return off.select(
+        "respondent_id", "stratum", "route_status", "n_outside_choices", "unavailable", "missing_required",
+        F.col("n_nulled").alias("n_off_path"),
+    )
