@@ -49,3 +49,15 @@ def test_merge_matches_the_rules(spark, layout):
     df = spark.createDataFrame([tuple(values[n] for n in names)], ", ".join(f"`{n}` string" for n in names))
     got = cleaning.coalesce_duplicates(df, fields).collect()[0].asDict()
     assert got == merge_by_hand(names, values, fields)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.text(max_size=30))
+def test_slugs_are_clean_and_stable(name):
+    import re
+
+    from sondage.functions.names import slugify
+
+    slug = slugify(name)
+    assert re.fullmatch(r"([a-z0-9][a-z0-9_]*[a-z0-9]|[a-z0-9])?", slug)
+    assert slugify(slug) == slug
