@@ -82,7 +82,7 @@ def classify_model_files(documents: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("stratum").isNull(), F.lit("other"))
         .when(n_same >= 2, F.lit("duplicate"))
-        .when(F.col("stratum").isin("urban", "rural") & (F.col("n_all") >= 1), F.lit("shadowed"))
+        .when(F.col("stratum").isin("urban", "rural") & (F.col("n_all") == 1), F.lit("shadowed"))
         .otherwise(F.lit("model"))
     )
     usable = (F.col("n_all") == 1) | ((F.col("n_all") == 0) & (F.col("n_urban") == 1) & (F.col("n_rural") == 1))

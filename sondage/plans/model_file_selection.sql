@@ -13,7 +13,7 @@ WITH f AS (
 SELECT f.doc_id, f.version, f.file_name, f.stratum,
   CASE WHEN f.stratum IS NULL THEN 'other'
        WHEN (SELECT count(*) FROM f g WHERE g.version = f.version AND g.stratum = f.stratum) >= 2 THEN 'duplicate'
-       WHEN f.stratum IN ('urban', 'rural') AND v.n_all >= 1 THEN 'shadowed'
+       WHEN f.stratum IN ('urban', 'rural') AND v.n_all = 1 THEN 'shadowed'
        ELSE 'model' END AS status,
   (v.n_all = 1 OR (v.n_all = 0 AND v.n_urban = 1 AND v.n_rural = 1)) AS version_usable
 FROM f JOIN v USING (version)
