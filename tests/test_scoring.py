@@ -151,3 +151,21 @@ def test_node_ids_are_64_bit(spark):
     m = model_of(spark, {"urban": DOC, "rural": DOC})
     typed = scoring.type_rows(spark.createDataFrame([(1, "urban", 3.0, "p")], ROWS), m, F.col("stratum"))
     assert typed.schema["node_id"].dataType.simpleString() == "bigint"
+
+
+def test_model_file_statuses(spark):
+    # Made-up file lists: v1 single model beside strata, v2 two urban files, v3 two single models, v4 clean strata.
+    files = [
+        (1, "v1", "cart.json"), (2, "v1", "cart_urban.json"), (3, "v1", "cart_rural.json"), (4, "v1", "notes.csv"),
+        (5, "v2", "cart_urban.json"), (6, "v2", "old/cart_urban.json"), (7, "v2", "cart_rural.json"),
+        (8, "v3", "cart.json"), (9, "v3", "backup/cart.json"), (10, "v3", "cart_urban.json"),
+        (11, "v4", "cart_urban.json"), (12, "v4", "cart_rural.json"),
+    ]
+    df = spark.createDataFrame(files, "doc_id long, version string, file_name string")
+    got = {r["doc_id"]: (r["stratum"], r["status"], r["version_usable"]) for r in models.classify_model_files(df).collect()}
+    assert got == {
+        1: ("all", "model", True), 2: ("urban", "shadowed", True), 3: ("rural", "shadowed", True), 4: (None, "other", True),
+        5: ("urban", "duplicate", False), 6: ("urban", "duplicate", False), 7: ("rural", "model", False),
+        8: ("all", "duplicate", False), 9: ("all", "duplicate", False), 10: ("urban", "model", False),
+        11: ("urban", "model", True), 12: ("rural", "model", True),
+    }
