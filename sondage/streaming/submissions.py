@@ -101,8 +101,20 @@ def _count_deltas(spark: SparkSession, state_root: str, epoch: int) -> DataFrame
     return minus.unionByName(plus)
 
 
-def apply_batch(batch: DataFrame, epoch: int, state_root: str, typing: StreamTyping | None = None) -> None:
-    """Commit one micro-batch of cleaned lines (and, with typing, the updated counts)."""
+def apply_batch(
+    batch: DataFrame, epoch: int, state_root: str, typing: StreamTyping | None = None, compact_every: int = 0
+) -> None:
+    """Commit one micro-batch of cleaned lines (and, with typing, the updated counts).
+
+    With ``compact_every`` > 0 the state is folded after every that many micro-batches, so reads
+    touch a bounded number of folders.
+    """
+    _commit_batch(batch, epoch, state_root, typing)
+    if compact_every > 0 and (epoch + 1) % compact_every == 0:
+        compact(batch.sparkSession, state_root)
+
+
+def _commit_batch(batch: DataFrame, epoch: int, state_root: str, typing: StreamTyping | None) -> None:
     spark = batch.sparkSession
     cols = ["seq", "is_deleted"] + submission_columns(batch)
     winners = sync.last_write_wins(batch).select(*cols)
@@ -128,6 +140,7 @@ def run_stream_sync(
     checkpoint: str,
     typing: StreamTyping | None = None,
     max_files_per_trigger: int = 8,
+    compact_every: int = 0,
 ) -> None:
     """Process every landed file not yet processed, then stop (``availableNow``).
 
@@ -141,7 +154,7 @@ def run_stream_sync(
     )
     cleaned = cleaning.clean_submissions(lines, fields)
     query = (
-        cleaned.writeStream.foreachBatch(lambda df, epoch: apply_batch(df, epoch, state_root, typing))
+        cleaned.writeStream.foreachBatch(lambda df, epoch: apply_batch(df, epoch, state_root, typing, compact_every))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -192,6 +205,7 @@ def stream_job(
     checkpoint: str,
     with_typing: bool = False,
     max_files_per_trigger: int = 8,
+    compact_every: int = 50,
 ) -> str:
     """Run the streaming sync of one form over landed Parquet export files.
 
@@ -207,5 +221,7 @@ def stream_job(
         model = load_model(spark, data_dir, None, STRATA)
         probe = cleaning.clean_submissions(spark.read.schema(schema).parquet(source_dir).limit(0), fields)
         typing = StreamTyping(model, multiselect_choices(spark, data_dir, model, probe.columns))
-    run_stream_sync(spark, source_dir, schema, fields, form_id, state_root, checkpoint, typing, max_files_per_trigger)
+    run_stream_sync(
+        spark, source_dir, schema, fields, form_id, state_root, checkpoint, typing, max_files_per_trigger, compact_every
+    )
     return state_root
