@@ -34,12 +34,15 @@ def components(links: DataFrame) -> DataFrame:
     of passes grows with the logarithm of the longest chain. Minimums are aggregated before they
     are shuffled, so an id with very many links does not fill a task.
     """
-    edges, seen = links.select("low", "high").distinct(), None
+    edges = links.select("low", "high").distinct()
     while True:
         edges = keep(_hang(_hang(edges, True), False), "components")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("low", "high").cast("decimal(38,0)"))).first()
-        if state == seen:
+        ends = edges.select(F.col("low").alias("id"), F.lit(0).alias("above")).unionByName(
+            edges.select(F.col("high").alias("id"), F.lit(1).alias("above"))
+        )
+        # done when every id either has others hanging on it or hangs on one itself
+        unsettled = ends.groupBy("id").agg(F.sum("above").alias("above"), F.min("above").alias("least"))
+        if unsettled.where("above > 1 or (above = 1 and least = 0)").isEmpty():
             return edges.select(F.col("high").alias("id"), F.col("low").alias("component")).unionByName(
                 edges.select(F.col("low").alias("id"), F.col("low").alias("component")).distinct()
             )
-        seen = state

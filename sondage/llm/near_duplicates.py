@@ -6,7 +6,8 @@
 3. A class is posted under (coordinate, value) pairs. Pairs of classes that agree in at least
    ``matches`` coordinates share one of their ``coordinates - matches + 1`` rarest pairs, whatever the
    order of rarity is, so only this prefix is posted and the long lists of common pairs are skipped.
-4. Lists give candidates. Classes that agree in enough coordinates are compared on their full sets.
+4. Lists give candidates. Pairs are first counted coordinate by coordinate, on one byte of each. Only the
+   documents that agree with another one go on, and are compared on their full sets.
 
 A list of many copies is not expanded into all pairs. Its members are first compared with one
 central member; later steps compare only members whose components are still apart, until no such
@@ -58,13 +59,14 @@ def _signer(words: int, coordinates: int):
                 digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
                 full = [k for k, s in enumerate(sets) if len(s)]
                 signed: list[bytes | None] = [None] * len(sets)
+                brief: list[bytes | None] = [None] * len(sets)
                 if full:
                     for k, row in zip(full, _signatures([sets[k] for k in full], coordinates)):
-                        signed[k] = row.tobytes()
+                        signed[k], brief[k] = row.tobytes(), row.astype(np.uint8).tobytes()
                 yield pa.record_batch(
                     [part.column("id"), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array(digests, pa.binary()), pa.array(signed, pa.binary())],
-                    names=["id", "n_shingles", "digest", "signature"],
+                     pa.array(digests, pa.binary()), pa.array(signed, pa.binary()), pa.array(brief, pa.binary())],
+                    names=["id", "n_shingles", "digest", "signature", "brief"],
                 )
 
     return sign
@@ -109,23 +111,31 @@ def _poster(lengths, coordinates: int, prefix: int):
     return post
 
 
-def _comparer(words: int, percent: int, matches: int):
-    """Keep pairs that agree in enough coordinates and, on their full sets, in ``percent`` of the union."""
+def _agreeing(matches: int):
+    """Keep pairs whose signatures agree in enough coordinates."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "high_text"):
+            if batch.num_rows:
                 low, high = (
-                    np.frombuffer(b"".join(part.column(c).to_pylist()), np.uint32).reshape(part.num_rows, -1)
-                    for c in ("low_signature", "high_signature")
+                    np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1)
+                    for c in ("low_detail", "high_detail")
                 )
-                part = part.filter(pa.array((low == high).sum(axis=1) >= matches))
-                if not part.num_rows:
-                    continue
+                yield batch.select(["low", "high"]).filter(pa.array((low == high).sum(axis=1) >= matches))
+
+    return compare
+
+
+def _overlapping(words: int, percent: int):
+    """Keep pairs whose full sets share ``percent`` per cent of their union."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "high_detail"):
                 sets = []
                 for side in ("low", "high"):
                     _, first, place = np.unique(part.column(side).to_numpy(), return_index=True, return_inverse=True)
-                    own = shingle_sets(part.column(f"{side}_text").take(pa.array(first)), words)
+                    own = shingle_sets(part.column(f"{side}_detail").take(pa.array(first)), words)
                     sets.append([own[k] for k in place])
                 linked = []
                 for a, b in zip(*sets):
@@ -163,12 +173,12 @@ def near_duplicates(
     """
     signed = keep(
         docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-        .mapInArrow(_signer(words, coordinates), "id long, n_shingles long, digest binary, signature binary"),
+        .mapInArrow(_signer(words, coordinates), "id long, n_shingles long, digest binary, signature binary, brief binary"),
         "signatures",
     )
     classes = keep(
         signed.where("id is not null and n_shingles > 0")
-        .groupBy("digest").agg(F.min(F.struct("id", "n_shingles", "signature")).alias("first"))
+        .groupBy("digest").agg(F.min(F.struct("id", "n_shingles", "signature", "brief")).alias("first"))
         .select("digest", "first.*"),
         "classes",
     )
@@ -189,47 +199,60 @@ def _linked_classes(docs, classes, id_column, text_column, words, percent, coord
     """``(id, component)`` of the classes that are linked with others."""
     spark = docs.sparkSession
     lengths = spark.sparkContext.broadcast(_list_lengths(classes, coordinates))
-    posted = classes.select("id", "n_shingles", "signature").mapInArrow(
-        _poster(lengths, coordinates, coordinates - matches + 1), "token long, id long, n long, common long"
+    posted = keep(
+        classes.select("id", "n_shingles", "signature").mapInArrow(
+            _poster(lengths, coordinates, coordinates - matches + 1), "token long, id long, n long, common long"
+        ),
+        "postings",
     )
-    posted = keep(posted, "postings")
-    shared = posted.groupBy("token").agg(F.count("*").alias("members"), F.max(F.struct("common", "id", "n")).alias("hub"))
-    posted = keep(posted.join(shared.where("members > 1"), "token"), "shared-postings")
+    alike = _groups(posted, classes.select("id", F.col("brief").alias("detail")), _agreeing(matches), percent)
     texts = keep(
-        docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
-        .join(posted.select("id").distinct(), "id")
-        .join(classes.select("id", "signature"), "id"),
+        docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("detail"))
+        .join(alike.select("id"), "id"),
         "candidate-texts",
     )
+    within = posted.join(alike, "id").withColumn("token", F.xxhash64("token", "component")).drop("component")
+    return _groups(within, texts, _overlapping(words, percent), percent)
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        side = {s: texts.select(*(F.col(c).alias(f"{s}{e}") for c, e in (("id", ""), ("signature", "_signature"), ("text", "_text")))) for s in ("low", "high")}
-        return keep(
-            pairs.join(side["high"], "high").join(side["low"], "low")
-            .select("low", "high", "low_signature", "high_signature", "low_text", "high_text")
-            .mapInArrow(_comparer(words, percent, matches), "low long, high long"),
-            "links",
-        )
+
+def _groups(posted: DataFrame, details: DataFrame, compare, percent: int) -> DataFrame:
+    """``(id, component)`` under the links that ``compare`` confirms among members of the same list.
+
+    ``details`` has what it compares: a ``detail`` for each ``id``.
+    """
+    shared = posted.groupBy("token").agg(F.count("*").alias("members"), F.max(F.struct("common", "id", "n")).alias("hub"))
+    posted = keep(posted.join(shared.where("members > 1"), "token"), "shared-postings")
 
     def near_in_size(a: str, b: str):
         return F.expr(f"100 * least({a}, {b}) >= {int(percent)} * greatest({a}, {b})")
 
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        side = {s: details.select(F.col("id").alias(s), F.col("detail").alias(f"{s}_detail")) for s in ("low", "high")}
+        both = pairs.distinct().join(side["high"], "high").join(side["low"], "low")
+        return keep(
+            both.select("low", "high", "low_detail", "high_detail").mapInArrow(compare, "low long, high long"), "links"
+        )
+
     hubs = posted.where("id != hub.id").where(near_in_size("n", "hub.n"))
-    links = confirmed(hubs.select(*_pairs("id", "hub.id")).distinct())
-    for step in ("one random member of each list", "all members still apart"):
-        found = components(links)
+    links = confirmed(hubs.select(*_pairs("id", "hub.id")))
+    found = components(links)
+    for everyone in (False, True):
         placed = posted.select("token", "id", "n").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        sizes = placed.groupBy("token", "component").agg(
-            F.count("*").alias("size"), F.max(F.struct(F.xxhash64("id", F.expr("token % 4")).alias("draw"), "id", "n")).alias("drawn")
-        )
+        draw = F.struct(F.xxhash64("id", F.expr("token % 4")).alias("draw"), "id", "n")
+        sizes = placed.groupBy("token", "component").agg(F.count("*").alias("size"), F.max(draw).alias("drawn"))
         main = sizes.groupBy("token").agg(F.count("*").alias("parts"), F.max(F.struct("size", "component", "drawn")).alias("main"))
-        apart = placed.join(main.where("parts > 1"), "token")
-        apart = keep(apart.select("token", "id", "n", "component", "main"), "lists-apart")
+        apart = keep(placed.join(main.where("parts > 1"), "token"), "lists-apart")
+        if apart.isEmpty():
+            break
         minor = apart.where("component != main.component")
-        if step.startswith("one"):
-            pairs = minor.where(near_in_size("n", "main.drawn.n")).select(*_pairs("id", "main.drawn.id"))
-        else:
+        if everyone:  # all members of the list that are still apart
             other = apart.select("token", F.col("id").alias("other"), F.col("n").alias("m"), F.col("component").alias("beside"))
-            pairs = minor.join(other, "token").where("component != beside").where(near_in_size("n", "m")).select(*_pairs("id", "other"))
-        links = links.unionByName(confirmed(pairs.distinct()))
-    return components(links)
+            pairs = minor.join(other, "token").where("component != beside").where(near_in_size("n", "m"))
+            pairs = pairs.select(*_pairs("id", "other"))
+        else:  # a random member of the list's main component
+            pairs = minor.where(near_in_size("n", "main.drawn.n")).select(*_pairs("id", "main.drawn.id"))
+        new = confirmed(pairs)
+        if not new.isEmpty():
+            links = links.unionByName(new)
+            found = components(links)
+    return found
