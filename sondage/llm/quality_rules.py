@@ -68,10 +68,10 @@ def quality_rules(
     words = docs.select(rest.alias("row"), text.alias("text"), F.coalesce(text, F.lit("")).alias("t")).selectExpr(
         "row", "text", "t", f"array_remove(split(t, {_SPACE}), '') as w", r"filter(split(t, '\n'), l -> l rlike '[^\\x20\\x09-\\x0D]') as l"
     )
-    run = ", ".join(f"w[i + {k}]" for k in range(window))
-    windows = words.selectExpr(
-        "*", f"if(size(w) < {window}, cast(array() as array<bigint>), transform(sequence(0, size(w) - {window}), i -> xxhash64({run}))) as h"
-    )
+    run = ", ".join(f"v[i + {k}]" for k in range(window))
+    # an array of one binds v, so that the words are not split again for each window
+    hashes = f"transform(array(w), v -> if(size(v) < {window}, cast(array() as array<bigint>), transform(sequence(0, size(v) - {window}), i -> xxhash64({run}))))[0]"
+    windows = words.selectExpr("*", f"{hashes} as h")
     # sorted by hash, equal windows are neighbours; sorted by place, each adds the words that the one before lacks
     places = (
         "transform(array(sort_array(transform(h, (x, i) -> struct(x, i)))), s -> sort_array(transform(filter(s, (e, k) -> "
