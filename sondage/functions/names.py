@@ -11,6 +11,12 @@ import unicodedata
 # Question types whose version-suffixed export columns are merged into one variable.
 MERGED_QUESTION_TYPES = ("calculate", "integer", "text", "decimal")
 
+SLUG_CHARACTERS = frozenset("abcdefghijklmnopqrstuvwxyz0123456789_")
+
+# What follows a variable's name in its columns: any last part, or only a letter and a digit.
+ANY_SUFFIX = r"_[^_]*$"
+VERSION_SUFFIX = r"_[a-z][0-9]$"
+
 TABLE_NAME_PATTERN = re.compile(r"[a-z_][a-z0-9_]*")
 
 
@@ -21,18 +27,17 @@ def is_question(type_str: str | None) -> bool:
     return type_str.startswith("select") or type_str in MERGED_QUESTION_TYPES
 
 
-def base_name(name: str) -> str:
-    """The name without its last '_'-separated token; '' when the name has no '_'."""
-    if "_" not in name:
-        return ""
-    return name.rsplit("_", 1)[0]
+def variable_of(name: str, suffix: str = ANY_SUFFIX) -> str:
+    """The variable that a column with a suffix belongs to; '' for a name without one."""
+    found = re.search(suffix, name)
+    return name[: found.start()] if found else ""
 
 
 def slugify(name: str) -> str:
-    """Accents stripped, lower case, runs outside [a-z0-9_] to '_', outer '_' trimmed."""
-    decomposed = unicodedata.normalize("NFD", name)
-    stripped = "".join(c for c in decomposed if unicodedata.category(c) != "Mn")
-    return re.sub(r"[^a-z0-9_]+", "_", stripped.lower()).strip("_")
+    """The name in lower-case ASCII: letters lose their accents, whatever else can't stay becomes '_'."""
+    letters = (c for c in unicodedata.normalize("NFD", name) if unicodedata.category(c)[0] != "M")
+    parts = "".join(c if c in SLUG_CHARACTERS else " " for c in "".join(letters).lower()).split(" ")
+    return "_".join(p for p in parts if p).strip("_")
 
 
 def slug_map(names: list[str]) -> dict[str, str]:

@@ -16,6 +16,8 @@ _TIMESTAMP_SHAPE = "'^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$'"
 _DIGITS = "'^[+-]?[0-9]+$'"
 _PLAIN_DECIMAL = "'^[+-]?([0-9]+(\\\\.[0-9]*)?|\\\\.[0-9]+)$'"
 
+_NUMBER = "'^[+-]?([0-9]+(\\\\.[0-9]*)?|\\\\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+
 
 def blank_to_null_sql(raw: str) -> str:
     """Empty strings and NULL both mean 'no answer'."""
@@ -47,8 +49,8 @@ def strict_long_sql(raw: str, name: str) -> str:
 
 
 def strict_double_sql(raw: str, name: str) -> str:
-    """Decimal text as a double; NULL or '' give NULL, anything else fails."""
-    return _strict(raw, f"try_cast({raw} AS DOUBLE)", "number", name)
+    """Decimal text, with an exponent or without, as a double; NULL or '' give NULL, anything else fails."""
+    return _strict(raw, f"CASE WHEN {raw} RLIKE {_NUMBER} THEN try_cast({raw} AS DOUBLE) END", "number", name)
 
 
 def integer_answer_sql(raw: str) -> str:

@@ -9,12 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from sondage.functions.labels import label_in
 from sondage.functions.tokens import answer_tokens
 from sondage.operators.models import Model
-from sondage.operators.scoring import base_question
 
 SELECT_TYPES = ("select_one", "select_multiple")
 
@@ -70,22 +68,13 @@ def validate_config(
     In ``strict`` mode any row raises :class:`ConfigError` listing them.
     """
     split_vars = model.split_variables()
-    schema = StructType([StructField("variable", StringType()), StructField("q", StringType()), StructField("choice", StringType())])
-    rows = []
-    for v in split_vars:
-        q = base_question(v, columns) if v not in columns else v
-        rows.append((v, q, v[len(q) + 1:] if q != v else None))
-    split = spark.createDataFrame(rows, schema)
-    qs = questions.select(F.col("variable").alias("q"), F.col("type").alias("q_type")).distinct()
-    ch = choices.select(F.col("variable").alias("q"), F.col("value").alias("choice")).distinct()
-    direct = split.join(questions.select("variable").distinct(), "variable", "left_anti")
-    as_choice = (
-        direct.where(F.col("choice").isNotNull())
-        .join(qs.where(F.col("q_type") == "select_multiple"), "q")
-        .join(ch, ["q", "choice"], "left_semi")
-        .select("variable")
+    split = spark.createDataFrame([(v,) for v in split_vars], "variable string")
+    direct = split.join(questions.select("variable"), "variable", "left_anti")
+    multiple = questions.where(F.col("type") == "select_multiple").select("variable")
+    as_choice = choices.join(multiple, "variable", "left_semi").select(
+        F.concat_ws("_", "variable", "value").alias("variable")
     )
-    no_question = direct.select("variable").join(as_choice, "variable", "left_anti").select(
+    no_question = direct.join(as_choice, "variable", "left_anti").select(
         F.lit("variable_without_question").alias("check"), "variable",
         F.lit(None).cast("string").alias("value"), F.lit(None).cast("long").alias("n_rows"),
     )
@@ -101,10 +90,10 @@ def validate_config(
     )
     out = no_question.unionByName(no_choice).unionByName(outside).distinct()
     if strict:
-        found = out.limit(101).collect()
+        found = out.orderBy("check", "variable", "value").collect()  # a row for each problem, not for each answer
         if found:
-            listed = "; ".join(f"{r['check']} {r['variable']}={r['value']!r}" for r in found[:100])
-            raise ConfigError(f"configuration has {'over 100' if len(found) > 100 else len(found)} problems: {listed}")
+            listed = "; ".join(f"{r['check']} {r['variable']}={r['value']!r}" for r in found)
+            raise ConfigError(f"configuration has {len(found)} problems: {listed}")
     return out
 
 

@@ -9,7 +9,9 @@ case-sensitive; each output column is SQL expression text over those positions,
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -91,28 +93,38 @@ class Frame:
         return self.df.select(*[F.expr(e).alias(n) for n, e in self.cols])
 
 
-def question_groups(columns: list[str], fields: list[FormField], passthrough=LANDING_COLUMNS) -> dict[str, list[str]]:
-    """Export columns per merged variable, in table column order.
+class MergedColumn(NamedTuple):
+    """An export column, the variable it is folded into, and its turn among the variable's columns."""
 
-    A form row is a question when its type starts with 'select' or is calculate, integer, text
-    or decimal (a NULL type is not). Every export column whose base (name minus its last
-    '_' token) equals a question's base joins that group, even when the form no longer lists it.
+    source: str
+    variable: str
+    priority: int
+
+
+def merged_columns(columns: list[str], fields: list[FormField], suffix: str = N.ANY_SUFFIX) -> list[MergedColumn]:
+    """Which of ``columns``, in table order, are versions of a question of the form.
+
+    ``suffix`` tells what sets versions of one question apart. Columns of versions that the form no
+    longer lists count too.
     """
-    bases = {N.base_name(f.name) for f in fields if N.is_question(f.type)} - {""}
-    groups: dict[str, list[str]] = {}
-    for c in columns:
-        if c in passthrough:
-            continue
-        b = N.base_name(c)
-        if b in bases:
-            groups.setdefault(b, []).append(c)
-    return groups
+    asked = {N.variable_of(f.name, suffix) for f in fields if N.is_question(f.type)}
+    turn: Counter[str] = Counter()
+    out = []
+    for source in columns:
+        variable = N.variable_of(source, suffix)
+        if variable and variable in asked and source not in LANDING_COLUMNS:
+            turn[variable] += 1
+            out.append(MergedColumn(source, variable, turn[variable]))
+    return out
 
 
-def merge_questions(fr: Frame, fields: list[FormField], passthrough=LANDING_COLUMNS) -> Frame:
-    groups = question_groups(fr.names(), fields, passthrough)
-    members = {c for cols in groups.values() for c in cols}
-    merged = {b: f"coalesce({', '.join(blank_to_null_sql(fr.expr(c)) for c in cols)})" for b, cols in groups.items()}
+def merge_questions(fr: Frame, fields: list[FormField], suffix: str = N.ANY_SUFFIX) -> Frame:
+    folded = merged_columns(fr.names(), fields, suffix)
+    members = {m.source for m in folded}
+    answers: dict[str, list[str]] = {}
+    for m in folded:
+        answers.setdefault(m.variable, []).append(blank_to_null_sql(fr.expr(m.source)))
+    merged = {v: f"coalesce({', '.join(parts)})" for v, parts in answers.items()}
     out: list[tuple[str, str]] = []
     placed = set()
     for n, e in fr.cols:
@@ -123,9 +135,9 @@ def merge_questions(fr: Frame, fields: list[FormField], passthrough=LANDING_COLU
             placed.add(n)
         else:
             out.append((n, e))
-    out += [(b, merged[b]) for b in groups if b not in placed]
+    out += [(b, merged[b]) for b in merged if b not in placed]
     types = dict(fr.types)
-    types.update({b: StringType() for b in groups})
+    types.update({b: StringType() for b in merged})
     return fr.with_cols(out, types)
 
 
@@ -158,7 +170,7 @@ def _typed_targets(fields: list[FormField], wanted: str) -> set[str]:
     out = set()
     for f in fields:
         if f.type == wanted:
-            b = N.base_name(f.name)
+            b = N.variable_of(f.name)
             out.add(N.slugify(b if b else f.name))
     return out
 
@@ -190,10 +202,13 @@ def add_aliases(fr: Frame) -> Frame:
     return fr.with_cols(fr.cols + [(alias, by_name[src]) for alias, src in ALIASES])
 
 
-def coalesce_duplicates(df: DataFrame, fields: list[FormField]) -> DataFrame:
-    """Fold each question's version-suffixed columns into one column named by the base,
-    holding the first non-empty value in table column order; sources are dropped."""
-    return merge_questions(Frame.of(df), fields).to_df()
+def coalesce_duplicates(df: DataFrame, fields: list[FormField], suffix: str = N.ANY_SUFFIX) -> DataFrame:
+    """Fold each question's version-suffixed columns into one column named without the suffix,
+    holding the first non-empty value in table column order; sources are dropped.
+
+    With ``names.VERSION_SUFFIX`` only a letter and a digit make a version, so ``hh_size`` and
+    ``hh_age`` stay apart."""
+    return merge_questions(Frame.of(df), fields, suffix).to_df()
 
 
 def drop_notes(df: DataFrame, pattern: str = "note") -> DataFrame:
@@ -245,10 +260,13 @@ def clean_by_form(df: DataFrame, definitions: dict[int, list[FormField]], note_p
     """Lines of many forms, each cleaned with its own definition, in one scan and one projection.
 
     Forms sharing a definition share one cleaning; every output column is a ``CASE`` on the form
-    over those cleanings, NULL for forms whose cleaning lacks the column. Lines of forms without
-    a definition are dropped.
+    over those cleanings, NULL for forms whose cleaning lacks the column. A column that forms type
+    differently is text. Lines of forms without a definition have no questions to merge or type, and
+    are cleaned like the others otherwise.
     """
     base = Frame.of(df)
+    seen = [r[0] for r in df.select("form_id").distinct().collect()]  # a row for each form
+    definitions = {f: [] for f in seen if f is not None} | definitions
     groups: dict[tuple[FormField, ...], list[int]] = {}
     for form_id, fields in sorted(definitions.items()):
         groups.setdefault(tuple(fields), []).append(form_id)
@@ -258,16 +276,17 @@ def clean_by_form(df: DataFrame, definitions: dict[int, list[FormField]], note_p
     extra = sorted({n for _, fr in cleaned for n in fr.names()} - set(main))
     landing = [n for n in main if n in LANDING_COLUMNS]
     order = landing + extra + [n for n in main if n not in LANDING_COLUMNS]
+    types = [dict(fr.to_df().dtypes) for _, fr in cleaned]
     out = []
     for n in order:
         if n in LANDING_COLUMNS:
             out.append((n, base.expr(n)))
             continue
+        as_text = len({t[n] for t in types if n in t}) > 1
         arms = " ".join(
-            f"WHEN {form} IN ({', '.join(str(int(f)) for f in forms)}) THEN {fr.expr(n)}"
+            f"WHEN {form} IN ({', '.join(str(int(f)) for f in forms)}) THEN {f'CAST({fr.expr(n)} AS STRING)' if as_text else fr.expr(n)}"
             for forms, fr in cleaned
             if n in fr.names()
         )
         out.append((n, f"CASE {arms} END"))
-    known = [f for forms, _ in cleaned for f in forms]
-    return base.df.where(F.expr(form).isin(known)).select(*[F.expr(e).alias(n) for n, e in out])
+    return base.df.select(*[F.expr(e).alias(n) for n, e in out])

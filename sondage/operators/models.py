@@ -109,10 +109,11 @@ def tree_nodes(documents: DataFrame) -> DataFrame:
     parsed = docs.select(
         "doc_id", "version", "stratum", F.from_json("body", MODEL_SCHEMA).alias("m")
     )
+    unreadable = F.raise_error(F.concat(F.lit("cannot read the nodes of model document "), F.col("doc_id").cast("string")))
     nodes = parsed.select(
         "doc_id", "version", "stratum",
         F.col("m.ylevels").alias("ylevels"), F.col("m.xlevels").alias("xlevels"),
-        F.col("m.csplit").alias("csplit"), F.explode("m.nodes").alias("nd"),
+        F.col("m.csplit").alias("csplit"), F.explode(F.coalesce("m.nodes", unreadable)).alias("nd"),
     )
     is_leaf = F.col("nd.var") == F.lit(LEAF)
     ncat = F.col("nd.ncat")

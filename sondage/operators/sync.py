@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sondage.functions.parse import ntz_literal
 from sondage.operators.cleaning import submission_columns
 from sondage.sources.csv_export import export_csv
 from sondage.sources.snapshots import SnapshotTable
@@ -35,7 +36,7 @@ def filter_modified_since(df: DataFrame, cursor, form_id: int | None = None) ->
     out = df if form_id is None else df.where(F.col("form_id") == F.lit(form_id))
     if cursor is None:
         return out
-    midnight = F.to_timestamp_ntz(F.date_format(F.to_date(F.lit(cursor)), "yyyy-MM-dd"))
+    midnight = F.to_date(ntz_literal(cursor)).cast("timestamp_ntz")
     return out.where(F.col("updated_at") >= midnight)
 
 

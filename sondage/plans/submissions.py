@@ -9,13 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sondage.functions.names import base_name
 from sondage.functions.parse import ntz_literal, strict_long, strict_timestamp
 from sondage.operators import cleaning, sync
-from sondage.operators.cleaning import LANDING_COLUMNS, form_definition, submission_columns
+from sondage.operators.cleaning import form_definition, form_definitions, merged_columns, submission_columns
 from sondage.plans.common import table
 
 FORM_ID = 4821
@@ -80,27 +79,12 @@ def clean_submissions(spark: SparkSession, data_dir: str, form_id: int = FORM_ID
 def duplicate_question_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per form, the export columns that merge into each question variable, with priority.
 
-    Export columns come from the export's schema (with their table position); questions from
-    each form's definition. Both are small, and the matching is a join on the base name.
+    Only the export's schema and the forms' definitions are read.
     """
-    export_cols = [c for c in export_lines(spark, data_dir).columns if c not in LANDING_COLUMNS]
-    cols = spark.createDataFrame(
-        [(c, i, base_name(c)) for i, c in enumerate(export_cols)], "source_column string, position int, base string"
-    ).where(F.col("base") != "")
-    fields = table(spark, data_dir, "form_fields")
-    question = F.col("type").startswith("select") | F.col("type").isin("calculate", "integer", "text", "decimal")
-    bases = (
-        fields.where(question)
-        .select("form_id", F.regexp_extract("name", r"^(.*)_[^_]*$", 1).alias("base"))
-        .where(F.col("base") != "")
-        .distinct()
-    )
-    joined = bases.join(cols, "base")
-    w = Window.partitionBy("form_id", "base").orderBy("position")
-    return joined.select(
-        "form_id", "source_column", F.col("base").alias("variable"),
-        F.row_number().over(w).cast("int").alias("priority"),
-    )
+    columns = export_lines(spark, data_dir).columns
+    definitions = form_definitions(table(spark, data_dir, "form_fields"))
+    rows = [(form_id, *m) for form_id, fields in definitions.items() for m in merged_columns(columns, fields)]
+    return spark.createDataFrame(rows, "form_id long, source_column string, variable string, priority int")
 
 
 def _id_and_time(df: DataFrame) -> DataFrame:

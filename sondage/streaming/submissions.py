@@ -18,6 +18,7 @@ the new one added to the previous counts, committed as ``counts/epoch=<epoch>``.
 
 from __future__ import annotations
 
+import json
 import re
 from dataclasses import dataclass
 from functools import reduce
@@ -34,6 +35,7 @@ from sondage.sources import fs
 _BATCH = re.compile(r"^batch=(\d+)$")
 _EPOCH = re.compile(r"^epoch=(\d+)$")
 _UPTO = re.compile(r"^upto=(\d+)$")
+_RUN = re.compile(r"^first=(\d+)-(.+)$")
 GROUP = ["stratum", "segment"]
 
 
@@ -54,6 +56,26 @@ def _committed(spark: SparkSession, root: str, pattern: re.Pattern, before: int
     return sorted(out)
 
 
+def first_number(spark: SparkSession, state_root: str, checkpoint: str) -> int:
+    """The number under which the state keeps the first micro-batch of this checkpoint.
+
+    Every new checkpoint counts its micro-batches from 0. Its batches are stored after all that the
+    state has, so they neither replace earlier ones nor count as already compacted. The checkpoint is
+    known by the id that Spark gives it, even if its folder was used before.
+    """
+    checkpoint_id = json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+    runs = [m for name, done in fs.list_dirs(spark, f"{state_root}/runs") if done and (m := _RUN.match(name))]
+    for m in runs:
+        if m.group(2) == checkpoint_id:
+            return int(m.group(1))
+    used = [int(m.group(1)) for m in runs] + [-1]
+    for folder, pattern in (("lines", _BATCH), ("compacted", _UPTO), ("counts", _EPOCH)):
+        used += [int(m.group(1)) for name, _ in fs.list_dirs(spark, f"{state_root}/{folder}") if (m := pattern.match(name))]
+    number = max(used) + 1
+    spark.range(1).write.parquet(f"{state_root}/runs/first={number}-{checkpoint_id}")
+    return number
+
+
 def state_lines(spark: SparkSession, state_root: str, before: int | None = None) -> DataFrame | None:
     """Committed rows (tombstones included): the newest compaction plus later batches,
     optionally only up to epochs below ``before``."""
@@ -117,9 +139,10 @@ def apply_batch(
 def _commit_batch(batch: DataFrame, epoch: int, state_root: str, typing: StreamTyping | None) -> None:
     spark = batch.sparkSession
     cols = ["seq", "is_deleted"] + submission_columns(batch)
-    winners = sync.last_write_wins(batch).select(*cols)
-    _typed(winners, typing).write.mode("overwrite").parquet(f"{state_root}/lines/batch={epoch}")
-    if typing is None:
+    if epoch not in dict(_committed(spark, f"{state_root}/lines", _BATCH)):  # a replay leaves it as it is
+        winners = sync.last_write_wins(batch).select(*cols)
+        _typed(winners, typing).write.mode("overwrite").parquet(f"{state_root}/lines/batch={epoch}")
+    if typing is None or epoch in dict(_committed(spark, f"{state_root}/counts", _EPOCH)):
         return
     deltas = _count_deltas(spark, state_root, epoch)
     previous = _committed(spark, f"{state_root}/counts", _EPOCH, before=epoch)
@@ -153,8 +176,13 @@ def run_stream_sync(
         .where(F.col("form_id") == F.lit(form_id))
     )
     cleaned = cleaning.clean_submissions(lines, fields)
+
+    def commit(df: DataFrame, epoch: int) -> None:
+        number = first_number(df.sparkSession, state_root, checkpoint) + epoch
+        apply_batch(df, number, state_root, typing, compact_every)
+
     query = (
-        cleaned.writeStream.foreachBatch(lambda df, epoch: apply_batch(df, epoch, state_root, typing, compact_every))
+        cleaned.writeStream.foreachBatch(commit)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
