@@ -152,6 +152,27 @@ def pull_counts(lines: DataFrame) -> DataFrame:
     )
 
 
+def apply_pulls(table: DataFrame, lines: DataFrame) -> DataFrame | None:
+    """``table`` after the incremental pulls in ``lines``; None when they leave every row as it is.
+
+    The latest pull with an id decides: a delete removes the row, otherwise the highest ``seq`` replaces it whole.
+    """
+    deleted = F.coalesce(F.col("is_deleted"), F.lit(False))
+    order = [F.col("exported_at").desc(), deleted.desc(), F.col("seq").desc()]
+    live, gone = split_deleted(last_write_wins(lines, order=order))
+    rows = live.select(*table.columns)
+    if rows.exceptAll(table).isEmpty() and table.join(gone, KEY, "left_semi").isEmpty():
+        return None
+    return delete_by_key(upsert(table, rows), gone).select(*table.columns)
+
+
+def publish_with_csv(table: SnapshotTable, rows: DataFrame, root: str) -> None:
+    """Publish ``rows`` as the table's next snapshot, and export it as CSV beside the table."""
+    path = table.publish(rows)
+    number = path.rsplit("=", 1)[-1]
+    export_csv(table.spark.read.parquet(path), f"{root.rstrip('/')}/{table.name}-{number}.csv")
+
+
 @dataclass
 class SyncResult:
     mode: str  # 'full', 'incremental' or 'unchanged'

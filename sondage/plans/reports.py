@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sondage.operators import audit, scoring
 from sondage.plans.common import STRATA, load_model, multiselect_choices, table
-from sondage.plans.submissions import FORM_ID, sync_submissions
+from sondage.plans.submissions import FORM_ID, synced_submissions
 
 
 def type_submissions(spark: SparkSession, data_dir: str, submissions: DataFrame, version: str | None = None) -> DataFrame:
@@ -22,13 +22,13 @@ def type_submissions(spark: SparkSession, data_dir: str, submissions: DataFrame,
 
 def score_submissions(spark: SparkSession, data_dir: str, form_id: int = FORM_ID) -> DataFrame:
     """Every live submission of the synced table typed with the latest stratified model."""
-    typed = type_submissions(spark, data_dir, sync_submissions(spark, data_dir, form_id))
+    typed = type_submissions(spark, data_dir, synced_submissions(spark, data_dir, form_id))
     return typed.select("id", "stratum", "node_id", "route_status", "segment", "confidence")
 
 
 def enumerator_quality(spark: SparkSession, data_dir: str, form_id: int = FORM_ID) -> DataFrame:
     """Typing outcomes per enumerator login."""
-    typed = type_submissions(spark, data_dir, sync_submissions(spark, data_dir, form_id))
+    typed = type_submissions(spark, data_dir, synced_submissions(spark, data_dir, form_id))
     status = F.col("route_status")
     return typed.groupBy("created_by").agg(
         F.count(F.lit(1)).alias("n_submissions"),
@@ -41,11 +41,11 @@ def enumerator_quality(spark: SparkSession, data_dir: str, form_id: int = FORM_I
 
 def daily_segment_counts(spark: SparkSession, data_dir: str, form_id: int = FORM_ID) -> DataFrame:
     """Typed live submissions per creation day, stratum and segment."""
-    typed = type_submissions(spark, data_dir, sync_submissions(spark, data_dir, form_id))
+    typed = type_submissions(spark, data_dir, synced_submissions(spark, data_dir, form_id))
     return typed.groupBy(F.to_date("created_at").alias("day"), "stratum", "segment").agg(F.count(F.lit(1)).alias("n"))
 
 
 def submission_answer_violations(spark: SparkSession, data_dir: str, form_id: int = FORM_ID) -> DataFrame:
     """Answers in the synced table that are not configured choices of their question."""
-    tbl = sync_submissions(spark, data_dir, form_id)
+    tbl = synced_submissions(spark, data_dir, form_id)
     return audit.answers_outside_choices(tbl, table(spark, data_dir, "config_questions"), table(spark, data_dir, "config_choices"))

@@ -16,6 +16,8 @@ from sondage.functions.parse import ntz_literal, strict_long, strict_timestamp
 from sondage.operators import cleaning, sync
 from sondage.operators.cleaning import form_definition, form_definitions, merged_columns, submission_columns
 from sondage.plans.common import table
+from sondage.sources.snapshots import SnapshotTable
+from sondage.sources.tables import run_dir
 
 FORM_ID = 4821
 CURSOR = "2024-04-19 17:05:00"
@@ -161,12 +163,35 @@ def high_watermark(spark: SparkSession, data_dir: str, cutoff: dt.datetime = CUT
     return cursors.select("form_id", "cursor", F.to_date("cursor").alias("cursor_day"))
 
 
-def sync_submissions(spark: SparkSession, data_dir: str, form_id: int = FORM_ID) -> DataFrame:
-    """The form's submission table after replaying every landed pull."""
+def synced_submissions(spark: SparkSession, data_dir: str, form_id: int = FORM_ID) -> DataFrame:
+    """What the form's submission table holds after every landed pull, without writing a table."""
     lines = cleaned_lines(spark, data_dir, form_id)
     return sync.replay_pulls(lines).select(*submission_columns(lines))
 
 
+def sync_submissions(
+    spark: SparkSession, data_dir: str, form_id: int = FORM_ID, root: str | None = None, name: str = "submissions", reload: bool = False
+) -> DataFrame:
+    """Bring the form's stored submission table up to date with the landed pulls, and read it back.
+
+    A missing table, or ``reload``, is first loaded from the pulls up to the last full one. Later pulls are then applied
+    together, as one snapshot. The whole table is exported as CSV after each of the two steps that changed it.
+    """
+    root = root or run_dir(spark, "table")
+    table_ = SnapshotTable(spark, root, name)
+    lines = cleaned_lines(spark, data_dir, form_id)
+    pulls = export_lines(spark, data_dir, form_id)
+    last_full = pulls.where("export_mode = 'full'").agg(F.max("exported_at")).first()[0]
+    later = lines if last_full is None else lines.where(F.col("exported_at") > ntz_literal(last_full))
+    if reload or not table_.exists():
+        loaded = lines.limit(0) if last_full is None else lines.where(F.col("exported_at") == ntz_literal(last_full))
+        sync.publish_with_csv(table_, sync.replay_pulls(loaded).select(*submission_columns(lines)), root)
+    changed = sync.apply_pulls(table_.read().select(*submission_columns(lines)), later)
+    if changed is not None:
+        sync.publish_with_csv(table_, changed, root)
+    return table_.read()
+
+
 def change_counts(spark: SparkSession, data_dir: str, form_id: int = FORM_ID) -> DataFrame:
     """Per pull of the form: rows written, upserted, listed for deletion and the size after."""
     lines = _id_and_time(export_lines(spark, data_dir, form_id))

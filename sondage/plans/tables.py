@@ -16,7 +16,7 @@ from sondage.operators import cleaning, sync
 from sondage.operators.cleaning import submission_columns
 from sondage.plans import typing as typing_jobs
 from sondage.plans.common import table
-from sondage.plans.submissions import FORM_ID, FULL_PULL, cleaned_lines, export_lines, sync_submissions
+from sondage.plans.submissions import FORM_ID, FULL_PULL, cleaned_lines, export_lines, synced_submissions
 from sondage.sources.csv_export import export_csv as write_csv
 from sondage.sources.csv_export import read_csv_export
 from sondage.sources.snapshots import SnapshotTable, replace_table as replace_snapshot
@@ -40,14 +40,14 @@ def scan_table(spark: SparkSession, data_dir: str, form_id: int = FORM_ID, root:
                name: str = TABLE_NAME) -> DataFrame:
     """Publish the synced table of one form, then read its latest complete snapshot."""
     root = root or run_dir(spark, "table")
-    SnapshotTable(spark, root, name).publish(sync_submissions(spark, data_dir, form_id))
+    SnapshotTable(spark, root, name).publish(synced_submissions(spark, data_dir, form_id))
     return SnapshotTable(spark, root, name).read()
 
 
 def export_csv(spark: SparkSession, data_dir: str, form_id: int = FORM_ID, out: str | None = None,
                single_file: bool = False) -> DataFrame:
     """Write the synced table of one form as CSV with a header and read it back."""
-    tbl = sync_submissions(spark, data_dir, form_id)
+    tbl = synced_submissions(spark, data_dir, form_id)
     path = out or f"{run_dir(spark, 'export')}/{TABLE_NAME}.csv"
     write_csv(tbl, path, single_file)
     return read_csv_export(spark, path, tbl.schema)

@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from sondage.sources.fs import list_dirs
 from sondage.operators import sync
 from sondage.plans import submissions
 from sondage.sources.snapshots import SnapshotTable
@@ -174,3 +175,15 @@ def test_versions_do_not_depend_on_seq_buckets(spark, sf001, bucket):
     whole = rows(history.submission_versions(spark, sf001), "id", "version_no", "first_seq", "valid_to")
     split = rows(history.submission_versions(spark, sf001, bucket_seqs=bucket), "id", "version_no", "first_seq", "valid_to")
     assert split == whole
+
+
+def test_submission_table_is_stored_once_for_each_change(spark, sf001):
+    root = run_dir(spark, "sync-table")
+    found = submissions.sync_submissions(spark, sf001, root=root)
+    expected = submissions.synced_submissions(spark, sf001)
+    assert found.columns == expected.columns
+    assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty()
+    names = [name for name, _ in list_dirs(spark, root)]
+    assert sorted(names) == ["submissions", "submissions-1.csv", "submissions-2.csv"]
+    submissions.sync_submissions(spark, sf001, root=root)
+    assert [name for name, _ in list_dirs(spark, root)] == names
