@@ -10,8 +10,10 @@
    documents that agree with another one go on, and are compared on their full sets.
 
 A list of many copies is not expanded into all pairs. Its members are first compared with one
-central member; later steps compare only members whose components are still apart, until no such
-pair is left. Components come out as if all pairs had been compared.
+central member, then with a random one of the list's largest component. Only members that are still
+apart from that component are compared with the whole list: in long lists block by block, on sketches
+that rule out no link, so that just the likely pairs leave a block. Components come out as if all
+pairs had been compared.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +32,10 @@ from sondage.llm.word_hashes import mix, shingle_sets, slices
 from sondage.llm.working_tables import keep
 
 LIST_SLOTS = 1 << 16
+FEW_COORDINATES = 8  # similar sets differ in all of them with a chance of 0.2 ** 8
+SHORT_LIST = 50
+BLOCK = 256
+MATRIX_BYTES = 16 << 20
 
 
 def _multipliers(coordinates: int) -> np.ndarray:
@@ -90,8 +97,11 @@ def _list_lengths(classes: DataFrame, coordinates: int) -> np.ndarray:
     return out
 
 
-def _poster(lengths, coordinates: int, prefix: int):
-    """Rows under the ``prefix`` rarest pairs of each class; ``common`` is large for central members."""
+def _poster(lengths, coordinates: int, prefix: int, rarest: bool = True):
+    """Rows under ``prefix`` pairs of each class: its rarest ones, or those of the first coordinates.
+
+    ``common`` is large for central members.
+    """
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -99,7 +109,8 @@ def _poster(lengths, coordinates: int, prefix: int):
                 continue
             tokens = _tokens(batch.column("signature").to_pylist(), coordinates)
             length = lengths.value[(tokens % np.uint64(LIST_SLOTS)).astype(np.int64)]
-            order = np.lexsort((tokens, length), axis=1)[:, :prefix]
+            order = np.lexsort((tokens, length), axis=1) if rarest else np.tile(np.arange(coordinates), (len(tokens), 1))
+            order = order[:, :prefix]
             common = np.repeat(length.sum(axis=1), prefix)
             chosen = np.take_along_axis(tokens, order, axis=1).ravel().view(np.int64)
             where = pa.array(np.repeat(np.arange(batch.num_rows), prefix))
@@ -146,6 +157,79 @@ def _overlapping(words: int, percent: int):
     return compare
 
 
+def _sketcher(words: int):
+    """Sketches of sets: a bit for each slot, telling whether an odd number of shingles fell into it.
+
+    Two sketches differ in at most as many bits as their sets differ in shingles. There are four to
+    eight slots a shingle; a sketch folded in half by XOR is the sketch of half the width.
+    """
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "detail"):
+                out = []
+                for s in shingle_sets(part.column("detail"), words):
+                    width = max(64, 1 << (4 * len(s) - 1).bit_length())
+                    odd = np.bincount((mix(s) % np.uint64(width)).astype(np.int64), minlength=width) & 1
+                    out.append(np.packbits(odd.astype(np.uint8)).tobytes())
+                yield pa.record_batch([part.column("id"), pa.array(out, pa.binary())], names=["id", "detail"])
+
+    return sketch
+
+
+def _close_sketches(percent: int):
+    """Which pairs of sketches leave room for ``percent`` per cent of the union being shared."""
+
+    def close(a: np.ndarray, b: np.ndarray, n: np.ndarray, m: np.ndarray) -> np.ndarray:
+        differ = np.bitwise_count(a.view(np.uint64)[:, None] ^ b.view(np.uint64)[None]).sum(axis=2, dtype=np.int64)
+        return (100 + percent) * differ <= (100 - percent) * (n[:, None] + m[None])
+
+    return close
+
+
+def _close_signatures(matches: int):
+    """Which pairs of signatures agree in enough coordinates."""
+    return lambda a, b, n, m: (a[:, None] == b[None]).sum(axis=2) >= matches
+
+
+def _folded(details: np.ndarray, width: int) -> np.ndarray:
+    return np.bitwise_xor.reduce(details.reshape(len(details), -1, width), axis=1)
+
+
+def _block_pairs(close, percent: int):
+    """Pairs of a searching member and another one of the block, from different components, that are close."""
+
+    def by_width(table: pa.Table) -> dict[int, tuple[np.ndarray, ...]]:
+        details = table.column("detail").to_pylist()
+        widths = np.array([len(d) for d in details], dtype=np.int64)
+        ids, components_, n = (table.column(c).to_numpy() for c in ("id", "component", "n"))
+        return {
+            int(w): (np.frombuffer(b"".join(details[k] for k in at), np.uint8).reshape(len(at), -1), ids[at], components_[at], n[at])
+            for w in np.unique(widths) for at in [np.flatnonzero(widths == w)]
+        }
+
+    def compare(block: pa.Table) -> pa.Table:
+        searching = block.column("searching")
+        low, high = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        others = by_width(block.filter(pc.invert(searching)))
+        for wide, (a, a_id, a_component, n) in by_width(block.filter(searching)).items():
+            for other, (b, b_id, b_component, m) in others.items():
+                width = min(wide, other)
+                b = _folded(b, width)
+                step = max(1, MATRIX_BYTES // b.size)
+                for k in range(0, len(a), step):
+                    some = slice(k, k + step)
+                    near = 100 * np.minimum(n[some, None], m[None]) >= percent * np.maximum(n[some, None], m[None])
+                    near &= a_component[some, None] != b_component[None]
+                    if near.any():
+                        x, y = np.nonzero(near & close(_folded(a[some], width), b, n[some], m))
+                        low.append(np.minimum(a_id[some][x], b_id[y]))
+                        high.append(np.maximum(a_id[some][x], b_id[y]))
+        return pa.table({"low": np.concatenate(low), "high": np.concatenate(high)})
+
+    return compare
+
+
 def _pairs(a: str, b: str) -> list:
     """Two ids as the columns ``low`` and ``high``."""
     return [F.least(a, b).alias("low"), F.greatest(a, b).alias("high")]
@@ -205,27 +289,32 @@ def _linked_classes(docs, classes, id_column, text_column, words, percent, coord
         ),
         "postings",
     )
-    alike = _groups(posted, classes.select("id", F.col("brief").alias("detail")), _agreeing(matches), percent)
+    briefs = classes.select("id", F.col("brief").alias("detail"))
+    alike = _groups(posted, briefs, _agreeing(matches), briefs, _close_signatures(matches), percent)
     texts = keep(
         docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("detail"))
         .join(alike.select("id"), "id"),
         "candidate-texts",
     )
-    within = posted.join(alike, "id").withColumn("token", F.xxhash64("token", "component")).drop("component")
-    return _groups(within, texts, _overlapping(words, percent), percent)
+    sketches = keep(texts.mapInArrow(_sketcher(words), "id long, detail binary"), "sketches")
+    post = _poster(lengths, coordinates, min(coordinates, FEW_COORDINATES), rarest=False)
+    within = (
+        classes.join(alike.select("id"), "id").select("id", "n_shingles", "signature")
+        .mapInArrow(post, "token long, id long, n long, common long")
+        .join(alike, "id").withColumn("token", F.xxhash64("token", "component")).drop("component")
+    )
+    return _groups(within, texts, _overlapping(words, percent), sketches, _close_sketches(percent), percent)
 
 
-def _groups(posted: DataFrame, details: DataFrame, compare, percent: int) -> DataFrame:
+def _groups(posted: DataFrame, details: DataFrame, compare, sketches: DataFrame, close, percent: int) -> DataFrame:
     """``(id, component)`` under the links that ``compare`` confirms among members of the same list.
 
-    ``details`` has what it compares: a ``detail`` for each ``id``.
+    ``details`` has what it compares: a ``detail`` for each ``id``. ``sketches`` has what ``close``
+    compares to find the pairs of long lists that may be links.
     """
     shared = posted.groupBy("token").agg(F.count("*").alias("members"), F.max(F.struct("common", "id", "n")).alias("hub"))
     posted = keep(posted.join(shared.where("members > 1"), "token"), "shared-postings")
 
-    def near_in_size(a: str, b: str):
-        return F.expr(f"100 * least({a}, {b}) >= {int(percent)} * greatest({a}, {b})")
-
     def confirmed(pairs: DataFrame) -> DataFrame:
         side = {s: details.select(F.col("id").alias(s), F.col("detail").alias(f"{s}_detail")) for s in ("low", "high")}
         both = pairs.distinct().join(side["high"], "high").join(side["low"], "low")
@@ -233,26 +322,61 @@ def _groups(posted: DataFrame, details: DataFrame, compare, percent: int) -> Dat
             both.select("low", "high", "low_detail", "high_detail").mapInArrow(compare, "low long, high long"), "links"
         )
 
-    hubs = posted.where("id != hub.id").where(near_in_size("n", "hub.n"))
+    hubs = posted.where("id != hub.id").where(_near_in_size("n", "hub.n", percent))
     links = confirmed(hubs.select(*_pairs("id", "hub.id")))
     found = components(links)
     for everyone in (False, True):
         placed = posted.select("token", "id", "n").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
         draw = F.struct(F.xxhash64("id", F.expr("token % 4")).alias("draw"), "id", "n")
-        sizes = placed.groupBy("token", "component").agg(F.count("*").alias("size"), F.max(draw).alias("drawn"))
-        main = sizes.groupBy("token").agg(F.count("*").alias("parts"), F.max(F.struct("size", "component", "drawn")).alias("main"))
+        # very long documents count as several
+        sizes = placed.groupBy("token", "component").agg(F.sum(F.expr("1 + n div 4096")).alias("size"), F.max(draw).alias("drawn"))
+        main = sizes.groupBy("token").agg(
+            F.count("*").alias("parts"), F.sum("size").alias("total"), F.max(F.struct("size", "component", "drawn")).alias("main")
+        )
         apart = keep(placed.join(main.where("parts > 1"), "token"), "lists-apart")
         if apart.isEmpty():
             break
-        minor = apart.where("component != main.component")
-        if everyone:  # all members of the list that are still apart
-            other = apart.select("token", F.col("id").alias("other"), F.col("n").alias("m"), F.col("component").alias("beside"))
-            pairs = minor.join(other, "token").where("component != beside").where(near_in_size("n", "m"))
-            pairs = pairs.select(*_pairs("id", "other"))
+        if everyone:
+            pairs = _short_list_pairs(apart.where(F.col("total") <= SHORT_LIST), percent).unionByName(
+                _long_list_pairs(apart.where(F.col("total") > SHORT_LIST), sketches, close, percent)
+            )
         else:  # a random member of the list's main component
-            pairs = minor.where(near_in_size("n", "main.drawn.n")).select(*_pairs("id", "main.drawn.id"))
+            pairs = apart.where("component != main.component").where(_near_in_size("n", "main.drawn.n", percent))
+            pairs = pairs.select(*_pairs("id", "main.drawn.id"))
         new = confirmed(pairs)
         if not new.isEmpty():
             links = links.unionByName(new)
             found = components(links)
     return found
+
+
+def _near_in_size(a: str, b: str, percent: int):
+    return F.expr(f"100 * least({a}, {b}) >= {int(percent)} * greatest({a}, {b})")
+
+
+def _short_list_pairs(apart: DataFrame, percent: int) -> DataFrame:
+    """Members outside their list's main component, each with all members of other components."""
+    other = apart.select("token", F.col("id").alias("other"), F.col("n").alias("m"), F.col("component").alias("beside"))
+    pairs = apart.where("component != main.component").join(other, "token").where("component != beside")
+    return pairs.where(_near_in_size("n", "m", percent)).select(*_pairs("id", "other"))
+
+
+def _long_list_pairs(apart: DataFrame, sketches: DataFrame, close, percent: int) -> DataFrame:
+    """The same pairs, less those whose sketches show that they are no links.
+
+    Members outside the main component and all members are dealt into blocks of about ``BLOCK``
+    members; each block of the first meets each block of the second in a group of its own.
+    """
+    blocks = apart.join(sketches, "id").selectExpr(
+        "token", "id", "n", "component", "detail", "component != main.component as outside",
+        f"int(ceil((total - main.size) / {BLOCK})) as rows", f"int(ceil(total / {BLOCK})) as columns",
+    )
+    met = F.expr(
+        "explode(concat(transform(sequence(0, rows - 1), r -> struct(r as r, pmod(xxhash64(id), columns) as c, false as searching)),"
+        " if(outside, transform(sequence(0, columns - 1), c -> struct(int(pmod(xxhash64(id), rows)) as r, bigint(c) as c, true as searching)),"
+        " array())))"
+    )
+    dealt = blocks.select("token", "id", "n", "component", "detail", met.alias("met")).select(
+        "token", "met.*", "id", "n", "component", "detail"
+    )
+    return dealt.groupBy("token", "r", "c").applyInArrow(_block_pairs(close, percent), "low long, high long")

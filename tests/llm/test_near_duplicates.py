@@ -44,6 +44,23 @@ def test_groups_match_all_pairs(spark):
         assert all(r.kept == (r.doc_id == r.component_id) for r in out) and len(out) == len(rows)
 
 
+def test_large_group_with_members_just_below_the_threshold(spark):
+    draw = random.Random(8)
+    base = [f"b{k}" for k in range(90)]
+    texts = []
+    for k in range(330):
+        own, size = list(base), draw.choice([0.02, 0.12, 0.2])
+        texts.append([w if draw.random() > size else f"x{draw.randrange(10**6)}" for w in own])
+    for k in range(0, 330, 11):  # partners that only a member far from the centre is close to
+        texts.append([f"y{k}"] + texts[k][1:])
+    draw.shuffle(texts)
+    rows = [(k, " ".join(t), None, None) for k, t in enumerate(texts)]
+    out = near_duplicates(spark.createDataFrame(rows, SCHEMA), words=2).collect()
+    expected = _expected(rows, 2, 80)
+    assert len({top for _, top in expected.values()}) > 50
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in out} == expected
+
+
 def test_null_and_repeated_ids_and_no_rows(spark):
     rows = [(None, "a b c d e f", "x", 1), (3, "a b c d e f", "x", 1), (3, "a b c d e f", "x", 1), (4, "a b c d e f", "x", 1)]
     out = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
