@@ -2,7 +2,8 @@
 
 A relevance setting such as ``${consent} = 'yes'`` references answers by ``${name}``; the rest of
 the condition uses operators that mean the same in Spark SQL (``=``, ``!=``, ``and``, ``or``,
-``not``, comparisons and quoted literals). Only the references need rewriting.
+``not``, comparisons and quoted literals). ``selected(${assets}, 'phone')`` tells whether a choice
+is among the space-separated choices of an answer. Any other function is refused.
 """
 
 from __future__ import annotations
@@ -12,10 +13,25 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_REFERENCE = re.compile(r"\$\{([A-Za-z_][A-Za-z0-9_]*)\}")
+_PART = re.compile(
+    r"(?P<text>'[^']*'|\"[^\"]*\")"
+    r"|selected\s*\(\s*\$\{(?P<answer>[A-Za-z_]\w*)\}\s*,\s*(?P<choice>'[^']*'|\"[^\"]*\")\s*\)"
+    r"|\$\{(?P<name>[A-Za-z_]\w*)\}"
+    r"|(?P<function>[A-Za-z_][\w.-]*)\s*\("
+)
+_BEFORE_BRACKET = {"and", "or", "not"}
+
+
+def _part_sql(part: re.Match) -> str:
+    if part["answer"]:
+        return f"array_contains(split(trim(`{part['answer']}`), ' +'), {part['choice']})"
+    if part["name"]:
+        return f"`{part['name']}`"
+    if part["function"] and part["function"].lower() not in _BEFORE_BRACKET:
+        raise ValueError(f"form condition uses {part['function']}(), which is not supported: {part.string}")
+    return part[0]
 
 
 def relevance_predicate(condition: str) -> Column:
     """The condition as a Column; NULL answers make it false, never unknown."""
-    expr = _REFERENCE.sub(lambda m: f"`{m.group(1)}`", condition)
-    return F.coalesce(F.expr(expr), F.lit(False))
+    return F.coalesce(F.expr(_PART.sub(_part_sql, condition)), F.lit(False))

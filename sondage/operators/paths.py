@@ -50,13 +50,14 @@ def decision_path(typed: DataFrame, model: Model, columns: list[str]) -> DataFra
     )
 
 
-def unavailable_answers(path: DataFrame) -> DataFrame:
-    """Path rows at factor splits whose answer is not among the node's available levels."""
-    return path.where(
-        (~F.col("step_facts.numeric"))
-        & F.col("answer_text").isNotNull()
-        & ~F.array_contains(F.col("step_facts.levels"), F.col("answer_text"))
-    )
+def unavailable_answers(typed: DataFrame, model: Model, columns: list[str]) -> DataFrame:
+    """Rows whose ``answer`` at a factor split is not among the node's available levels.
+
+    Such an answer has no branch, so it can only be found where routing came to a dead end.
+    """
+    dead = typed.where((F.col("route_status") == "deadend") & ~F.col("node_facts.numeric"))
+    dead = dead.withColumn("answer", stop_answer_text(dead, model, columns))
+    return dead.where(F.col("answer").isNotNull() & ~F.array_contains(F.col("node_facts.levels"), F.col("answer")))
 
 
 def stop_answer_text(typed: DataFrame, model: Model, columns: list[str]) -> Column:

@@ -29,10 +29,8 @@ def decision_path(spark: SparkSession, data_dir: str) -> DataFrame:
 def unavailable_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers used at factor-split nodes that were not among the levels still available."""
     model, columns, typed = _routed(spark, data_dir)
-    path = paths.decision_path(typed, model, columns)
-    return paths.unavailable_answers(path).select(
-        "respondent_id", "stratum", F.col("path_node").alias("node_id"), F.col("path_variable").alias("variable"),
-        F.col("answer_text").alias("answer"),
+    return paths.unavailable_answers(typed, model, columns).select(
+        "respondent_id", "stratum", "node_id", F.col("node_facts.variable").alias("variable"), "answer"
     )
 
 
