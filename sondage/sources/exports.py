@@ -8,7 +8,11 @@ on every line. Files of different form versions have different header layouts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+from functools import reduce
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -30,38 +34,33 @@ LANDING_FIELDS = StructType(
 LANDING_COLUMNS = ["seq"] + LANDING_FIELDS.fieldNames()
 FIRST_COLUMN = "seq"
 _NULL_SENTINEL = "\u0000"
+_RECORD = "_record"
 
 
-def _raw_fields(spark: SparkSession, landing_root: str, max_columns: int) -> DataFrame:
-    schema = StructType(
-        [StructField(f"_c{i}", StringType()) for i in range(max_columns)] + list(LANDING_FIELDS.fields)
-    )
-    return (
-        spark.read.schema(schema)
-        .option("header", False)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("nullValue", _NULL_SENTINEL)
-        .option("mode", "PERMISSIVE")
-        .csv(landing_root)
-        .withColumn("_file", F.col("_metadata.file_path"))
+def _reader(spark: SparkSession, columns: list[str], mode: str) -> DataFrameReader:
+    """Reads export files with the given text columns. Lines are always parsed in full, so a line
+    of another width is noticed whatever columns are used."""
+    schema = StructType([StructField(c, StringType()) for c in columns] + list(LANDING_FIELDS.fields))
+    return spark.read.schema(schema).options(
+        multiLine=True, escape='"', nullValue=_NULL_SENTINEL, mode=mode, columnPruning=False
     )
 
 
-def header_layouts(raw: DataFrame, max_columns: int) -> list[list[str]]:
-    """The distinct header layouts among the landed files (a handful of rows)."""
-    fields = F.array(*[F.col(f"_c{i}") for i in range(max_columns)])
-    rows = raw.where(F.col("_c0") == F.lit(FIRST_COLUMN)).select(fields.alias("names")).distinct().collect()
+def header_layouts(spark: SparkSession, landing_root: str) -> list[tuple[list[str], list[str]]]:
+    """The distinct header layouts among the landed files, each with the files that have it."""
+    records = (
+        _reader(spark, [FIRST_COLUMN, _RECORD], "PERMISSIVE")
+        .options(header=False, columnNameOfCorruptRecord=_RECORD)
+        .csv(landing_root)
+        .select(FIRST_COLUMN, _RECORD, F.col("_metadata.file_path").alias("file"))
+        .where(F.col(FIRST_COLUMN) == FIRST_COLUMN)
+    )
     layouts = []
-    for r in rows:
-        names = list(r["names"])
-        if names[-1] is not None:
-            raise ValueError(f"an export header has {max_columns} or more columns; raise max_columns")
-        while names and names[-1] is None:
-            names.pop()
-        if len(set(names)) != len(names) or None in names:
+    for r in records.groupBy(F.coalesce(_RECORD, FIRST_COLUMN).alias("header")).agg(F.collect_set("file").alias("files")).collect():
+        names = next(csv.reader([r["header"]]))
+        if len(set(names)) != len(names) or "" in names:
             raise ValueError(f"an export header repeats or omits column names: {names}")
-        layouts.append(names)
+        layouts.append((names, [unquote(f) for f in r["files"]]))  # Spark gives file names as URLs
     return layouts
 
 
@@ -84,37 +83,20 @@ def _merged_order(layouts: list[list[str]]) -> list[str]:
     return order
 
 
-def scan_submissions(spark: SparkSession, landing_root: str, max_columns: int = 128) -> DataFrame:
+def scan_submissions(spark: SparkSession, landing_root: str) -> DataFrame:
     """Every landed line, re-landed copies included, every export value as its exact text.
 
-    All files are parsed in one distributed CSV read (``multiLine``, all columns as text). Each
-    file's header row gives its layout; every data row is matched to its file's header and its
-    values are looked up by column name, so files with different layouts line up by name and a
-    column missing from a file is NULL for its lines. A row with more fields than its file's
-    header fails the job. Only the distinct layouts (a few rows) reach the driver.
+    Files are read once per header layout and lined up by column name; a column missing from a
+    file is NULL for its lines. A line with fewer or more values than its file's header fails the
+    job. Only the layouts and their file names reach the driver.
     """
-    layouts = header_layouts(_raw_fields(spark, landing_root, max_columns), max_columns)
+    layouts = header_layouts(spark, landing_root)
     if not layouts:
         raise FileNotFoundError(f"no landed export file with a header under {landing_root}")
-    width = max(len(names) for names in layouts) + 1
-    raw = _raw_fields(spark, landing_root, width)
-    fields = F.array(*[F.col(f"_c{i}") for i in range(width)])
-    headers = raw.where(F.col("_c0") == F.lit(FIRST_COLUMN)).select("_file", fields.alias("_names"))
-    data = raw.where(~F.col("_c0").eqNullSafe(F.lit(FIRST_COLUMN))).select(
-        "_file", fields.alias("_values"), *LANDING_FIELDS.fieldNames()
-    )
-    pairs = F.arrays_zip(F.col("_names").alias("k"), F.col("_values").alias("v"))
-    wider = F.exists(pairs, lambda p: p["k"].isNull() & p["v"].isNotNull())
-    by_name = F.map_from_entries(F.filter(pairs, lambda p: p["k"].isNotNull()))
-    joined = data.join(headers, "_file").select(
-        F.when(wider, F.raise_error(F.concat(F.lit("export row wider than its header in "), F.col("_file"))))
-        .otherwise(by_name)
-        .alias("_row"),
-        *LANDING_FIELDS.fieldNames(),
-    )
-    data_cols = [c for c in _merged_order(layouts) if c != FIRST_COLUMN]
-    return joined.select(
-        F.try_element_at("_row", F.lit(FIRST_COLUMN)).cast("long").alias("seq"),
-        *LANDING_FIELDS.fieldNames(),
-        *[F.try_element_at("_row", F.lit(c)).alias(c) for c in data_cols],
-    )
+    parts = [
+        _reader(spark, names, "FAILFAST").options(header=True, enforceSchema=False, basePath=landing_root).csv(files)
+        for names, files in layouts
+    ]
+    lines = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    answers = [c for c in _merged_order([names for names, _ in layouts]) if c != FIRST_COLUMN]
+    return lines.select(F.col(FIRST_COLUMN).cast("long"), *LANDING_FIELDS.fieldNames(), *[F.col(f"`{c}`") for c in answers])
