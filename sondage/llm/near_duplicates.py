@@ -11,9 +11,9 @@
 
 A list of many copies is not expanded into all pairs. Its members are first compared with one
 central member, then with a random one of the list's largest component. Only members that are still
-apart from that component are compared with the whole list: in long lists block by block, on sketches
-that rule out no link, so that just the likely pairs leave a block. Components come out as if all
-pairs had been compared.
+apart from that component are compared with the whole list, block by block and on sketches that
+rule out no link, so that just the likely pairs leave a block. Components come out as if all pairs
+had been compared.
 """
 
 from __future__ import annotations
@@ -23,7 +23,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,8 +32,8 @@ from sondage.llm.working_tables import keep
 
 LIST_SLOTS = 1 << 16
 FEW_COORDINATES = 8  # similar sets differ in all of them with a chance of 0.2 ** 8
-SHORT_LIST = 50
-BLOCK = 256
+BLOCK = 1024
+PAIRS = 1 << 18
 MATRIX_BYTES = 16 << 20
 
 
@@ -180,54 +179,85 @@ def _sketcher(words: int):
 def _close_sketches(percent: int):
     """Which pairs of sketches leave room for ``percent`` per cent of the union being shared."""
 
-    def close(a: np.ndarray, b: np.ndarray, n: np.ndarray, m: np.ndarray) -> np.ndarray:
-        differ = np.bitwise_count(a.view(np.uint64)[:, None] ^ b.view(np.uint64)[None]).sum(axis=2, dtype=np.int64)
-        return (100 + percent) * differ <= (100 - percent) * (n[:, None] + m[None])
+    def close(a: np.ndarray, b: np.ndarray, both: np.ndarray) -> np.ndarray:
+        differ = np.bitwise_count(a.view(np.uint64) ^ b.view(np.uint64)).sum(axis=1, dtype=np.int64)
+        return (100 + percent) * differ <= (100 - percent) * both
 
     return close
 
 
 def _close_signatures(matches: int):
     """Which pairs of signatures agree in enough coordinates."""
-    return lambda a, b, n, m: (a[:, None] == b[None]).sum(axis=2) >= matches
+    return lambda a, b, both: np.bitwise_count(np.packbits(a == b, axis=1)).sum(axis=1, dtype=np.int64) >= matches
 
 
 def _folded(details: np.ndarray, width: int) -> np.ndarray:
     return np.bitwise_xor.reduce(details.reshape(len(details), -1, width), axis=1)
 
 
-def _block_pairs(close, percent: int):
-    """Pairs of a searching member and another one of the block, from different components, that are close."""
+def _met(group: np.ndarray, searching: np.ndarray, searched: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of each searching row with those of all searched rows of its group, about ``PAIRS`` at a time."""
+    left, right = np.flatnonzero(searching), np.flatnonzero(searched)
+    begin = np.searchsorted(group[right], group[left])
+    count = np.searchsorted(group[right], group[left], side="right") - begin
+    ends = np.cumsum(count)
+    at = 0
+    while at < len(left):
+        done = ends[at - 1] if at else 0
+        to = max(at + 1, int(np.searchsorted(ends, done + PAIRS, side="right")))
+        own = count[at:to]
+        first = np.repeat(begin[at:to] - (ends[at:to] - own - done), own)
+        yield np.repeat(left[at:to], own), right[first + np.arange(len(first))]
+        at = to
 
-    def by_width(table: pa.Table) -> dict[int, tuple[np.ndarray, ...]]:
-        details = table.column("detail").to_pylist()
+
+def _close_pairs(close, percent: int):
+    """Pairs of a searching and a searched row of the same group, from different components, that are close.
+
+    Rows come sorted by group. A group that goes on in the next batch waits for it.
+    """
+
+    def compare(rows: pa.Table, group: np.ndarray) -> Iterator[pa.RecordBatch]:
+        ids, component, n = (rows.column(c).to_numpy() for c in ("id", "component", "n"))
+        details = rows.column("detail").to_pylist()
         widths = np.array([len(d) for d in details], dtype=np.int64)
-        ids, components_, n = (table.column(c).to_numpy() for c in ("id", "component", "n"))
-        return {
-            int(w): (np.frombuffer(b"".join(details[k] for k in at), np.uint8).reshape(len(at), -1), ids[at], components_[at], n[at])
-            for w in np.unique(widths) for at in [np.flatnonzero(widths == w)]
-        }
-
-    def compare(block: pa.Table) -> pa.Table:
-        searching = block.column("searching")
-        low, high = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        others = by_width(block.filter(pc.invert(searching)))
-        for wide, (a, a_id, a_component, n) in by_width(block.filter(searching)).items():
-            for other, (b, b_id, b_component, m) in others.items():
-                width = min(wide, other)
-                b = _folded(b, width)
-                step = max(1, MATRIX_BYTES // b.size)
-                for k in range(0, len(a), step):
-                    some = slice(k, k + step)
-                    near = 100 * np.minimum(n[some, None], m[None]) >= percent * np.maximum(n[some, None], m[None])
-                    near &= a_component[some, None] != b_component[None]
-                    if near.any():
-                        x, y = np.nonzero(near & close(_folded(a[some], width), b, n[some], m))
-                        low.append(np.minimum(a_id[some][x], b_id[y]))
-                        high.append(np.maximum(a_id[some][x], b_id[y]))
-        return pa.table({"low": np.concatenate(low), "high": np.concatenate(high)})
+        place, tables = np.zeros(len(details), np.int64), {}
+        for w in np.unique(widths):
+            own = np.flatnonzero(widths == w)
+            place[own] = np.arange(len(own))
+            tables[int(w)] = np.frombuffer(b"".join(details[k] for k in own), np.uint8).reshape(len(own), -1)
+        for a, b in _met(group, *(rows.column(c).to_numpy() for c in ("searching", "searched"))):
+            near = component[a] != component[b]
+            near &= 100 * np.minimum(n[a], n[b]) >= percent * np.maximum(n[a], n[b])
+            a, b = a[near], b[near]
+            kinds = widths[a] << 32 | widths[b]
+            for kind in np.unique(kinds):
+                x, y = a[kinds == kind], b[kinds == kind]
+                wide, other = int(kind >> 32), int(kind & 0xFFFFFFFF)
+                step = max(1, MATRIX_BYTES // max(wide, other))
+                for k in range(0, len(x), step):
+                    i, j = x[k : k + step], y[k : k + step]
+                    width = min(wide, other)
+                    found = close(_folded(tables[wide][place[i]], width), _folded(tables[other][place[j]], width), n[i] + n[j])
+                    i, j = ids[i[found]], ids[j[found]]
+                    yield pa.record_batch([pa.array(np.minimum(i, j)), pa.array(np.maximum(i, j))], names=["low", "high"])
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = pa.Table.from_batches([batch])
+            rows = pa.concat_tables([rest, rows]) if rest else rows
+            keys = np.stack([rows.column(c).to_numpy() for c in ("token", "r", "c")])
+            group = np.concatenate(([0], np.cumsum((keys[:, 1:] != keys[:, :-1]).any(axis=0))))
+            last = int(np.searchsorted(group, group[-1]))
+            yield from compare(rows.slice(0, last), group[:last])
+            rest = rows.slice(last)
+        if rest:
+            yield from compare(rest, np.zeros(rest.num_rows, np.int64))
 
-    return compare
+    return search
 
 
 def _pairs(a: str, b: str) -> list:
@@ -310,7 +340,7 @@ def _groups(posted: DataFrame, details: DataFrame, compare, sketches: DataFrame,
     """``(id, component)`` under the links that ``compare`` confirms among members of the same list.
 
     ``details`` has what it compares: a ``detail`` for each ``id``. ``sketches`` has what ``close``
-    compares to find the pairs of long lists that may be links.
+    compares to find the pairs that may be links.
     """
     shared = posted.groupBy("token").agg(F.count("*").alias("members"), F.max(F.struct("common", "id", "n")).alias("hub"))
     posted = keep(posted.join(shared.where("members > 1"), "token"), "shared-postings")
@@ -337,9 +367,7 @@ def _groups(posted: DataFrame, details: DataFrame, compare, sketches: DataFrame,
         if apart.isEmpty():
             break
         if everyone:
-            pairs = _short_list_pairs(apart.where(F.col("total") <= SHORT_LIST), percent).unionByName(
-                _long_list_pairs(apart.where(F.col("total") > SHORT_LIST), sketches, close, percent)
-            )
+            pairs = _likely_pairs(apart, sketches, close, percent)
         else:  # a random member of the list's main component
             pairs = apart.where("component != main.component").where(_near_in_size("n", "main.drawn.n", percent))
             pairs = pairs.select(*_pairs("id", "main.drawn.id"))
@@ -354,29 +382,23 @@ def _near_in_size(a: str, b: str, percent: int):
     return F.expr(f"100 * least({a}, {b}) >= {int(percent)} * greatest({a}, {b})")
 
 
-def _short_list_pairs(apart: DataFrame, percent: int) -> DataFrame:
-    """Members outside their list's main component, each with all members of other components."""
-    other = apart.select("token", F.col("id").alias("other"), F.col("n").alias("m"), F.col("component").alias("beside"))
-    pairs = apart.where("component != main.component").join(other, "token").where("component != beside")
-    return pairs.where(_near_in_size("n", "m", percent)).select(*_pairs("id", "other"))
+def _likely_pairs(apart: DataFrame, sketches: DataFrame, close, percent: int) -> DataFrame:
+    """Members outside their list's main component, each with members of other components that it may be linked with.
 
-
-def _long_list_pairs(apart: DataFrame, sketches: DataFrame, close, percent: int) -> DataFrame:
-    """The same pairs, less those whose sketches show that they are no links.
-
-    Members outside the main component and all members are dealt into blocks of about ``BLOCK``
-    members; each block of the first meets each block of the second in a group of its own.
+    The outside members of a list, and all its members, are dealt into blocks of about ``BLOCK``; each block
+    of the first meets each block of the second in a group of its own. Most lists are a single group.
     """
-    blocks = apart.join(sketches, "id").selectExpr(
-        "token", "id", "n", "component", "detail", "component != main.component as outside",
+    placed = apart.selectExpr(
+        "token", "id", "n", "component", "component != main.component as outside",
         f"int(ceil((total - main.size) / {BLOCK})) as rows", f"int(ceil(total / {BLOCK})) as columns",
-    )
+    ).selectExpr("*", "int(pmod(xxhash64(id), rows)) as own_row", "int(pmod(xxhash64(id, 1), columns)) as own_column")
     met = F.expr(
-        "explode(concat(transform(sequence(0, rows - 1), r -> struct(r as r, pmod(xxhash64(id), columns) as c, false as searching)),"
-        " if(outside, transform(sequence(0, columns - 1), c -> struct(int(pmod(xxhash64(id), rows)) as r, bigint(c) as c, true as searching)),"
+        "explode(concat(transform(sequence(0, rows - 1), r -> struct(r as r, own_column as c, outside and r = own_row as searching, true as searched)),"
+        " if(outside, transform(filter(sequence(0, columns - 1), c -> c != own_column), c -> struct(own_row as r, c as c, true as searching, false as searched)),"
         " array())))"
     )
-    dealt = blocks.select("token", "id", "n", "component", "detail", met.alias("met")).select(
-        "token", "met.*", "id", "n", "component", "detail"
+    dealt = placed.select("token", "id", "n", "component", met.alias("met")).select("token", "met.*", "id", "n", "component")
+    return (
+        dealt.join(sketches, "id").repartition("token", "r", "c").sortWithinPartitions("token", "r", "c")
+        .mapInArrow(_close_pairs(close, percent), "low long, high long")
     )
-    return dealt.groupBy("token", "r", "c").applyInArrow(_block_pairs(close, percent), "low long, high long")

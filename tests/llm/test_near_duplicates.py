@@ -3,6 +3,7 @@
 import random
 import re
 
+import sondage.llm.near_duplicates as near_duplicates_module
 from sondage.llm.near_duplicates import near_duplicates
 
 SCHEMA = "doc_id long, text string, component_id string, signature long"
@@ -44,7 +45,8 @@ def test_groups_match_all_pairs(spark):
         assert all(r.kept == (r.doc_id == r.component_id) for r in out) and len(out) == len(rows)
 
 
-def test_large_group_with_members_just_below_the_threshold(spark):
+def test_large_group_with_members_just_below_the_threshold(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "BLOCK", 64)  # lists of several blocks
     draw = random.Random(8)
     base = [f"b{k}" for k in range(90)]
     texts = []
