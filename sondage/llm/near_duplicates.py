@@ -30,8 +30,9 @@ from sondage.llm.components import components
 from sondage.llm.word_hashes import mix, shingle_sets, slices
 from sondage.llm.working_tables import keep
 
-LIST_SLOTS = 1 << 16
+LIST_SLOTS = 1 << 18
 FEW_COORDINATES = 8  # similar sets differ in all of them with a chance of 0.2 ** 8
+ID_BITMAPS = 128
 BLOCK = 1024
 PAIRS = 1 << 18
 MATRIX_BYTES = 16 << 20
@@ -91,8 +92,8 @@ def _list_lengths(classes: DataFrame, coordinates: int) -> np.ndarray:
         yield pa.record_batch([pa.array(slots), pa.array(total[slots])], names=["slot", "n"])
 
     out = np.zeros(LIST_SLOTS, np.int64)
-    for slot, n in classes.select("signature").mapInArrow(count, "slot long, n long").groupBy("slot").sum("n").collect():
-        out[slot] = n
+    found = classes.select("signature").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    out[found.column("slot").to_numpy()] = found.column("n").to_numpy()
     return out
 
 
@@ -323,7 +324,7 @@ def _linked_classes(docs, classes, id_column, text_column, words, percent, coord
     alike = _groups(posted, briefs, _agreeing(matches), briefs, _close_signatures(matches), percent)
     texts = keep(
         docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("detail"))
-        .join(alike.select("id"), "id"),
+        .transform(_marked, alike).join(alike.select("id"), "id"),
         "candidate-texts",
     )
     sketches = keep(texts.mapInArrow(_sketcher(words), "id long, detail binary"), "sketches")
@@ -336,6 +337,22 @@ def _linked_classes(docs, classes, id_column, text_column, words, percent, coord
     return _groups(within, texts, _overlapping(words, percent), sketches, _close_sketches(percent), percent)
 
 
+def _marked(rows: DataFrame, some: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``id`` is not in ``some``, so that a join need not move their texts.
+
+    Ids are marked in a bitmap of fixed size, at most ``ID_BITMAPS`` rows of 4 KB, which every executor gets.
+    """
+    place = {"bitmap": f"pmod(xxhash64(id), {ID_BITMAPS})", "bit": f"pmod(xxhash64(id) div {ID_BITMAPS}, 32768)"}
+    marks = some.selectExpr(*[f"{v} as {k}" for k, v in place.items()]).groupBy("bitmap").agg(
+        F.bitmap_construct_agg("bit").alias("marks")
+    )
+    byte = f"cast(conv(hex(substring(marks, int({place['bit']} div 8) + 1, 1)), 16, 10) as int)"
+    return (
+        rows.join(F.broadcast(marks), F.expr(place["bitmap"]) == marks["bitmap"])
+        .where(f"getbit({byte}, int({place['bit']} % 8)) = 1").select(rows.columns)
+    )
+
+
 def _groups(posted: DataFrame, details: DataFrame, compare, sketches: DataFrame, close, percent: int) -> DataFrame:
     """``(id, component)`` under the links that ``compare`` confirms among members of the same list.
 
@@ -356,7 +373,9 @@ def _groups(posted: DataFrame, details: DataFrame, compare, sketches: DataFrame,
     links = confirmed(hubs.select(*_pairs("id", "hub.id")))
     found = components(links)
     for everyone in (False, True):
-        placed = posted.select("token", "id", "n").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        # short lists are compared whole at once
+        lists = posted if everyone else posted.where(F.col("members") > BLOCK)
+        placed = lists.select("token", "id", "n").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
         draw = F.struct(F.xxhash64("id", F.expr("token % 4")).alias("draw"), "id", "n")
         # very long documents count as several
         sizes = placed.groupBy("token", "component").agg(F.sum(F.expr("1 + n div 4096")).alias("size"), F.max(draw).alias("drawn"))
@@ -365,7 +384,7 @@ def _groups(posted: DataFrame, details: DataFrame, compare, sketches: DataFrame,
         )
         apart = keep(placed.join(main.where("parts > 1"), "token"), "lists-apart")
         if apart.isEmpty():
-            break
+            continue
         if everyone:
             pairs = _likely_pairs(apart, sketches, close, percent)
         else:  # a random member of the list's main component
