@@ -1,0 +1,23 @@
+"""Common lines go from all documents but the first, so that texts with many copies survive."""
+
+import corpus_pipeline
+from sondage.llm.common_lines import drop_common_lines
+
+SCHEMA = "doc_id long, text string"
+COPY = "A first line.\nA second line."
+
+
+def test_one_copy_of_a_text_with_many_copies_stays_whole(spark):
+    rows = [(k, COPY) for k in range(30, 10, -1)] + [(5, "Its own line."), (40, "Another line.\na second line. ")]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(4)
+    left = corpus_pipeline.without_common_lines(spark, docs, "")
+    assert {r.doc_id: r.text for r in left.collect() if r.text} == {11: COPY, 5: "Its own line.", 40: "Another line."}
+    last = corpus_pipeline.without_near_duplicates(spark, left, "")
+    assert {r.doc_id for r in last.collect() if r.text} == {5, 11, 40}
+
+
+def test_one_row_keeps_the_line_where_ids_repeat_or_are_missing(spark):
+    for doc_id in (7, None):
+        docs = spark.createDataFrame([(doc_id, COPY)] * 12, SCHEMA)
+        assert sorted(r.text for r in drop_common_lines(docs, keep_first=True).collect()) == [""] * 11 + [COPY]
+        assert {r.text for r in drop_common_lines(docs).collect()} == {""}
