@@ -1,0 +1,42 @@
+"""Licence notices are found as headers, as parts of licence texts, and next to other words."""
+
+from pathlib import Path
+
+from sondage.llm import license_notices as notices
+
+MIT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files "
+    "(the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, "
+    "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, "
+    "subject to the following conditions:"
+)
+BSD = "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer."
+GPL = (
+    "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+    "# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version.\n"
+)
+CASES = [
+    (MIT, {"MIT"}),
+    (BSD, {"BSD-3-Clause"}),
+    (GPL.format(3), {"GPL-3.0"}),
+    (GPL.format(2), {"GPL-2.0"}),
+    ("Copyright 2024 The Authors. Released under the MIT License.", {"MIT"}),
+    ("The weather was fine on the day we left for the hills. Released under the MIT License.", {"MIT"}),
+    ("The licence of the software was a matter of some debate, and the terms of the agreement were not known.", set()),
+    ("1. Definitions.\n\nTerms and conditions", set()),
+    (None, set()),
+]
+
+
+def test_headers_texts_and_single_sentences(spark):
+    found = notices.license_notices(spark.createDataFrame(list(enumerate(t for t, _ in CASES)), "doc_id long, text string"))
+    assert {r.row.doc_id: {n.license for n in r.notices} for r in found.collect()} == {k: names for k, (_, names) in enumerate(CASES)}
+
+
+def test_whole_licence_texts_name_their_licence_only(spark):
+    files = sorted(Path(notices.__file__).with_name("license_texts").glob("*.txt"))
+    found = notices.license_notices(spark.createDataFrame([(f.stem, f.read_text()) for f in files], "name string, text string"))
+    texts = {f.stem: f.read_text() for f in files}
+    for r in found.collect():
+        assert texts[r.row.name] in {n.passage for n in r.notices}
+        assert [(n.license, n.dice, n.passage) for n in r.notices if n.license != r.row.name] == []
