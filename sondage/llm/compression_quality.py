@@ -62,10 +62,11 @@ def fit_quality(labelled: DataFrame, text_column: str = "text", label_column: st
     """Learn from texts labelled 1 (good) or 0 (bad).
 
     The sample is bounded: at most ``most_pieces`` pieces of 2,000 characters of each label for the dictionaries, and for the
-    curve at most ``most_texts`` other texts, both drawn by a hash of the text. Rows without text or label are left out.
+    curve at most ``most_texts`` other texts, both drawn by a hash of the text. Copies of a text with the same label count once, so that they
+    don't fill the sample. Rows without text or label are left out.
     """
     rows = labelled.select(F.col(text_column).cast("string").alias("text"), F.col(label_column).cast("int").alias("label"))
-    rows = rows.where("length(text) > 0 and label in (0, 1)").withColumn("draw", F.xxhash64("text"))
+    rows = rows.where("length(text) > 0 and label in (0, 1)").distinct().withColumn("draw", F.xxhash64("text"))
     pieces = rows.where("pmod(draw, 2) = 0").select(
         "label", "draw", F.posexplode(F.expr(f"transform(sequence(0, (length(text) - 1) div {PIECE}), i -> substring(text, int(i * {PIECE} + 1), {PIECE}))")).alias("at", "piece")
     )

@@ -1,0 +1,11 @@
+"""Copies of a text don't fill the bounded samples that quality is learnt from."""
+
+from sondage.llm.compression_quality import fit_quality
+
+
+def test_many_copies_leave_room_for_other_texts(spark):
+    texts = [(f"{'A well told story' if k % 2 else 'buy cheap now'} number {k}", k % 2) for k in range(60)]
+    once = spark.createDataFrame(texts, "text string, quality int")
+    copied = spark.createDataFrame(texts * 30, "text string, quality int")
+    bounds = {"most_pieces": 10, "most_texts": 20}
+    assert fit_quality(copied, **bounds) == fit_quality(once, **bounds)
