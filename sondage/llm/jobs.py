@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sondage.llm.benchmark_leaks import benchmark_leaks
+from sondage.llm.byte_pairs import decode_ids, encode_texts
 from sondage.llm.common_lines import drop_common_lines
 from sondage.llm.compression_quality import fit_quality, score_quality
 from sondage.llm.license_notices import license_notices
@@ -17,6 +18,7 @@ from sondage.llm.personal_data import personal_data
 from sondage.llm.quality_rules import quality_rules
 from sondage.llm.secret_ledger import scan_versions
 from sondage.llm.token_files import read_token_files, token_checksums, write_token_files
+from sondage.llm.whitening import whiten
 from sondage.sources.tables import read_table, run_dir
 
 
@@ -103,3 +105,19 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules(read_table(spark, data_dir, "documents")).selectExpr(
         "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "broken"
     )
+
+
+def byte_pair_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode all documents into byte-pair tokens and decode them again, with a digest of the ids and of the text that comes back."""
+    path = _tokenizer(tokenizer_dir, "byte_bpe_50k.json")
+    coded = encode_texts(read_table(spark, data_dir, "documents").select("doc_id", "text"), path)
+    return decode_ids(coded, path).selectExpr(
+        "row.row.doc_id", "cast(size(row.ids) as long) as n_tokens",
+        "sha2(array_join(cast(row.ids as array<string>), ','), 256) as ids_sha256", "sha2(text, 256) as decoded_sha256",
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings on their 16 main directions, each scaled to unit variance. A deviation too large for a long is null."""
+    out = whiten(read_table(spark, data_dir, "embeddings"))
+    return out.selectExpr("row.vec_id", "component", "n", "try_cast(deviation as long) as deviation", "whitened", "explained", "identity_error")
