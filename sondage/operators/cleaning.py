@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from sondage.functions import names as N
+from sondage.functions.sqltext import sql_string
 from sondage.functions.parse import (
     blank_to_null_sql,
     decimal_answer_sql,
@@ -211,6 +212,35 @@ def coalesce_duplicates(df: DataFrame, fields: list[FormField], suffix: str = N.
     return merge_questions(Frame.of(df), fields, suffix).to_df()
 
 
+def answers_lost_in_merge(df: DataFrame, definitions: dict[int, list[FormField]], suffix: str = N.ANY_SUFFIX) -> DataFrame:
+    """Answers that merging each form's question columns discards although they differ from the one kept.
+
+    ``df`` has lines of any forms of ``definitions`` (others have no questions to merge) with all their export columns. Returns the landing columns and ``id_du_formulaire`` of each line
+    with ``lost``, a list of ``(variable, kept_column, kept_answer, lost_column, lost_answer)``. Texts are compared exactly; empty ones are no answers.
+    """
+    asked: dict[tuple[str, tuple[str, ...]], list[int]] = {}
+    for form_id, fields in definitions.items():
+        columns: dict[str, list[str]] = {}
+        for m in merged_columns(df.columns, fields, suffix):
+            columns.setdefault(m.variable, []).append(m.source)
+        for variable, sources in columns.items():
+            if len(sources) > 1:
+                asked.setdefault((variable, tuple(sources)), []).append(form_id)
+    frame, lost = Frame.of(df), []
+    for (variable, sources), forms in asked.items():
+        given = ", ".join(f"struct({sql_string(c)} AS name, {frame.expr(c)} AS answer)" for c in sources)
+        pairs = (
+            f"transform(slice(given, 2, size(given)), g -> struct({sql_string(variable)} AS variable, given[0].name AS kept_column, "
+            "given[0].answer AS kept_answer, g.name AS lost_column, g.answer AS lost_answer))"
+        )
+        # the list of given answers is named by passing it through transform
+        of_line = f"flatten(transform(array(filter(array({given}), g -> g.answer <> '')), given -> filter({pairs}, l -> l.lost_answer <> l.kept_answer)))"
+        lost.append(f"CASE WHEN {frame.expr('form_id')} IN ({', '.join(map(str, forms))}) THEN {of_line} ELSE array() END")
+    kind = "array<struct<variable: string, kept_column: string, kept_answer: string, lost_column: string, lost_answer: string>>"
+    kept = [(c, frame.expr(c)) for c in (*LANDING_COLUMNS, ID_COLUMN)]
+    return frame.with_cols([*kept, ("lost", f"CAST(concat({', '.join(lost) or 'array()'}) AS {kind})")]).to_df()
+
+
 def drop_notes(df: DataFrame, pattern: str = "note") -> DataFrame:
     """Drop every column whose raw name contains ``pattern`` (case-sensitive substring)."""
     return drop_note_columns(Frame.of(df), pattern).to_df()

@@ -16,11 +16,12 @@ from sondage.functions.parse import ntz_literal
 from sondage.operators.cleaning import submission_columns
 from sondage.sources.csv_export import export_csv
 from sondage.sources.snapshots import SnapshotTable
+from sondage.sources.tables import store
 
 KEY = "id"
 
 
-def last_write_wins(df: DataFrame, key: str = KEY, order: list[Column] | None = None) -> DataFrame:
+def last_write_wins(df: DataFrame, key: str | list[str] = KEY, order: list[Column] | None = None) -> DataFrame:
     """One row per ``key``: the last by ``order`` (default: highest ``seq``)."""
     order = order if order is not None else [F.col("seq").desc()]
     w = Window.partitionBy(key).orderBy(*order)
@@ -159,7 +160,7 @@ def apply_pulls(table: DataFrame, lines: DataFrame) -> DataFrame | None:
     """
     deleted = F.coalesce(F.col("is_deleted"), F.lit(False))
     order = [F.col("exported_at").desc(), deleted.desc(), F.col("seq").desc()]
-    live, gone = split_deleted(last_write_wins(lines, order=order))
+    live, gone = split_deleted(store(last_write_wins(lines, order=order), "changes"))
     rows = live.select(*table.columns)
     if rows.exceptAll(table).isEmpty() and table.join(gone, KEY, "left_semi").isEmpty():
         return None

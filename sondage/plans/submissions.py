@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sondage.functions.parse import ntz_literal, strict_long, strict_timestamp
 from sondage.operators import cleaning, sync
+from sondage.operators import cursor_gaps as gaps
 from sondage.operators.cleaning import form_definition, form_definitions, merged_columns, submission_columns
 from sondage.plans.common import table
 from sondage.sources.snapshots import SnapshotTable
@@ -174,14 +175,19 @@ def sync_submissions(
 ) -> DataFrame:
     """Bring the form's stored submission table up to date with the landed pulls, and read it back.
 
-    A missing table, or ``reload``, is first loaded from the pulls up to the last full one. Later pulls are then applied
-    together, as one snapshot. The whole table is exported as CSV after each of the two steps that changed it.
+    A missing table, or ``reload``, or a full pull since the last sync, loads the table from the last full pull. Later pulls are then applied
+    together, as one snapshot. The whole table is exported as CSV after each of the two steps that changed it. Up to which pull the
+    table goes is stored beside its snapshots, after them: a sync that was interrupted is done again.
     """
     root = root or run_dir(spark, "table")
     table_ = SnapshotTable(spark, root, name)
     lines = cleaned_lines(spark, data_dir, form_id)
     pulls = export_lines(spark, data_dir, form_id)
-    last_full = pulls.where("export_mode = 'full'").agg(F.max("exported_at")).first()[0]
+    last_full, last = pulls.agg(F.expr("max(exported_at) filter (where export_mode = 'full')"), F.max("exported_at")).first()
+    progress = SnapshotTable(spark, table_.dir, "progress")
+    upto = progress.read().first()["upto"] if progress.exists() else None
+    if last_full is not None and (upto is None or upto < last_full):
+        reload = True
     later = lines if last_full is None else lines.where(F.col("exported_at") > ntz_literal(last_full))
     if reload or not table_.exists():
         loaded = lines.limit(0) if last_full is None else lines.where(F.col("exported_at") == ntz_literal(last_full))
@@ -189,6 +195,8 @@ def sync_submissions(
     changed = sync.apply_pulls(table_.read().select(*submission_columns(lines)), later)
     if changed is not None:
         sync.publish_with_csv(table_, changed, root)
+    if last is not None and upto != last:
+        progress.publish(spark.range(1).select(ntz_literal(last).alias("upto")))
     return table_.read()
 
 
@@ -198,6 +206,25 @@ def change_counts(spark: SparkSession, data_dir: str, form_id: int = FORM_ID) ->
     return sync.pull_counts(lines).drop("form_id")
 
 
+def cursor_sync_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submissions of any form that a sync by modification-date cursor leaves missing, outdated or undeleted."""
+    return gaps.cursor_sync_gaps(export_lines(spark, data_dir))
+
+
+def answers_lost_in_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per live submission, the answers hidden by another version's column of the same question.
+
+    The answers are picked out before the last line of each submission is, so that no wide line is shuffled.
+    """
+    definitions = form_definitions(table(spark, data_dir, "form_fields"))
+    lines = cleaning.answers_lost_in_merge(export_lines(spark, data_dir), definitions)
+    lines = lines.select("form_id", "seq", "is_deleted", "lost", strict_long("id_du_formulaire").alias("id"))
+    live, _ = sync.split_deleted(sync.last_write_wins(lines, key=["form_id", "id"]))
+    return live.select("form_id", "id", F.explode("lost").alias("l")).select(
+        "form_id", "id", "l.lost_column", "l.variable", "l.lost_answer", "l.kept_column", "l.kept_answer"
+    )
+
+
 def submissions_as_of(spark: SparkSession, data_dir: str, form_id: int = FORM_ID, as_of: dt.datetime = AS_OF) -> DataFrame:
     """The form's table as it stood at ``as_of``: last line per id, deletes hidden."""
     lines = cleaned_lines(spark, data_dir, form_id)

@@ -29,3 +29,10 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run under the shared folder; never reused, never cleared."""
     return f"{shared_dir(spark)}/sondage-{purpose}-{uuid.uuid4().hex}"
+
+
+def store(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a fresh shared folder and return it as read back, for rows that several later steps use."""
+    path = run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

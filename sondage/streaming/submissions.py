@@ -2,7 +2,7 @@
 
 Landed export lines are read as a file stream and cleaned with the same stateless projection as
 in batch. Each micro-batch keeps, per id, its highest-``seq`` line (deleted lines included, as
-tombstones) and commits that as its own folder ``lines/batch=<epoch>`` under the state root;
+tombstones) and commits that as its own folder ``lines/batch=<number>-<checkpoint>-<epoch>`` under the state root;
 Spark's committer writes ``_SUCCESS`` last, so a batch is visible whole or not at all, and a
 replayed epoch rewrites the same folder with the same rows. Readers take the highest ``seq`` per
 id over all committed batches and hide tombstones, so the table depends neither on arrival
@@ -32,10 +32,9 @@ from sondage.operators.cleaning import FormField, submission_columns
 from sondage.operators.models import Model
 from sondage.sources import fs
 
-_BATCH = re.compile(r"^batch=(\d+)$")
+_BATCH = re.compile(r"^batch=(\d+)-(.+-\d+)$")
 _EPOCH = re.compile(r"^epoch=(\d+)$")
 _UPTO = re.compile(r"^upto=(\d+)$")
-_RUN = re.compile(r"^first=(\d+)-(.+)$")
 GROUP = ["stratum", "segment"]
 
 
@@ -56,24 +55,23 @@ def _committed(spark: SparkSession, root: str, pattern: re.Pattern, before: int
     return sorted(out)
 
 
-def first_number(spark: SparkSession, state_root: str, checkpoint: str) -> int:
-    """The number under which the state keeps the first micro-batch of this checkpoint.
+def batch_folder(spark: SparkSession, state_root: str, checkpoint: str, epoch: int) -> tuple[int, str]:
+    """Number and folder under which the state keeps a checkpoint's micro-batch.
 
-    Every new checkpoint counts its micro-batches from 0. Its batches are stored after all that the
-    state has, so they neither replace earlier ones nor count as already compacted. The checkpoint is
+    Every checkpoint counts its micro-batches from 0, so a folder is named by checkpoint and count. Its number is above all that
+    the state had when the micro-batch first came, so that it is read beside them and folded after them. A replay finds its folder again. The checkpoint is
     known by the id that Spark gives it, even if its folder was used before.
     """
     checkpoint_id = json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
-    runs = [m for name, done in fs.list_dirs(spark, f"{state_root}/runs") if done and (m := _RUN.match(name))]
-    for m in runs:
-        if m.group(2) == checkpoint_id:
-            return int(m.group(1))
-    used = [int(m.group(1)) for m in runs] + [-1]
+    used = [-1]
     for folder, pattern in (("lines", _BATCH), ("compacted", _UPTO), ("counts", _EPOCH)):
-        used += [int(m.group(1)) for name, _ in fs.list_dirs(spark, f"{state_root}/{folder}") if (m := pattern.match(name))]
+        for name, _ in fs.list_dirs(spark, f"{state_root}/{folder}"):
+            if m := pattern.match(name):
+                if folder == "lines" and m.group(2) == f"{checkpoint_id}-{epoch}":
+                    return int(m.group(1)), f"{state_root}/lines/{name}"
+                used.append(int(m.group(1)))
     number = max(used) + 1
-    spark.range(1).write.parquet(f"{state_root}/runs/first={number}-{checkpoint_id}")
-    return number
+    return number, f"{state_root}/lines/batch={number}-{checkpoint_id}-{epoch}"
 
 
 def state_lines(spark: SparkSession, state_root: str, before: int | None = None) -> DataFrame | None:
@@ -99,14 +97,14 @@ def _typed(rows: DataFrame, typing: StreamTyping | None) -> DataFrame:
     return typed.select(*rows.columns, "stratum", "node_id", "route_status", "segment", "confidence")
 
 
-def _count_deltas(spark: SparkSession, state_root: str, epoch: int) -> DataFrame:
+def _count_deltas(spark: SparkSession, state_root: str, number: int, folder: str) -> DataFrame:
     live = ~F.coalesce(F.col("is_deleted"), F.lit(False))
-    batch = spark.read.parquet(f"{state_root}/lines/batch={epoch}")
+    batch = spark.read.parquet(folder)
     new = batch.select(
         "id", F.col("seq").alias("new_seq"), F.col("stratum").alias("new_stratum"),
         F.col("segment").alias("new_segment"), live.alias("new_live"),
     )
-    before = state_lines(spark, state_root, before=epoch)
+    before = state_lines(spark, state_root, before=number)
     if before is None:
         return new.where("new_live").select(
             F.col("new_stratum").alias("stratum"), F.col("new_segment").alias("segment"), F.lit(1).alias("d")
@@ -124,33 +122,33 @@ def _count_deltas(spark: SparkSession, state_root: str, epoch: int) -> DataFrame
 
 
 def apply_batch(
-    batch: DataFrame, epoch: int, state_root: str, typing: StreamTyping | None = None, compact_every: int = 0
+    batch: DataFrame, number: int, folder: str, state_root: str, typing: StreamTyping | None = None, compact_every: int = 0
 ) -> None:
-    """Commit one micro-batch of cleaned lines (and, with typing, the updated counts).
+    """Commit one micro-batch of cleaned lines to its folder (and, with typing, the updated counts).
 
     With ``compact_every`` > 0 the state is folded after every that many micro-batches, so reads
     touch a bounded number of folders.
     """
-    _commit_batch(batch, epoch, state_root, typing)
-    if compact_every > 0 and (epoch + 1) % compact_every == 0:
+    _commit_batch(batch, number, folder, state_root, typing)
+    if compact_every > 0 and (number + 1) % compact_every == 0:
         compact(batch.sparkSession, state_root)
 
 
-def _commit_batch(batch: DataFrame, epoch: int, state_root: str, typing: StreamTyping | None) -> None:
+def _commit_batch(batch: DataFrame, number: int, folder: str, state_root: str, typing: StreamTyping | None) -> None:
     spark = batch.sparkSession
     cols = ["seq", "is_deleted"] + submission_columns(batch)
-    if epoch not in dict(_committed(spark, f"{state_root}/lines", _BATCH)):  # a replay leaves it as it is
+    if number not in dict(_committed(spark, f"{state_root}/lines", _BATCH)):  # a replay leaves it as it is
         winners = sync.last_write_wins(batch).select(*cols)
-        _typed(winners, typing).write.mode("overwrite").parquet(f"{state_root}/lines/batch={epoch}")
-    if typing is None or epoch in dict(_committed(spark, f"{state_root}/counts", _EPOCH)):
+        _typed(winners, typing).write.mode("overwrite").parquet(folder)
+    if typing is None or number in dict(_committed(spark, f"{state_root}/counts", _EPOCH)):
         return
-    deltas = _count_deltas(spark, state_root, epoch)
-    previous = _committed(spark, f"{state_root}/counts", _EPOCH, before=epoch)
+    deltas = _count_deltas(spark, state_root, number, folder)
+    previous = _committed(spark, f"{state_root}/counts", _EPOCH, before=number)
     parts = deltas
     if previous:
         parts = spark.read.parquet(previous[-1][1]).select(*GROUP, F.col("n").alias("d")).unionByName(deltas)
     counts = parts.groupBy(*GROUP).agg(F.sum("d").cast("long").alias("n")).where(F.col("n") != 0)
-    counts.write.mode("overwrite").parquet(f"{state_root}/counts/epoch={epoch}")
+    counts.write.mode("overwrite").parquet(f"{state_root}/counts/epoch={number}")
 
 
 def run_stream_sync(
@@ -178,8 +176,7 @@ def run_stream_sync(
     cleaned = cleaning.clean_submissions(lines, fields)
 
     def commit(df: DataFrame, epoch: int) -> None:
-        number = first_number(df.sparkSession, state_root, checkpoint) + epoch
-        apply_batch(df, number, state_root, typing, compact_every)
+        apply_batch(df, *batch_folder(df.sparkSession, state_root, checkpoint, epoch), state_root, typing, compact_every)
 
     query = (
         cleaned.writeStream.foreachBatch(commit)

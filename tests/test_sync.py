@@ -187,3 +187,17 @@ def test_submission_table_is_stored_once_for_each_change(spark, sf001):
     assert sorted(names) == ["submissions", "submissions-1.csv", "submissions-2.csv"]
     submissions.sync_submissions(spark, sf001, root=root)
     assert [name for name, _ in list_dirs(spark, root)] == names
+
+
+def test_a_later_full_pull_replaces_the_stored_table(spark, sf001):
+    root, data = run_dir(spark, "sync-full"), run_dir(spark, "sync-data")
+    lines = submissions.export_lines(spark, sf001)
+    spark.read.parquet(f"{sf001}/form_fields.parquet").write.parquet(f"{data}/form_fields.parquet")
+    lines.write.parquet(f"{data}/submission_export.parquet")
+    stored = submissions.sync_submissions(spark, data, root=root).count()
+    # a full pull made up for the test, of three submissions
+    full = lines.where("form_id = 4821 and not is_deleted").dropDuplicates(["id_du_formulaire"]).orderBy("seq").limit(3)
+    later = {"seq": F.col("seq") + 10**9, "export_mode": F.lit("full"), "exported_at": F.expr("timestamp_ntz'2025-01-01 06:00:00'")}
+    full.withColumns(later).write.mode("append").parquet(f"{data}/submission_export.parquet")
+    assert stored > 3 == submissions.sync_submissions(spark, data, root=root).count()
+    assert submissions.sync_submissions(spark, data).exceptAll(submissions.sync_submissions(spark, data, root=root)).isEmpty()
