@@ -85,7 +85,7 @@ class PairEncoder:
     Remembers up to ``most_words`` words and as many token pairs; a full memory starts anew, which changes no result.
     """
 
-    def __init__(self, path: str, most_words: int = 500_000):
+    def __init__(self, path: str, most_words: int = 250_000):
         self.vocabulary = vocabulary = Vocabulary(path)
         self.cut = Tokenizer.from_file(path).pre_tokenizer.pre_tokenize_str
         self.most_words = most_words
@@ -174,7 +174,7 @@ class PairEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text as little-endian unsigned 32-bit integers; names of special tokens become those tokens."""
-        if len(self.borders) >= 2 * self.most_words:
+        if len(self.borders) >= self.most_words:
             self.borders.clear()
         out, at = [], 0
         for found in self.special.finditer(text):
