@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from sondage.functions.relevance import relevance_predicate
+from sondage.functions.relevance import condition_funnel, relevance_predicate
 from sondage.operators import scoring, summaries
 from sondage.plans.common import STRATA, load_model, load_tree_file, multiselect_choices, table
 
@@ -51,7 +51,7 @@ def screening_columns(spark: SparkSession, data_dir: str):
     """
     settings = {r["key"]: r["value"] for r in table(spark, data_dir, "config_settings").collect()}
     condition = settings.get("typing_group_relevant")
-    eligible = relevance_predicate(condition) if condition else F.lit(True)
+    eligible = relevance_predicate(condition, respondents(spark, data_dir).schema) if condition else F.lit(True)
     stratum = F.col(f"`{settings.get('location_in_screening') or 'location'}`")
     return eligible, stratum
 
@@ -161,6 +161,18 @@ def screen_respondents(spark: SparkSession, data_dir: str) -> DataFrame:
     return respondents(spark, data_dir).select("respondent_id", eligible.alias("eligible"), stratum.alias("stratum"))
 
 
+SCREENING_STEPS = (
+    "${consent} = 'yes'",
+    "selected(${assets}, 'phone') or selected(${assets}, 'radio')",
+    "not(selected(${water_source}, 'piped')) and ${distance_km} >= 5",
+)
+
+
+def screening_condition_funnel(spark: SparkSession, data_dir: str, conditions: tuple[str, ...] = SCREENING_STEPS) -> DataFrame:
+    """How many respondents pass each form condition alone, and how many remain after each in turn."""
+    return condition_funnel(respondents(spark, data_dir).dropDuplicates(RESPONDENT_KEYS), list(conditions))
+
+
 def screening_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows by declared location, screening location and eligibility."""
     eligible, _ = screening_columns(spark, data_dir)
