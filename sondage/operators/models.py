@@ -92,7 +92,8 @@ def classify_model_files(documents: DataFrame) -> DataFrame:
 
 
 def _majority(counts: Column, ylevels: Column) -> Column:
-    return F.try_element_at(ylevels, F.array_position(counts, F.array_max(counts)).cast("int"))
+    most = F.array_max(counts)
+    return F.when(most > 0, F.try_element_at(ylevels, F.array_position(counts, most).cast("int")))
 
 
 def tree_nodes(documents: DataFrame) -> DataFrame:
@@ -101,7 +102,7 @@ def tree_nodes(documents: DataFrame) -> DataFrame:
     Leaves have NULL variable, ncat, threshold and level lists. Numeric splits keep the cut
     point; factor splits list the levels sent left (code 1) and right (code 3) in xlevels order.
     ``segment`` is the class with the largest count (ties to the first of ylevels) and
-    ``confidence`` that count as a percentage of the node's total.
+    ``confidence`` that count as a percentage of the node's total; a node without counts has neither.
     """
     docs = documents.select(
         "doc_id", "version", file_stratum(F.col("file_name")).alias("stratum"), "body"
@@ -140,7 +141,7 @@ def tree_nodes(documents: DataFrame) -> DataFrame:
         counts.alias("class_counts"),
         n.alias("n"),
         _majority(counts, F.col("ylevels")).alias("segment"),
-        (F.lit(100.0) * F.array_max(counts) / n).alias("confidence"),
+        F.try_divide(F.lit(100.0) * F.array_max(counts), n).alias("confidence"),
         F.col("ylevels"),
         F.when(factor, levels).alias("xlevels"),
     )
