@@ -31,11 +31,11 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the lines that ten or more of them have, save in the first one by id; ``n_chars``, if there, is counted anew.
+    """Documents without the lines that ten or more of them have; ``n_chars``, if there, is counted anew.
 
-    So one copy of a text with many copies stays whole, and the others are left empty.
+    Documents that mostly consist of such lines are copies. They stay whole, so that the next stage finds them and keeps one of them.
     """
-    out = drop_common_lines(docs, keep_first=True).select(_columns(docs))
+    out = drop_common_lines(docs, most_percent=50).select(_columns(docs))
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
 
 

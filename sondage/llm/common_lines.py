@@ -13,7 +13,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from sondage.llm.word_hashes import mix, slices
 from sondage.llm.working_tables import keep
 
+BLOCK_BYTES = 16 << 20
 WHITE = b" \t\n\v\f\r"
 INDEX_SCHEMA = "shard int, n_lines long, levels array<binary>, fingerprints binary, counts binary, count_type string"
 
@@ -86,22 +86,19 @@ def _columns(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _read_keys(least_chars: int):
-    """Each document's distinct line keys, as two 64-bit halves with the document's block and, if there, its ``id``."""
+    """Each document's distinct line keys, as two 64-bit halves with the document's block."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                blocks, hashes, sizes = [], [], []
+                blocks, hashes = [], []
                 for block, text in zip(part.column("block").to_pylist(), part.column("text").to_pylist()):
                     keys = {line_key(x) for x in (text or "").encode().split(b"\n")}
                     own = [_hash(k) for k in keys if len(k) >= least_chars and len(k.decode()) >= least_chars]
                     hashes += own
                     blocks += [block] * len(own)
-                    sizes.append(len(own))
                 a, b = _halves(hashes)
                 out = {"block": pa.array(blocks, pa.int32()), "a": pa.array(a.view(np.int64)), "b": pa.array(b.view(np.int64))}
-                if "id" in part.schema.names:
-                    out["id"] = part.column("id").take(pa.array(np.repeat(np.arange(len(sizes)), sizes)))
                 yield pa.record_batch(list(out.values()), names=list(out))
 
     return read
@@ -123,23 +120,11 @@ def _build(table: pa.Table) -> pa.Table:
     return pa.table({k: pa.array(v, t) for (k, v), t in zip(row.items(), kinds)})
 
 
-def _with_first(common: pa.Table) -> pa.Table:
-    """``first`` tells for each key which block has the document with the smallest id; on a tie, the first block."""
-    common = common.sort_by([(c, "ascending") for c in ("a", "b", "first_id", "block")])
-    a, b = _columns(common)
-    first = np.ones(len(a), bool)
-    first[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
-    return common.select(["block", "a", "b"]).append_column("first", pa.array(first))
-
-
-def _prober(least_documents: int, keep_first: bool):
+def _prober(least_documents: int):
     """The asked keys whose lines stand in ``least_documents`` documents or more."""
 
     def probe(asked: pa.Table, index: pa.Table) -> pa.Table:
-        common = find(asked.drop_columns("shard"), index)
-        return _with_first(common) if keep_first else common
-
-    def find(asked: pa.Table, index: pa.Table) -> pa.Table:
+        asked = asked.drop_columns("shard")
         if not index.num_rows or not asked.num_rows:
             return asked.slice(0, 0)
         row = index.to_pylist()[0]
@@ -152,27 +137,18 @@ def _prober(least_documents: int, keep_first: bool):
     return probe
 
 
-def _dropper(id_column: str, keep_first: bool):
-    """Each document of a block without the common lines, save those that it is the first to have."""
+def _dropper(most_percent: int):
+    """Each document of a block without the common lines, unless they make up more than ``most_percent`` per cent of it."""
 
     def drop(docs: pa.Table, common: pa.Table) -> pa.Table:
         a, b = _columns(common)
         known = {(int(y) << 64) | int(x) for x, y in zip(a, b)}
-        free = set()  # common lines whose first document is in this block and not yet met
-        if keep_first:
-            a, b = _columns(common.filter(common.column("first")))
-            free = {(int(y) << 64) | int(x) for x, y in zip(a, b)}
-            ids = pc.struct_field(docs.column("row"), id_column)
-            docs = docs.take(pc.sort_indices(pa.table({"id": ids, "text": docs.column("text")}), [("id", "ascending"), ("text", "ascending")]))
         texts, lines, dropped = [], [], []
         for value in docs.column("text"):
             own = (value.as_py() or "").encode().split(b"\n")
-            kept = own
-            if known:
-                hashes = [_hash(line_key(x)) for x in own]
-                first = free.intersection(hashes)
-                kept = [x for x, h in zip(own, hashes) if h not in known or h in first]
-                free -= first
+            kept = [x for x in own if _hash(line_key(x)) not in known] if known else own
+            if 100 * (sum(map(len, own)) - sum(map(len, kept))) > most_percent * sum(map(len, own)):
+                kept = own
             texts.append(b"\n".join(kept).decode())
             lines.append(len(own))
             dropped.append(len(own) - len(kept))
@@ -189,7 +165,7 @@ def drop_common_lines(
     least_documents: int = 10,
     least_chars: int = 1,
     shards: int | None = None,
-    keep_first: bool = False,
+    most_percent: int = 100,
 ) -> DataFrame:
     """Drop every line whose key at least ``least_documents`` documents have.
 
@@ -199,40 +175,32 @@ def drop_common_lines(
     A null or empty text has one empty line. Keys shorter than ``least_chars`` characters, so by
     default blank lines, always stay. Rows that repeat an id count as documents of their own.
 
-    With ``keep_first``, the document with the smallest id keeps the line, so that a text with many
-    copies stays whole in one of them. Null ids come last; of rows with the same id, one keeps it.
+    A document of which common lines make up more than ``most_percent`` per cent, by bytes, keeps them all: it is a copy of other documents
+    rather than a text with a footer, and would leave a fragment. Near-duplicate removal can then tell what it is. By default none is.
 
-    ``shards``, the session's number of shuffle partitions unless given, splits the line index and
-    the documents; raise it with the data, as a task holds one shard or a block of documents.
+    ``shards``, the session's number of shuffle partitions unless given, splits the line index; raise it with the data. Documents are
+    gathered in blocks of about ``BLOCK_BYTES``, however many there are.
     """
     spark = docs.sparkSession
     shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
     text = F.col(text_column).cast("string")
     rest = [F.col(c) for c in docs.columns if c != text_column]
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    blocks = max(4 * shards, size // BLOCK_BYTES)
     placed = docs.select(
         F.struct(*rest).alias("row"), text.alias("text"),
-        F.pmod(F.xxhash64(F.col(id_column), text), F.lit(4 * shards)).cast("int").alias("block"),
+        F.pmod(F.xxhash64(F.col(id_column), text), F.lit(blocks)).cast("int").alias("block"),
     )
     shard = F.pmod("a", F.lit(shards)).cast("int").alias("shard")
-    read, keys, counted, first = placed.select("block", "text"), "block int, a long, b long", [F.count("*").alias("n")], []
-    if keep_first:
-        read = placed.select("block", "text", F.col("row")[id_column].alias("id"))
-        keys += f", id {read.schema['id'].dataType.simpleString()}"
-        counted.append(F.min("id").alias("first_id"))
-        first = ["first_id"]
-    asked = keep(read.mapInArrow(_read_keys(least_chars), keys).groupBy("block", "a", "b").agg(*counted), "line-keys")
+    asked = keep(placed.select("block", "text").mapInArrow(_read_keys(least_chars), "block int, a long, b long").groupBy("block", "a", "b").agg(F.count("*").alias("n")), "line-keys")
     index = keep(
         asked.groupBy("a", "b").agg(F.sum("n").alias("n")).select(shard, "a", "b", "n")
         .groupBy("shard").applyInArrow(_build, INDEX_SCHEMA),
         "line-index",
     )
     common = keep(
-        asked.select(shard, "block", "a", "b", *first).groupBy("shard").cogroup(index.groupBy("shard"))
-        .applyInArrow(_prober(least_documents, keep_first), "block int, a long, b long" + ", first boolean" * keep_first),
+        asked.select(shard, "block", "a", "b").groupBy("shard").cogroup(index.groupBy("shard")).applyInArrow(_prober(least_documents), "block int, a long, b long"),
         "common-lines",
     )
-    kind = placed.schema["row"].dataType.simpleString()
-    out = placed.schema["row"]
-    schema = type(placed.schema)([out]).add("text", "string").add("n_lines", "long").add("n_dropped", "long")
-    assert kind.startswith("struct")
-    return placed.groupBy("block").cogroup(common.groupBy("block")).applyInArrow(_dropper(id_column, keep_first), schema)
+    schema = type(placed.schema)([placed.schema["row"]]).add("text", "string").add("n_lines", "long").add("n_dropped", "long")
+    return placed.groupBy("block").cogroup(common.groupBy("block")).applyInArrow(_dropper(most_percent), schema)

@@ -16,6 +16,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sondage.sources.tables import store
+
 PIECE = 2000  # characters; a dictionary stops mattering further into a text
 
 
@@ -30,6 +32,8 @@ class QualityModel:
 
     def differences(self, texts: list[str | None]) -> np.ndarray:
         """How much smaller each whole text gets with the good dictionary than with the bad one, from -1 to 1."""
+        if not self.good:
+            return np.zeros(len(texts))
         sides = [
             zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(d), write_content_size=False, write_dict_id=False)
             for d in (self.good, self.bad)
@@ -58,28 +62,43 @@ def _curve(x: np.ndarray, label: np.ndarray) -> tuple[float, float]:
     return float(w[0] / scale), float(w[1])
 
 
-def fit_quality(labelled: DataFrame, text_column: str = "text", label_column: str = "quality", most_pieces: int = 4000, most_texts: int = 2000, dictionary_bytes: int = 100_000) -> QualityModel:
-    """Learn from texts labelled 1 (good) or 0 (bad).
+def fit_quality(
+    docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "quality",
+    most_pieces: int = 4000, most_texts: int = 2000, dictionary_bytes: int = 100_000,
+) -> QualityModel:
+    """Learn from the texts that ``labels`` marks 1 (good) or 0 (bad).
 
     The sample is bounded: at most ``most_pieces`` pieces of 2,000 characters of each label for the dictionaries, and for the
     curve at most ``most_texts`` other texts, both drawn by a hash of the text. Copies of a text with the same label count once, so that they
-    don't fill the sample. Rows without text or label are left out.
+    don't fill the sample. It is drawn from digests; only the texts drawn are read. Rows without id, text or label are left out. If all labels
+    are the same, every text gets that label for a score; without labels, or with too few texts for the curve, one half or the share of good ones.
     """
-    rows = labelled.select(F.col(text_column).cast("string").alias("text"), F.col(label_column).cast("int").alias("label"))
-    rows = rows.where("length(text) > 0 and label in (0, 1)").distinct().withColumn("draw", F.xxhash64("text"))
-    pieces = rows.where("pmod(draw, 2) = 0").select(
-        "label", "draw", F.posexplode(F.expr(f"transform(sequence(0, (length(text) - 1) div {PIECE}), i -> substring(text, int(i * {PIECE} + 1), {PIECE}))")).alias("at", "piece")
-    )
-    sides = []
-    for label in (1, 0):
-        own = pieces.where(F.col("label") == label).orderBy(F.xxhash64("draw", "at"), "piece").limit(most_pieces)
-        samples = [r.piece.encode() for r in own.select("piece").collect()]
-        sides.append(_dictionary(samples, dictionary_bytes))
+    text = F.col(text_column).cast("string")
+    digests = docs.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("digest"), F.length(text).alias("size")).where("size > 0")
+    marks = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label")).where("label in (0, 1)")
+    rows = digests.join(marks, "id").groupBy("digest", "label").agg(F.min(F.struct("id", "size")).alias("one")).select("digest", "label", "one.*")
+    for_curve = F.col("digest") % 2 != 0
+    places = F.when(for_curve, F.array(F.lit(-1))).otherwise(F.sequence(F.lit(0), F.expr(f"(size - 1) div {PIECE}").cast("int")))
+    units = store(rows.select("id", "digest", "label", F.explode(places).alias("at")).withColumn("draw", F.xxhash64("digest", "at")), "labelled-pieces")
+    groups = [(F.col("at") >= 0) & (F.col("label") == k) for k in (1, 0)] + [F.col("at") < 0]
+    totals = units.agg(*[F.count_if(g) for g in groups]).first()
+    drawn = []
+    for group, total, most in zip(groups, totals, (most_pieces, most_pieces, most_texts)):
+        # twice the rows wanted pass this test, so that few reach the driver, however many partitions there are
+        likely = F.pmod("draw", F.lit(1 << 30)) < F.lit(min(1.0, 2 * most / max(total, 1)) * (1 << 30)) if total > 100 else F.lit(True)
+        drawn += units.where(group & likely).orderBy("draw", "id", "label").limit(most).collect()
+    wanted = docs.sparkSession.createDataFrame(drawn, units.schema)  # bounded by the parameters
+    chosen = F.expr(f"if(at < 0, text, substring(text, at * {PIECE} + 1, {PIECE}))")
+    texts = docs.select(F.col(id_column).alias("id"), text.alias("text")).join(F.broadcast(wanted), "id").where("xxhash64(text) = digest")
+    found = sorted({(r.draw, r.label, r.at, r.piece) for r in texts.select("draw", "label", "at", chosen.alias("piece")).collect()})
+    sides = [_dictionary([piece.encode() for _, own, at, piece in found if at >= 0 and own == label], dictionary_bytes) for label in (1, 0)]
+    rest = [(piece, label) for _, label, at, piece in found if at < 0]
+    if len({label for _, label in rest}) < 2 or not all(sides):
+        known = [label for _, label, *_ in found]
+        share = sum(known) / len(known) if known else 0.5
+        return QualityModel(b"", b"", 0.0, float(np.log((share + 1e-13) / (1 - share + 1e-13))))
     model = QualityModel(*sides, 1.0, 0.0)
-    rest = rows.where("pmod(draw, 2) = 1").orderBy("draw", "label").limit(most_texts).collect()
-    if {r.label for r in rest} != {0, 1}:
-        raise ValueError("labelled texts of both kinds are needed")
-    return QualityModel(*sides, *_curve(model.differences([r.text for r in rest]), np.array([r.label for r in rest])))
+    return QualityModel(*sides, *_curve(model.differences([t for t, _ in rest]), np.array([label for _, label in rest])))
 
 
 def _dictionary(samples: list[bytes], size: int) -> bytes:

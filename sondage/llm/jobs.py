@@ -71,7 +71,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "quality")
-    model = fit_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_quality(docs, labels)
     scored = score_quality(docs.select("doc_id", "text"), model).select("row.doc_id", "score")
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 

@@ -86,6 +86,7 @@ def _with_texts(notices: dict[str, tuple[str, ...]]) -> dict[str, tuple[str, ...
     for name, paragraph, pairs in paragraphs:
         if not any(other != name and _alike(pairs, part) for other, part in parts):
             found[name].append(paragraph)
+    found["BSD-2-Clause"] = [re.sub(r"\n3\. .*?\n\n", "\n", found["BSD-3-Clause"][len(notices["BSD-3-Clause"])], flags=re.S)]  # lacks the third clause
     return {name: tuple(known) for name, known in found.items()}
 
 
@@ -93,8 +94,8 @@ TEMPLATES = _with_texts(NOTICES)
 
 
 def _pairs(words: str) -> str:
-    """SQL for the neighbouring pairs of an array of words."""
-    return f"transform(slice({words}, 1, greatest(size({words}) - 1, 0)), (w, k) -> concat(w, ' ', {words}[k + 1]))"
+    """SQL for the distinct neighbouring pairs of an array of words."""
+    return f"array_distinct(transform(slice({words}, 1, greatest(size({words}) - 1, 0)), (w, k) -> concat(w, ' ', {words}[k + 1])))"
 
 
 def _words(text: str) -> str:
@@ -107,7 +108,8 @@ def license_notices(
     """``row`` (a struct of all columns of ``docs`` but the text) and its ``notices``.
 
     ``notices`` are ``(license, dice, passage)`` structs, one for each passage (the whole text, a paragraph, line or
-    sentence) that reaches ``percent`` per cent with some template: the best one, on a tie the first by name. Case and punctuation don't count. Null and empty
+    sentence) that reaches ``percent`` per cent with some template: the best one, on a tie the first by name. Of passages that overlap, only the one
+    with most word pairs in common with its template is a notice, on a tie the one with the higher ``dice``. Case and punctuation don't count. Null and empty
     texts have no notices. Every row is returned, repeated ones too.
     """
     known = []
@@ -120,22 +122,23 @@ def license_notices(
     for name, pairs in known:
         n, listed = len(pairs), f"split({quoted(','.join(pairs))}, ',')"
         within = f"size(p) between {n * percent / (200 - percent)} and {n * (200 - percent) / percent}"
-        dice.append(f"if({within}, named_struct('dice', 2D * size(array_intersect(p, {listed})) / (size(p) + {n}), 'license', {quoted(name)}), null)")
-    best = f"aggregate(array({', '.join(dice)}), cast(null as struct<dice:double,license:string>), (a, b) -> if(b.dice > coalesce(a.dice, 0D), b, a))"
+        dice.append(f"if({within}, named_struct('dice', 2D * size(array_intersect(p, {listed})) / (size(p) + {n}), 'license', {quoted(name)}, 'shared', size(array_intersect(p, {listed}))), null)")
+    best = f"aggregate(array({', '.join(dice)}), cast(null as struct<dice:double,license:string,shared:int>), (a, b) -> if(b.dice > coalesce(a.dice, 0D), b, a))"
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
     rest = F.struct(*[F.col(c) for c in docs.columns if c != text_column])
     paragraphs = r"split(text, '\\n[ \\t\\r]*\\n')"
     sentences = rf"flatten(transform({paragraphs}, x -> split(x, '(?<=[.!?])(?<! v\\.)\\s+')))"
     passages = rf"array_distinct(concat(array(text), {paragraphs}, split(text, '\\n'), {sentences}))"
-    near = f"filter(transform({passages}, x -> named_struct('passage', x, 'w', {_words('x')})), x -> size(x.w) - 1 between {low} and {high})"
-    paired = f"transform({near}, x -> named_struct('passage', x.passage, 'p', {_pairs('x.w')}))"
+    near = f"filter(transform({passages}, x -> named_struct('passage', x, 'w', {_words('x')})), x -> size(x.w) - 1 >= {low})"
+    paired = f"filter(transform({near}, x -> named_struct('passage', x.passage, 'p', {_pairs('x.w')})), x -> size(x.p) between {low} and {high})"
     listed = ", ".join(map(quoted, sorted({p for _, pairs in known for p in pairs})))
     likely = f"filter({paired}, x -> size(filter(x.p, y -> y in ({listed}))) >= size(x.p) * {percent / (200 - percent)} - 0.001)"
     scored = f"transform({likely}, x -> named_struct('passage', x.passage, 'best', transform(array(x.p), p -> {best})[0]))"
-    return docs.select(rest.alias("row"), text.alias("text")).select(
-        "row",
-        F.expr(
-            f"transform(filter({scored}, s -> 100 * s.best.dice >= {percent}), "
-            "s -> named_struct('license', s.best.license, 'dice', s.best.dice, 'passage', s.passage))"
-        ).alias("notices"),
+    reached = (
+        f"transform(filter({scored}, s -> 100 * s.best.dice >= {percent}), s -> named_struct('license', s.best.license, 'dice', s.best.dice, "
+        "'passage', s.passage, 'rank', struct(s.best.shared, s.best.dice, length(s.passage), -instr(text, s.passage)), 'at', instr(text, s.passage)))"
     )
+    # all are bound to one name, so that each can be held against the others
+    hidden = "exists(every, m -> m.rank > n.rank and m.at < n.at + length(n.passage) and n.at < m.at + length(m.passage))"
+    chosen = f"transform(array({reached}), every -> transform(filter(every, n -> not {hidden}), n -> named_struct('license', n.license, 'dice', n.dice, 'passage', n.passage)))[0]"
+    return docs.select(rest.alias("row"), text.alias("text")).select("row", F.expr(chosen).alias("notices"))

@@ -47,7 +47,8 @@ BASE_RULES = (
 RULES = (
     Rule("word_length", "word_chars", "n_words", least=200, most=1500),
     Rule("symbols", "n_symbols", "n_words", most=15),
-    Rule("stop_words", "n_stop_words", "if(n_words < 40, 0, n_words)", least=4),  # a few words may do without
+    # One more than found, as a few words may do without. Other scripts than the Latin one have more bytes a character.
+    Rule("stop_words", "n_stop_words + 1", "if(2 * word_bytes > 3 * word_chars, 0, n_words)", least=4),
     Rule("repeated_lines", "n_dup_lines", "n_full_lines", most=50),
 )
 
@@ -82,7 +83,7 @@ def quality_rules(
     counts = windows.selectExpr(
         "row", "text",
         "cast(size(w) as long) as n_words",
-        "cast(length(array_join(w, '')) as long) as word_chars",
+        "cast(length(array_join(w, '')) as long) as word_chars", "cast(octet_length(array_join(w, '')) as long) as word_bytes",
         "cast(size(split(t, '[#*$%&|<>]')) - 1 as long) as n_symbols",
         "cast(size(l) as long) as n_full_lines",
         "cast(size(l) - size(array_distinct(l)) as long) as n_dup_lines",

@@ -36,6 +36,8 @@ def test_rules_match_plain_counts(spark):
     junk = " ".join(f"{w}$$$" for w in clean.split())
     assert [r.broken for r in quality_rules(spark.createDataFrame([(clean,), (junk,)], "text string").coalesce(1)).collect()] == [[], ["symbols"]]
     assert quality_rules(docs.limit(0)).collect() == []
+    other = "Утром мы вышли из дома и пошли через лес к реке, где уже ждала лодка с рыбаками. " * 4
+    assert quality_rules(spark.createDataFrame([(" ".join(dict.fromkeys(other.split())),)], "text string")).first().broken == []
 
 
 def test_score_tells_held_out_texts_apart(spark):
@@ -47,7 +49,7 @@ def test_score_tells_held_out_texts_apart(spark):
     rows = [(k, (good if k % 3 else bad)(), int(k % 3 > 0), 0.5) for k in range(900)]
     rows += [(900, None, 1, 0.5), (901, "", 0, None), (902, "unlabelled", None, 0.5)]
     table = spark.createDataFrame(rows, "id int, text string, quality int, score double")
-    model = fit_quality(table.where("id % 5 > 0"))
+    model = fit_quality(table, table.where("id % 5 > 0"), id_column="id")
     out = {r["row"].id: r for r in score_quality(table, model).collect()}
     assert len(out) == len(rows) and all(0 <= r.score <= 1 for r in out.values())
     held_out = [r for k, r in out.items() if k < 900 and k % 5 == 0]

@@ -19,12 +19,12 @@ from sondage.sources.tables import shared_dir
 
 FILES = {n: os.path.join(os.environ["TOKENIZER_DIR"], n) for n in ("word_bpe_49k.json", "byte_bpe_50k.json")}
 ENCODERS = {n: TextEncoder(p, most_words=300) for n, p in FILES.items()}
+LIBRARY = {n: Tokenizer.from_file(p) for n, p in FILES.items()}
 WORDS = ["the", "The", "it's", "don't", "école", "ß", "İstanbul", "ΟΔΟΣ", "é", "́", "x.", "12,5", "<|endoftext|>", "😀", "\x1c", " ", "　", "\x85", "漢字"]
 
 
 def _ids(name, text):
-    tokenizer = ENCODERS[name].tokenizer
-    return tokenizer.encode(text, add_special_tokens=False).ids
+    return LIBRARY[name].encode(text, add_special_tokens=False).ids
 
 
 @settings(max_examples=400, deadline=None)
