@@ -25,7 +25,7 @@ class TextEncoder:
     ``most_words`` words are remembered; a full memory keeps those of the latest texts, among them all frequent ones.
     """
 
-    def __init__(self, path: str, most_words: int = 700_000):
+    def __init__(self, path: str, most_words: int = 1_200_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.most_words = most_words
         self.ids: dict[str, bytes] = {}
@@ -70,7 +70,8 @@ class TextEncoder:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         out = []
         for k in range(0, len(texts), 500):
-            own = [t.split(" ") for t in texts[k : k + 500]]
+            # without spaces in tokens, a line break does what a space does
+            own = [(t if self.spaces else t.replace("\n", " ")).split(" ") for t in texts[k : k + 500]]
             heads = [b""] * len(own)
             if self.spaces:  # the first word has no space before it
                 heads = self._raw([p.pop(0) for p in own])
