@@ -117,6 +117,8 @@ def pull_counts(lines: DataFrame) -> DataFrame:
     full pull; an id's previous state is a ``lag`` over that id's own pulls.
     """
     epochs = _pull_epochs(lines, ["form_id"])
+    # a row per form with its full pulls, of which there are a few a year
+    full_pulls = epochs.where("is_full").groupBy("form_id").agg(F.collect_set("exported_at").alias("full_pulls"))
     deleted = F.coalesce(F.col("is_deleted"), F.lit(False))
     # Re-landed copies share seq and every value, so one row per seq remains.
     per_line = lines.select("form_id", "exported_at", "export_mode", "seq", "id", deleted.alias("deleted")).distinct()
@@ -126,13 +128,14 @@ def pull_counts(lines: DataFrame) -> DataFrame:
         F.count_if(F.col("deleted")).alias("n_delete_listed"),
     )
     events = (
-        per_line.join(epochs, ["form_id", "exported_at"])
-        .groupBy("form_id", "exported_at", "epoch", "id")
+        per_line.groupBy("form_id", "exported_at", "id")
         .agg(
-            F.when(F.max("is_full"), F.max((~F.col("deleted")).cast("int")))
+            F.when(F.max(F.coalesce(F.col("export_mode") == "full", F.lit(False))), F.max((~F.col("deleted")).cast("int")))
             .otherwise(1 - F.max(F.col("deleted").cast("int")))
             .alias("state")
         )
+        .join(full_pulls, "form_id", "left")
+        .withColumn("epoch", F.expr("array_max(filter(full_pulls, p -> p <= exported_at))"))
     )
     w_id = Window.partitionBy("form_id", "epoch", "id").orderBy("exported_at")
     deltas = events.withColumn("delta", F.col("state") - F.coalesce(F.lag("state").over(w_id), F.lit(0)))

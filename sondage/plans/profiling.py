@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from sondage.operators import profiling as P
 from sondage.operators.summaries import model_segments
+from sondage.operators.wave_profiles import running_profiles, store_profiles
 from sondage.plans.common import STRATA, load_model, table
 from sondage.sources.respondents import scan_segmentation as read_respondents
+from sondage.sources.snapshots import SnapshotTable
 from sondage.sources.tables import run_dir
 
 
@@ -63,6 +65,18 @@ def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def wave_profiles(spark: SparkSession, data_dir: str, waves: list[str] | None = None, root: str | None = None) -> DataFrame:
+    """Running profiles of the model variables after each survey wave.
+
+    The profiles of ``waves`` (default: all) are stored under ``root`` (default: a fresh shared folder) in place of earlier ones; other
+    waves are taken from there without reading their respondents.
+    """
+    _, df, variables = _profile_inputs(spark, data_dir)
+    stored = SnapshotTable(spark, root or run_dir(spark, "profiles"), "wave_profiles")
+    store_profiles(stored, df if waves is None else df.where(F.col("wave").isin(waves)), variables)
+    return running_profiles(stored.read())
+
+
 def config_template(spark: SparkSession, df: DataFrame, model, variables: list[str]) -> DataFrame:
     """Template rows: questions (variable, type), choices (variable, value, n) and segments."""
     counts = P.value_counts(df, variables)

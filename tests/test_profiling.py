@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sondage.functions.text import plain_number_text
 from sondage.plans import profiling
+from sondage.sources.tables import run_dir
 
 
 def plain(x: float) -> str:
@@ -54,3 +55,20 @@ def test_config_template_is_written_under_the_model_version(spark, sf0001):
     df = profiling.create_config_template(spark, sf0001)
     assert any("config_template_v10" in f for f in df.inputFiles())
     assert {r["sheet"] for r in df.collect()} == {"questions", "choices", "segments"}
+
+
+def test_wave_profiles_need_only_the_new_wave(spark, sf001):
+    whole = {(r.wave, r.variable): r for r in profiling.wave_profiles(spark, sf001).collect()}
+    root = run_dir(spark, "profiles")
+    for wave in ("2024-W2", "2024-W1", "2024-W1", "2024-W3"):  # one comes late, and one twice
+        step = profiling.wave_profiles(spark, sf001, [wave], root)
+    assert {(r.wave, r.variable): r for r in step.collect()} == whole
+    exact = profiling.variable_catalog_questions(spark, sf001).collect()
+    respondents = spark.read.parquet(f"{sf001}/respondents.parquet")
+    for r in exact:
+        last = whole["2024-W3", r.variable]
+        assert (last.n_rows, last.n_null) == (respondents.count(), r.n_null)
+        assert abs(last.n_distinct_approx - r.n_distinct) <= 0.05 * r.n_distinct
+    first = respondents.where("wave = '2024-W1' and not isnan(spend)").agg(F.min("spend"), F.max("spend")).first()
+    assert tuple(first) == (whole["2024-W1", "spend"].min_value, whole["2024-W1", "spend"].max_value)
+    assert whole["2024-W1", "water_source"].min_value is None
