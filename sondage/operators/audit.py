@@ -113,23 +113,19 @@ def label_answers(
         F.struct(F.lit("segment").alias("variable"), F.col("segment").alias("value")),
     )
     answers = typed.select(key, "stratum", F.inline(cells)).where(F.col("value").isNotNull())
-    q_labels = questions.select("variable", F.col("labels").alias("q_labels")).dropDuplicates(["variable"])
-    c_labels = choices.select("variable", "value", F.col("labels").alias("c_labels")).dropDuplicates(["variable", "value"])
-    s_labels = segments.select(
-        "stratum", F.col("segment").alias("value"), F.lit("segment").alias("variable"), F.col("labels").alias("s_labels")
-    ).dropDuplicates(["stratum", "value"])
-    joined = (
-        answers.join(q_labels, "variable", "left")
-        .join(c_labels, ["variable", "value"], "left")
-        .join(s_labels, ["stratum", "value", "variable"], "left")
-    )
+    # labels are picked in the small tables, before they meet the answers
+    label = lambda fallback, name: label_in(F.col("labels"), language, F.col(fallback)).alias(name)
+    of_questions = questions.dropDuplicates(["variable"]).select("variable", label("variable", "question_label"))
+    of_choices = choices.dropDuplicates(["variable", "value"]).select(F.lit(None).cast("string").alias("stratum"), "variable", "value", label("value", "value_label"))
+    of_segments = segments.dropDuplicates(["stratum", "segment"]).select("stratum", F.lit("segment").alias("variable"), F.col("segment").alias("value"), label("segment", "value_label"))
     is_segment = F.col("variable") == "segment"
-    return joined.select(
-        key,
-        "variable",
-        "value",
-        F.when(~is_segment, label_in(F.col("q_labels"), language, F.col("variable"))).alias("question_label"),
-        F.when(is_segment, label_in(F.col("s_labels"), language, F.col("value")))
-        .otherwise(label_in(F.col("c_labels"), language, F.col("value")))
-        .alias("value_label"),
+    of_values = of_choices.where(~is_segment).unionByName(of_segments).withColumnRenamed("stratum", "of_stratum")
+    answers = answers.withColumn("of_stratum", F.when(is_segment, F.col("stratum")))
+    same = F.lit(True)
+    for c in ("of_stratum", "variable", "value"):
+        same = same & answers[c].eqNullSafe(of_values[c])
+    labelled = answers.join(of_values, same, "left").select(key, answers["variable"], answers["value"], "value_label").join(of_questions, "variable", "left")
+    return labelled.select(
+        key, "variable", "value", F.when(~is_segment, F.coalesce("question_label", "variable")).alias("question_label"),
+        F.coalesce("value_label", "value").alias("value_label"),
     )

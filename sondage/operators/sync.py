@@ -86,27 +86,27 @@ def _pull_epochs(lines: DataFrame, by: list[str]) -> DataFrame:
     return pulls.withColumn("epoch", F.max(F.when(F.col("is_full"), F.col("exported_at"))).over(w))
 
 
-def replay_pulls(lines: DataFrame, by: list[str] | None = None) -> DataFrame:
+def replay_pulls(lines: DataFrame) -> DataFrame:
     """The submission table after replaying every pull in ``exported_at`` order.
 
-    A full pull replaces the table with its live lines; an incremental pull upserts its live
-    lines, then deletes every id named by its deleted lines. This is computed in one plan: only
-    pulls since each form's last full pull matter, and an id's row is decided by its latest
-    pull, where a delete beats any upsert and otherwise the highest ``seq`` wins.
+    A full pull replaces its form's table with its live lines; an incremental pull upserts its live
+    lines, then deletes every id named by its deleted lines. Only pulls since each form's last full pull matter, and
+    an id's row is decided by its latest pull, where a delete beats any upsert and otherwise the highest ``seq`` wins.
+
+    The last full pulls, one per form, are looked up first and become part of the filter, so that lines are shuffled by id only.
     """
-    by = by if by is not None else ["form_id"]
-    last_full = lines.where(F.col("export_mode") == "full").groupBy(*by).agg(F.max("exported_at").alias("_last_full"))
-    kept = (
-        lines.join(last_full, by, "left")
-        .where(F.col("_last_full").isNull() | (F.col("exported_at") >= F.col("_last_full")))
-        .where(~((F.col("export_mode") == "full") & F.coalesce(F.col("is_deleted"), F.lit(False))))
+    full = lines.where((F.col("export_mode") == "full") & F.col("form_id").isNotNull()).groupBy("form_id").agg(F.max("exported_at").alias("pulled"))
+    pulls = [(F.lit(r.form_id), ntz_literal(r.pulled)) for r in full.collect() if r.pulled]
+    since = F.try_element_at(F.create_map(*[c for pull in pulls for c in pull]), F.col("form_id")) if pulls else F.lit(None)
+    kept = lines.where(since.isNull() | (F.col("exported_at") >= since)).where(
+        ~((F.col("export_mode") == "full") & F.coalesce(F.col("is_deleted"), F.lit(False)))
     )
     deleted = F.coalesce(F.col("is_deleted"), F.lit(False))
     winners = last_write_wins(
         kept.withColumn("_deleted", deleted),
         order=[F.col("exported_at").desc(), F.col("_deleted").desc(), F.col("seq").desc()],
     )
-    return winners.where(~F.col("_deleted")).drop("_deleted", "_last_full")
+    return winners.where(~F.col("_deleted")).drop("_deleted")
 
 
 def pull_counts(lines: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from sondage.operators.wave_profiles import running_profiles, store_profiles
 from sondage.plans.common import STRATA, load_model, table
 from sondage.sources.respondents import scan_segmentation as read_respondents
 from sondage.sources.snapshots import SnapshotTable
-from sondage.sources.tables import run_dir
+from sondage.sources.tables import run_dir, store
 
 
 def scan_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,8 @@ def variable_catalog_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 def variable_catalog_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The choices sheet: levels of the categorical variables with counts and shares."""
     _, df, variables = _profile_inputs(spark, data_dir)
-    return P.choice_catalog(spark, P.value_counts(df, variables), variables)
+    counts = store(P.value_counts(df, variables), "value-counts")  # read for the types and for the levels
+    return P.choice_catalog(spark, counts, variables)
 
 
 def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,7 @@ def wave_profiles(spark: SparkSession, data_dir: str, waves: list[str] | None =
 
 def config_template(spark: SparkSession, df: DataFrame, model, variables: list[str]) -> DataFrame:
     """Template rows: questions (variable, type), choices (variable, value, n) and segments."""
-    counts = P.value_counts(df, variables)
+    counts = store(P.value_counts(df, variables), "value-counts")
     questions = P.infer_types(spark, counts, variables).select(
         F.lit("questions").alias("sheet"), "variable", "type",
         F.lit(None).cast("string").alias("stratum"), F.lit(None).cast("string").alias("value"), F.lit(None).cast("long").alias("n"),

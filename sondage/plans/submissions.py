@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sondage.functions.names import ANY_SUFFIX, MERGED_QUESTION_TYPES
 from sondage.functions.parse import ntz_literal, strict_long, strict_timestamp
 from sondage.operators import cleaning, sync
 from sondage.operators import cursor_gaps as gaps
-from sondage.operators.cleaning import form_definition, form_definitions, merged_columns, submission_columns
+from sondage.operators.cleaning import form_definition, form_definitions, submission_columns
 from sondage.plans.common import table
 from sondage.sources.snapshots import SnapshotTable
 from sondage.sources.tables import run_dir
@@ -84,10 +85,13 @@ def duplicate_question_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only the export's schema and the forms' definitions are read.
     """
-    columns = export_lines(spark, data_dir).columns
-    definitions = form_definitions(table(spark, data_dir, "form_fields"))
-    rows = [(form_id, *m) for form_id, fields in definitions.items() for m in merged_columns(columns, fields)]
-    return spark.createDataFrame(rows, "form_id long, source_column string, variable string, priority int")
+    exported = [(k, c) for k, c in enumerate(export_lines(spark, data_dir).columns) if c not in cleaning.LANDING_COLUMNS]
+    variable = lambda name: F.regexp_extract(name, f"^(.+){ANY_SUFFIX}", 1).alias("variable")
+    columns = spark.createDataFrame(exported, "place int, source_column string").select("place", "source_column", variable("source_column"))
+    question = F.col("type").startswith("select") | F.col("type").isin(*MERGED_QUESTION_TYPES)
+    asked = table(spark, data_dir, "form_fields").where(question).select("form_id", variable("name")).where("variable <> ''").distinct()
+    in_turn = F.row_number().over(Window.partitionBy("form_id", "variable").orderBy("place"))
+    return asked.join(columns, "variable").select("form_id", "source_column", "variable", in_turn.alias("priority"))
 
 
 def _id_and_time(df: DataFrame) -> DataFrame:

@@ -70,11 +70,14 @@ def all_forms_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_by_form(lines, cleaning.form_definitions(table(spark, data_dir, "form_fields")))
 
 
+def synced_all_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the table of all forms' submissions holds after every landed pull, without writing it."""
+    cleaned = all_forms_cleaned(spark, data_dir)
+    return sync.replay_pulls(cleaned).select("form_id", *submission_columns(cleaned))
+
+
 def sync_all_forms(spark: SparkSession, data_dir: str, root: str | None = None, name: str = "all_submissions") -> DataFrame:
     """Every form's synced table in one job, published as one snapshot and read back."""
-    cleaned = all_forms_cleaned(spark, data_dir)
-    replayed = sync.replay_pulls(cleaned, ["form_id"])
-    cols = ["form_id"] + submission_columns(cleaned)
     table_ = SnapshotTable(spark, root or run_dir(spark, "table"), name)
-    table_.publish(replayed.select(*cols))
+    table_.publish(synced_all_forms(spark, data_dir))
     return table_.read()
