@@ -34,6 +34,14 @@ def plain_number_text(x: Column) -> Column:
     return F.when(~s.rlike(_SCIENTIFIC), s).when(exp >= 0, positive_exp).otherwise(negative_exp)
 
 
+def marked_text(c: Column, dtype: DataType) -> Column:
+    """A cell as text that tells its length, so that no other row of cells gives the same joined text; NULL stays NULL."""
+    if isinstance(dtype, (DoubleType, FloatType)):
+        c = c + F.lit(0.0)  # -0.0 is the same number as 0.0
+    text = c.cast("string")
+    return F.concat(F.length(text).cast("string"), F.lit(":"), text)
+
+
 def value_text(c: Column, dtype: DataType) -> Column:
     """A cell as text: strings as stored, integers in digits, doubles as plain decimals.
 

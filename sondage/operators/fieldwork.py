@@ -10,19 +10,14 @@ from math import comb
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 from sondage.functions.sqltext import ident
+from sondage.functions.text import marked_text
 
 EARTH_RADIUS_KM = 6371
 
 
-def _marked(c: Column, is_double: bool) -> Column:
-    """An answer as text that tells its length, so that joined answers can't be mistaken; NULL and NaN give NULL."""
-    text = F.when(~F.isnan(c), c + F.lit(0.0)) if is_double else c  # -0.0 is the same number as 0.0
-    text = text.cast("string")
-    return F.concat(F.length(text).cast("string"), F.lit(":"), text)
-
-
 def similar_interviews(submissions: DataFrame, answers: list[str], within: list[str], at_least: int) -> DataFrame:
     """Rows that share ``at_least`` of their ``answers`` with another row of the same ``within`` columns.
 
@@ -36,9 +31,13 @@ def similar_interviews(submissions: DataFrame, answers: list[str], within: list[
     """
     if not 1 <= at_least <= len(answers):
         raise ValueError(f"at_least must lie between 1 and {len(answers)}")
-    double = {f.name for f in submissions.schema.fields if f.dataType.typeName() in ("double", "float")}
-    group = F.concat(*[_marked(F.col(ident(c)), c in double) for c in within])
-    given = F.array(*[F.concat(F.lit(f"{k}="), _marked(F.col(ident(a)), a in double)) for k, a in enumerate(answers)])
+    types = {f.name: f.dataType for f in submissions.schema.fields}
+    text = {c: marked_text(F.col(ident(c)), types[c]) for c in (*within, *answers)}
+    group = F.concat(*[text[c] for c in within])
+    for a in answers:
+        if isinstance(types[a], (DoubleType, FloatType)):
+            text[a] = F.when(~F.isnan(F.col(ident(a))), text[a])
+    given = F.array(*[F.concat(F.lit(f"{k}="), text[a]) for k, a in enumerate(answers)])
     rows = submissions.withColumns({"_group": group, "_given": given}).where("_group is not null")
     rows = rows.withColumn("_profile", F.md5(F.concat_ws("|", "_group", "_given")))
     profiles = rows.groupBy("_profile", "_group", "_given").agg(F.count("*").alias("_rows"))

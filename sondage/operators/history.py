@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sondage.functions.text import marked_text
+
 
 def redelivered_lines(lines: DataFrame) -> DataFrame:
     """Every ``seq`` landed on two or more lines, with its form, pull and number of copies.
@@ -46,9 +48,12 @@ def submission_versions(lines: DataFrame, compared: list[str], bucket_seqs: int
     consecutive ``seq`` values and compared within (id, bucket); the last state of the previous
     non-empty bucket comes from a per-(id, bucket) summary, version numbers add per-bucket
     offsets, and each version meets its successor through a join on (id, version_no). An id
-    with a vast number of lines is thus spread over many tasks.
+    with a vast number of lines is thus spread over many tasks. States are compared by their SHA-256 digest, so that long
+    answers aren't shuffled.
     """
-    state = F.struct(F.coalesce(F.col("is_deleted"), F.lit(False)).alias("_d"), *[F.col(f"`{c}`") for c in compared])
+    types = {f.name: f.dataType for f in lines.schema.fields}
+    cells = [F.coalesce(marked_text(F.col(f"`{c}`"), types[c]), F.lit("-")) for c in compared]
+    state = F.sha2(F.concat_ws("|", F.coalesce(F.col("is_deleted"), F.lit(False)).cast("string"), *cells), 256)
     one = lines.select(
         "id", "seq", "updated_at", "exported_at", "is_deleted", state.alias("_state"),
         F.floor(F.col("seq") / F.lit(bucket_seqs)).cast("long").alias("_b"),

@@ -33,7 +33,7 @@ from sondage.operators.models import Model
 from sondage.sources import fs
 
 _BATCH = re.compile(r"^batch=(\d+)-(.+-\d+)$")
-_EPOCH = re.compile(r"^epoch=(\d+)$")
+EPOCH = re.compile(r"^epoch=(\d+)$")
 _UPTO = re.compile(r"^upto=(\d+)$")
 GROUP = ["stratum", "segment"]
 
@@ -46,7 +46,7 @@ class StreamTyping:
     choices: dict[str, list[str]]
 
 
-def _committed(spark: SparkSession, root: str, pattern: re.Pattern, before: int | None = None) -> list[tuple[int, str]]:
+def committed(spark: SparkSession, root: str, pattern: re.Pattern, before: int | None = None) -> list[tuple[int, str]]:
     out = []
     for name, done in fs.list_dirs(spark, root):
         m = pattern.match(name)
@@ -64,7 +64,7 @@ def batch_folder(spark: SparkSession, state_root: str, checkpoint: str, epoch: i
     """
     checkpoint_id = json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
     used = [-1]
-    for folder, pattern in (("lines", _BATCH), ("compacted", _UPTO), ("counts", _EPOCH)):
+    for folder, pattern in (("lines", _BATCH), ("compacted", _UPTO), ("counts", EPOCH)):
         for name, _ in fs.list_dirs(spark, f"{state_root}/{folder}"):
             if m := pattern.match(name):
                 if folder == "lines" and m.group(2) == f"{checkpoint_id}-{epoch}":
@@ -77,9 +77,9 @@ def batch_folder(spark: SparkSession, state_root: str, checkpoint: str, epoch: i
 def state_lines(spark: SparkSession, state_root: str, before: int | None = None) -> DataFrame | None:
     """Committed rows (tombstones included): the newest compaction plus later batches,
     optionally only up to epochs below ``before``."""
-    bases = _committed(spark, f"{state_root}/compacted", _UPTO, None if before is None else before)
+    bases = committed(spark, f"{state_root}/compacted", _UPTO, None if before is None else before)
     upto = bases[-1][0] if bases else -1
-    paths = [p for e, p in _committed(spark, f"{state_root}/lines", _BATCH, before) if e > upto]
+    paths = [p for e, p in committed(spark, f"{state_root}/lines", _BATCH, before) if e > upto]
     if bases:
         paths = [bases[-1][1]] + paths
     if not paths:
@@ -87,7 +87,7 @@ def state_lines(spark: SparkSession, state_root: str, before: int | None = None)
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [spark.read.parquet(p) for p in paths])
 
 
-def _typed(rows: DataFrame, typing: StreamTyping | None) -> DataFrame:
+def typed_lines(rows: DataFrame, typing: StreamTyping | None) -> DataFrame:
     if typing is None:
         return rows
     df = rows
@@ -137,13 +137,13 @@ def apply_batch(
 def _commit_batch(batch: DataFrame, number: int, folder: str, state_root: str, typing: StreamTyping | None) -> None:
     spark = batch.sparkSession
     cols = ["seq", "is_deleted"] + submission_columns(batch)
-    if number not in dict(_committed(spark, f"{state_root}/lines", _BATCH)):  # a replay leaves it as it is
+    if number not in dict(committed(spark, f"{state_root}/lines", _BATCH)):  # a replay leaves it as it is
         winners = sync.last_write_wins(batch).select(*cols)
-        _typed(winners, typing).write.mode("overwrite").parquet(folder)
-    if typing is None or number in dict(_committed(spark, f"{state_root}/counts", _EPOCH)):
+        typed_lines(winners, typing).write.mode("overwrite").parquet(folder)
+    if typing is None or number in dict(committed(spark, f"{state_root}/counts", EPOCH)):
         return
     deltas = _count_deltas(spark, state_root, number, folder)
-    previous = _committed(spark, f"{state_root}/counts", _EPOCH, before=number)
+    previous = committed(spark, f"{state_root}/counts", EPOCH, before=number)
     parts = deltas
     if previous:
         parts = spark.read.parquet(previous[-1][1]).select(*GROUP, F.col("n").alias("d")).unionByName(deltas)
@@ -151,6 +151,14 @@ def _commit_batch(batch: DataFrame, number: int, folder: str, state_root: str, t
     counts.write.mode("overwrite").parquet(f"{state_root}/counts/epoch={number}")
 
 
+def cleaned_stream(
+    spark: SparkSession, source_dir: str, schema: StructType, fields: list[FormField], form_id: int, max_files_per_trigger: int
+) -> DataFrame:
+    """One form's landed lines as a stream, cleaned as in batch."""
+    lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
+    return cleaning.clean_submissions(lines.where(F.col("form_id") == F.lit(form_id)), fields)
+
+
 def run_stream_sync(
     spark: SparkSession,
     source_dir: str,
@@ -167,13 +175,7 @@ def run_stream_sync(
 
     Progress is in ``checkpoint``; running again resumes after the last committed micro-batch.
     """
-    lines = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_dir)
-        .where(F.col("form_id") == F.lit(form_id))
-    )
-    cleaned = cleaning.clean_submissions(lines, fields)
+    cleaned = cleaned_stream(spark, source_dir, schema, fields, form_id, max_files_per_trigger)
 
     def commit(df: DataFrame, epoch: int) -> None:
         apply_batch(df, *batch_folder(df.sparkSession, state_root, checkpoint, epoch), state_root, typing, compact_every)
@@ -198,7 +200,7 @@ def current_table(spark: SparkSession, state_root: str) -> DataFrame:
 
 def current_counts(spark: SparkSession, state_root: str) -> DataFrame:
     """The latest committed live counts per (stratum, segment)."""
-    done = _committed(spark, f"{state_root}/counts", _EPOCH)
+    done = committed(spark, f"{state_root}/counts", EPOCH)
     if not done:
         raise FileNotFoundError(f"no committed counts under {state_root}")
     return spark.read.parquet(done[-1][1])
@@ -210,7 +212,7 @@ def compact(spark: SparkSession, state_root: str) -> str | None:
     Readers then read that folder plus later batches only, so the number of small folders a
     read touches stays bounded. Earlier folders are left in place.
     """
-    done = _committed(spark, f"{state_root}/lines", _BATCH)
+    done = committed(spark, f"{state_root}/lines", _BATCH)
     lines = state_lines(spark, state_root)
     if not done or lines is None:
         return None
@@ -221,6 +223,21 @@ def compact(spark: SparkSession, state_root: str) -> str | None:
     return path
 
 
+def stream_inputs(
+    spark: SparkSession, source_dir: str, data_dir: str, form_id: int, with_typing: bool
+) -> tuple[StructType, list[FormField], StreamTyping | None]:
+    """The landed files' schema, the form's definition and, with ``with_typing``, the latest stratified model."""
+    from sondage.plans.common import STRATA, load_model, multiselect_choices, table
+
+    fields = cleaning.form_definition(table(spark, data_dir, "form_fields"), form_id)
+    schema = spark.read.parquet(source_dir).schema
+    if not with_typing:
+        return schema, fields, None
+    model = load_model(spark, data_dir, None, STRATA)
+    probe = cleaning.clean_submissions(spark.read.schema(schema).parquet(source_dir).limit(0), fields)
+    return schema, fields, StreamTyping(model, multiselect_choices(spark, data_dir, model, probe.columns))
+
+
 def stream_job(
     spark: SparkSession,
     source_dir: str,
@@ -237,15 +254,7 @@ def stream_job(
     The form's definition, and with ``with_typing`` the latest stratified model and the choices
     of multi-select questions, come from the tables in ``data_dir``. Returns ``state_root``.
     """
-    from sondage.plans.common import STRATA, load_model, multiselect_choices, table
-
-    fields = cleaning.form_definition(table(spark, data_dir, "form_fields"), form_id)
-    schema = spark.read.parquet(source_dir).schema
-    typing = None
-    if with_typing:
-        model = load_model(spark, data_dir, None, STRATA)
-        probe = cleaning.clean_submissions(spark.read.schema(schema).parquet(source_dir).limit(0), fields)
-        typing = StreamTyping(model, multiselect_choices(spark, data_dir, model, probe.columns))
+    schema, fields, typing = stream_inputs(spark, source_dir, data_dir, form_id, with_typing)
     run_stream_sync(
         spark, source_dir, schema, fields, form_id, state_root, checkpoint, typing, max_files_per_trigger, compact_every
     )
