@@ -9,6 +9,8 @@ counting which share of the item's shingles the window has.
 
 Documents are read once and only windows that may match are shuffled: two bit maps of fixed size, of all
 items' signature coordinates and of all their shingles, are sent to the executors to tell them apart.
+
+An item with fewer words than a shingle is looked up as a whole: documents are searched for its words in a row.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sondage.llm.word_hashes import mix, shingle_hashes, slices
+from sondage.llm.word_hashes import mix, shingle_hashes, slices, word_hashes
 from sondage.llm.working_tables import keep
 
 COORDINATES = 64
@@ -33,8 +35,12 @@ PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _MULTIPLIERS = np.random.default_rng(11).integers(1, 2**63, COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def _lower(texts: pa.Array) -> pa.Array:
+    return pc.utf8_lower(texts.cast(pa.large_string()).fill_null(""))
+
+
 def _shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
-    return shingle_hashes(pc.utf8_lower(texts.cast(pa.large_string()).fill_null("")), words, PUNCTUATION)
+    return shingle_hashes(_lower(texts), words, PUNCTUATION)
 
 
 def _block_minimums(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -57,8 +63,9 @@ def _item_reader(words: int):
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes, begin = _shingles(batch.column("text"), words)
-            for item, a, b in zip(batch.column("item").to_pylist(), begin[:-1], begin[1:]):
-                if a < b:
+            lengths = np.diff(word_hashes(_lower(batch.column("text")), PUNCTUATION)[1])
+            for item, length, a, b in zip(batch.column("item").to_pylist(), lengths, begin[:-1], begin[1:]):
+                if length >= words:
                     own = np.unique(hashes[a:b])
                     size_class = int(len(own) - 1).bit_length()
                     tokens = _tokens(_block_minimums(own, np.zeros(1, np.int64)), size_class)[0]
@@ -71,6 +78,40 @@ def _item_reader(words: int):
     return read
 
 
+def _short_item_reader(words: int):
+    """Items of fewer than ``words`` words: how many, and a hash of them all."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = np.diff(word_hashes(_lower(batch.column("text")), PUNCTUATION)[1])
+            for length in range(1, words):
+                own = batch.filter(pa.array(lengths == length))
+                values = _shingles(own.column("text"), length)[0].view(np.int64)
+                yield pa.record_batch([own.column("item"), pa.array(np.full(len(values), length, np.int32)), pa.array(values)], names=["item", "length", "value"])
+
+    return read
+
+
+def _short_item_searcher(value_map, lengths: list[int]):
+    """Every document's runs of words that may be a short item, each once."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                for length in lengths:
+                    hashes, begin = _shingles(part.column("text"), length)
+                    at = np.flatnonzero(value_map.value[_bit(hashes)])
+                    owner = np.searchsorted(begin, at, side="right") - 1
+                    found = np.unique(np.rec.fromarrays([owner, hashes[at]], names="owner,value"))
+                    rows = pa.array(found.owner)
+                    yield pa.record_batch(
+                        [part.column("key").take(rows), part.column("id").take(rows), pa.array(np.full(len(found), length, np.int32)), pa.array(found.value.view(np.int64))],
+                        names=["key", "id", "length", "value"],
+                    )
+
+    return search
+
+
 def _bit_map(values: DataFrame) -> np.ndarray:
     """A map of MAP_BITS bits, set for every value of the only column."""
     slot = F.pmod(F.col(values.columns[0]), F.lit(MAP_BITS))
@@ -141,28 +182,35 @@ def benchmark_leaks(
     ``n_item`` distinct ``words``-word shingles. Case, punctuation and line breaks don't count. ``key`` is
     ``xxhash64(id, text)`` of the document, which also tells apart rows with a null or repeated id.
 
-    Null and empty texts match nothing. An item of fewer than ``words`` words only matches a document
-    that has these words and no others. Repeated items are reported once, items without an id not at all.
+    Null and empty texts match nothing. An item of fewer than ``words`` words counts as one shingle: it matches every document
+    that has exactly these words in a row, so leave out items that are everyday words. Repeated items are reported once, items without an id not at all.
     """
     spark = docs.sparkSession
+    tests = benchmark.select(F.col(item_column).cast("long").alias("item"), F.col(item_text_column).cast("string").alias("text")).where("item is not null")
     items = keep(
-        benchmark.select(F.col(item_column).cast("long").alias("item"), F.col(item_text_column).cast("string").alias("text"))
-        .where("item is not null")
-        .mapInArrow(_item_reader(words), "item long, size_class int, n_item long, tokens array<long>, item_shingles array<long>"),
+        tests.mapInArrow(_item_reader(words), "item long, size_class int, n_item long, tokens array<long>, item_shingles array<long>"),
         "benchmark-items",
     )
-    classes = sorted(r[0] for r in items.select("size_class").distinct().collect()) or [0]
-    maps = [spark.sparkContext.broadcast(_bit_map(items.select(F.explode(c).alias("value")))) for c in ("tokens", "item_shingles")]
+    short = keep(tests.mapInArrow(_short_item_reader(words), "item long, length int, value long"), "short-benchmark-items")
     text = F.col(text_column).cast("string")
-    windows = docs.select(
-        F.xxhash64(F.col(id_column), text).alias("key"), F.col(id_column).cast("long").alias("id"), text.alias("text")
-    ).mapInArrow(_searcher(*maps, classes, words, percent), "key long, id long, tokens array<long>, shingles array<long>")
+    texts = docs.select(F.xxhash64(F.col(id_column), text).alias("key"), F.col(id_column).cast("long").alias("id"), text.alias("text"))
+    send = lambda values: spark.sparkContext.broadcast(_bit_map(values))
+
+    classes = sorted(r[0] for r in items.select("size_class").distinct().collect()) or [0]
+    maps = [send(items.select(F.explode(c).alias("value"))) for c in ("tokens", "item_shingles")]
+    windows = texts.mapInArrow(_searcher(*maps, classes, words, percent), "key long, id long, tokens array<long>, shingles array<long>")
     posted = items.select("item", "n_item", "item_shingles", F.explode("tokens").alias("token"))
     shared = F.size(F.array_intersect("shingles", "item_shingles")).cast("long")
-    return (
+    found = (
         windows.withColumn("token", F.explode("tokens")).join(posted, "token")
         .select("key", "id", "item", "n_item", shared.alias("n_shared"))
         .where(F.col("n_shared") * 100 >= percent * F.col("n_item"))
-        .groupBy("key", "id", "item").agg(F.max("n_shared").alias("n_shared"), F.max("n_item").alias("n_item"))
-        .select("key", F.col("id").alias(id_column), F.col("item").alias(item_column), "n_shared", "n_item")
+    )
+    lengths = sorted(r[0] for r in short.select("length").distinct().collect())
+    if lengths:
+        runs = texts.mapInArrow(_short_item_searcher(send(short.select("value")), lengths), "key long, id long, length int, value long")
+        one = F.lit(1).cast("long")
+        found = found.unionByName(runs.join(short, ["length", "value"]).select("key", "id", "item", one.alias("n_item"), one.alias("n_shared")))
+    return found.groupBy("key", "id", "item").agg(F.max("n_shared").alias("n_shared"), F.max("n_item").alias("n_item")).select(
+        "key", F.col("id").alias(id_column), F.col("item").alias(item_column), "n_shared", "n_item"
     )

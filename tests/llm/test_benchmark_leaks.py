@@ -30,3 +30,16 @@ def test_items_are_found_and_verified(spark):
     assert {(r.doc_id, r.item_id) for r in out} == expected and len(out) == len(expected)
     assert all(r.n_shared * 100 >= 80 * r.n_item for r in out)
     assert benchmark_leaks(d, b.limit(0)).collect() == [] == benchmark_leaks(d.limit(0), b).collect()
+
+
+def test_short_items_are_found_as_words_in_a_row(spark):
+    """Against looking for every item's words at every place of every document."""
+    draw = random.Random(3)
+    say = lambda n: " ".join(draw.choice("a b c é".split()) for _ in range(n))
+    items = [(k, say(1 + k % 5)) for k in range(12)] + [(20, "..."), (21, "B,  A!")]
+    docs = [(k, say(draw.choice([0, 1, 2, 3, 9])).replace(" ", draw.choice([" ", ", ", "\n"])).upper()) for k in range(80)] + [(80, None), (None, "a b c")]
+    words = lambda text: "".join(c if c.isalnum() else " " for c in (text or "").lower()).split()
+    has = lambda text, item: item and any(text[k : k + len(item)] == item for k in range(len(text)))
+    expected = {(d, i) for d, text in docs for i, item in items if has(words(text), words(item))}
+    found = benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == expected and len(found) == len(expected)
