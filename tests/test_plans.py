@@ -2,7 +2,7 @@
 
 import pytest
 
-from sondage.plans import audits, history, profiling, submissions, typing
+from sondage.plans import audits, history, profiling, submissions, tables, typing
 
 PYTHON_OPERATORS = ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -40,3 +40,15 @@ def test_filters_and_columns_reach_the_scan(spark, sf0001):
     assert "PushedFilters: [IsNotNull(form_id), EqualTo(form_id,4821)]" in plan
     lean = plan_of(submissions.split_deleted(spark, sf0001))
     assert "comments_a1" not in lean.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_all_forms_are_shuffled_by_submission_only(spark, sf0001):
+    """Otherwise a large form would be one task where nothing can be broadcast."""
+    plan = plan_of(tables.synced_all_forms(spark, sf0001))
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_histories_shuffle_digests_of_answers(spark, sf0001):
+    plan = plan_of(history.submission_versions(spark, sf0001))
+    assert "sha2(" in plan and "Exchange" in plan
+    assert not any("comments" in line for line in plan.splitlines() if "Exchange" in line or "Window" in line)
