@@ -19,12 +19,15 @@ PULL = ["form_id", "exported_at"]
 
 
 def _narrow(lines: DataFrame) -> DataFrame:
-    """The lines that can still matter, since each form's last full pull, with a digest in place of the exported columns."""
+    """The lines that can still matter, since each form's last full pull, with a digest in place of the exported columns.
+
+    The last full pulls, one per form, are broadcast: a shuffle by form would bring all whole lines of a large form to one task.
+    """
     exported = [F.when(F.col(c) != "", F.col(c)).alias(c) for c in lines.columns if c not in LANDING_COLUMNS]
     full = F.coalesce(F.col("export_mode") == "full", F.lit(False))
     deleted = F.coalesce("is_deleted", F.lit(False))
     last_full = lines.where(full).groupBy("form_id").agg(F.max("exported_at").alias("last_full"))
-    kept = lines.join(last_full, "form_id", "left").where("last_full is null or exported_at >= last_full").where(~(full & deleted))
+    kept = lines.join(F.broadcast(last_full), "form_id", "left").where("last_full is null or exported_at >= last_full").where(~(full & deleted))
     return kept.select(
         *PULL, full.alias("is_full"), "seq", deleted.alias("deleted"), strict_long(ID_COLUMN).alias("id"),
         strict_timestamp("date_de_modification").alias("updated_at"), F.sha2(F.to_json(F.struct(*exported)), 256).alias("state"),
@@ -63,7 +66,8 @@ def cursor_sync_gaps(lines: DataFrame) -> DataFrame:
     true = replayed = store(_replay(narrow), "replay")
     cursors = store(_cursors(pulls, true), "cursors")
     while True:
-        seen = narrow.join(cursors, PULL).where("is_full or day is null or updated_at >= day").drop("day")
+        # cursors hold a row per pull
+        seen = narrow.join(F.broadcast(cursors), PULL).where("is_full or day is null or updated_at >= day").drop("day")
         replayed = store(_replay(seen), "replay")
         found = store(_cursors(pulls, replayed), "cursors")
         if found.exceptAll(cursors).isEmpty():

@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from sondage.operators import cursor_gaps
 from sondage.operators.cursor_gaps import cursor_sync_gaps
 from sondage.plans import submissions
 
@@ -63,3 +64,23 @@ def test_equals_pull_by_pull_on_random_lines(spark, seed):
     df = spark.createDataFrame(rows, schema)
     assert {tuple(r) for r in cursor_sync_gaps(df).collect()} == _expected([r.asDict() for r in df.collect()])
     assert cursor_sync_gaps(df.limit(0)).collect() == []
+
+
+def test_whole_lines_are_not_shuffled_by_form(spark, sf0001, monkeypatch):
+    """A large form would be one task, even where tables are too large to be broadcast unasked."""
+    plans = []
+    stored = cursor_gaps.store
+
+    def store(df, purpose):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, purpose)
+
+    monkeypatch.setattr(cursor_gaps, "store", store)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        submissions.cursor_sync_gaps(spark, sf0001)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    of_lines = [p for p in plans if "comments_a1" in p]
+    assert of_lines and not any("SortMergeJoin" in p for p in of_lines)
