@@ -18,6 +18,22 @@ from sondage.functions.text import marked_text
 EARTH_RADIUS_KM = 6371
 
 
+def _dealt_sets(n: int, at_least: int) -> dict[int, list[int]]:
+    """All sets of ``at_least`` or more of ``n`` answers, dealt among few smaller sets that they contain.
+
+    A set is a number with a bit for each answer. For 5 of 8 answers, 14 sets of 4 take the 93 larger ones.
+    """
+    of_size = lambda k: [sum(1 << i for i in s) for s in combinations(range(n), k)]
+    wanted, dealt = set(of_size(at_least)), {}
+    while wanted:
+        key = max(of_size(max(at_least - 1, 1)), key=lambda k: sum(s & k == k for s in wanted))
+        dealt[key] = sorted(s for s in wanted if s & key == key)
+        wanted -= set(dealt[key])
+    for s in (s for k in range(at_least + 1, n + 1) for s in of_size(k)):
+        min((sets for key, sets in dealt.items() if s & key == key), key=len).append(s)
+    return dealt
+
+
 def similar_interviews(submissions: DataFrame, answers: list[str], within: list[str], at_least: int) -> DataFrame:
     """Rows that share ``at_least`` of their ``answers`` with another row of the same ``within`` columns.
 
@@ -27,35 +43,43 @@ def similar_interviews(submissions: DataFrame, answers: list[str], within: list[
     Rows are counted, not paired. Equal rows are one profile. Every set of at least ``at_least`` answers of a profile is counted
     under its values, and inclusion and exclusion turns these counts into the number of rows that share enough answers: a row that
     shares k answers is in the counts of all sets within those k. The work is linear in the number of profiles, however many
-    a login has. The number of sets grows quickly with ``answers`` (93 for 5 of 8).
+    a login has. The number of sets grows quickly with ``answers`` (93 for 5 of 8), so a profile is not shuffled once for each: it goes
+    to where a few smaller sets of its answers are gathered, and is counted there under all larger sets that contain them.
+    Answers travel as 64-bit hashes.
     """
     if not 1 <= at_least <= len(answers):
         raise ValueError(f"at_least must lie between 1 and {len(answers)}")
     types = {f.name: f.dataType for f in submissions.schema.fields}
     text = {c: marked_text(F.col(ident(c)), types[c]) for c in (*within, *answers)}
-    group = F.concat(*[text[c] for c in within])
     for a in answers:
         if isinstance(types[a], (DoubleType, FloatType)):
             text[a] = F.when(~F.isnan(F.col(ident(a))), text[a])
-    given = F.array(*[F.concat(F.lit(f"{k}="), text[a]) for k, a in enumerate(answers)])
-    rows = submissions.withColumns({"_group": group, "_given": given}).where("_group is not null")
-    rows = rows.withColumn("_profile", F.md5(F.concat_ws("|", "_group", "_given")))
-    profiles = rows.groupBy("_profile", "_group", "_given").agg(F.count("*").alias("_rows"))
-
-    # a set of answers is a number with a bit for each
-    places = range(len(answers))
-    sets = [sum(1 << i for i in s) for k in range(at_least, len(answers) + 1) for s in combinations(places, k)]
-    within_set = [F.when(F.col("_set").bitwiseAND(1 << i) != 0, F.get("_given", F.lit(i))) for i in places]
-    present = sum((F.when(F.get("_given", F.lit(i)).isNotNull(), 1 << i).otherwise(0) for i in places), F.lit(0))
-    shared = profiles.withColumn("_present", present).withColumn("_set", F.explode(F.lit(sets))).where("_set & _present = _set").select(
-        "_profile", "_rows", F.bit_count("_set").alias("_size"), F.md5(F.concat_ws("|", "_group", *within_set)).alias("_values")
+    group = F.concat(*[text[c] for c in within])
+    given = [F.concat(F.lit(f"{k}="), text[a]) for k, a in enumerate(answers)]
+    rows = submissions.where(group.isNotNull()).withColumn("_profile", F.unhex(F.md5(F.concat_ws("|", group, *given))))
+    hashes = {f"_answer{k}": F.when(g.isNotNull(), F.xxhash64(g)) for k, g in enumerate(given)}
+    profiles = rows.select("_profile", F.xxhash64(group).alias("_group"), *[h.alias(c) for c, h in hashes.items()])
+    profiles = profiles.groupBy(*profiles.columns).agg(F.count("*").alias("_rows"))
+
+    dealt = _dealt_sets(len(answers), at_least)
+    bits = {c: 1 << k for k, c in enumerate(hashes)}
+    among = lambda chosen: [F.when(F.col(chosen).bitwiseAND(bit) != 0, F.col(c)) for c, bit in bits.items()]
+    present = sum((F.when(F.col(c).isNotNull(), bit).otherwise(0) for c, bit in bits.items()), F.lit(0))
+    keyed = profiles.withColumn("_present", present).withColumn("_key", F.explode(F.lit(list(dealt)))).where("_key & _present = _key")
+    # what a key holds is in its digest, so only the other answers travel beside it
+    others = [F.when(F.col("_key").bitwiseAND(bit) == 0, F.col(c)).alias(c) for c, bit in bits.items()]
+    gathered = keyed.select(
+        "_profile", "_rows", "_present", "_key", F.unhex(F.md5(F.concat_ws("|", "_group", "_key", *among("_key")))).alias("_gathered"), *others
+    ).repartition("_gathered")
+    company = gathered.withColumn("_all", F.sum("_rows").over(Window.partitionBy("_gathered"))).where("_all > 1")
+    sets = F.element_at(F.create_map(*[F.lit(x) for pair in dealt.items() for x in pair]), F.col("_key"))
+    shared = company.withColumn("_set", F.explode(sets)).where("_set & _present = _set").select(
+        "_profile", "_rows", F.bit_count("_set").alias("_size"), "_gathered", F.xxhash64("_set", *among("_set")).alias("_values")
     )
-    common = shared.groupBy("_values").agg(F.sum("_rows").alias("_all")).where("_all > 1")
+    common = shared.withColumn("_all", F.sum("_rows").over(Window.partitionBy("_gathered", "_values"))).where("_all > 1")
     weight = F.element_at(F.array(*[F.lit((-1) ** (k - at_least) * comb(k - 1, at_least - 1)) for k in range(at_least, len(answers) + 1)]), F.col("_size") - F.lit(at_least - 1))
-    alike = shared.join(common, "_values").groupBy("_profile").agg(
-        F.sum(weight * (F.col("_all") - 1)).cast("long").alias("n_alike"), F.max("_size").alias("max_equal")
-    )
-    return rows.join(alike, "_profile").drop("_profile", "_group", "_given")
+    alike = common.groupBy("_profile").agg(F.sum(weight * (F.col("_all") - 1)).cast("long").alias("n_alike"), F.max("_size").alias("max_equal"))
+    return rows.join(alike, "_profile").drop("_profile")
 
 
 def distance_km(a: Column, b: Column) -> Column:

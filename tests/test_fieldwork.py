@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from sondage.operators.fieldwork import impossible_journeys, similar_interviews
+from sondage.operators.fieldwork import _dealt_sets, impossible_journeys, similar_interviews
 from sondage.operators.representation import answer_drift, raked_shares
 from sondage.plans import fieldwork, tables, training
 
@@ -56,6 +56,18 @@ def test_similar_interviews(spark, at_least):
     assert similar_interviews(df.limit(0), ["a", "b"], ["login"], 1).collect() == []
 
 
+def test_profiles_are_not_shuffled_for_each_set_of_answers(spark):
+    """Of 8 answers, 93 sets hold 5 or more; 14 smaller ones bring together all who share one of them."""
+    dealt = _dealt_sets(8, 5)
+    assert len(dealt) == 14 and all(s & key == key for key, sets in dealt.items() for s in sets)
+    assert sorted(s for sets in dealt.values() for s in sets) == [s for s in range(256) if s.bit_count() >= 5]
+    answers = list("abcdefgh")
+    df = spark.range(1).select("id", *[F.col("id").alias(a) for a in answers], F.lit("x").alias("login"))
+    plan = similar_interviews(df, answers, ["login"], 5)._jdf.queryExecution().executedPlan().toString().splitlines()
+    gathered = next(k for k, line in enumerate(plan) if "Exchange hashpartitioning(_gathered" in line)
+    assert ["Generate explode" in line for line in plan[gathered:]].count(True) == 1 and any("_set" in line for line in plan[:gathered])
+
+
 def _km(a, b):
     (p, q), (r, s) = [[math.radians(x["latitude"]), math.radians(x["longitude"])] for x in (a, b)]
     h = math.sin((r - p) / 2) ** 2 + math.cos(p) * math.cos(r) * math.sin((s - q) / 2) ** 2
