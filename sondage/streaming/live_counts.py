@@ -1,12 +1,13 @@
 """Live counts of submissions per stratum and segment, from one stream with keyed state.
 
-Spark's state store keeps, for each submission id, the group of its latest line. A micro-batch looks up its own ids only, takes them out of
-their old group and adds them to the new one, however many submissions came before. The state belongs to the stream's
-checkpoint. Where several checkpoints feed one table, use the counts of :mod:`sondage.streaming.submissions` instead.
+Spark's state store keeps the group of each submission's latest line, for blocks of neighbouring submission ids. A micro-batch looks up the
+blocks of its own ids only, takes the submissions out of their old group and adds them to the new one, however many came before. The state
+belongs to the stream's checkpoint. Where several checkpoints feed one table, use the counts of :mod:`sondage.streaming.submissions` instead.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -16,27 +17,32 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sondage.streaming.submissions import EPOCH, GROUP, cleaned_stream, committed, stream_inputs, typed_lines
 
-LATEST = "seq long, live boolean, stratum string, segment string"
+LINE = ["id", "seq", "live", *GROUP]
+LATEST = "latest array<struct<id: long, seq: long, live: boolean, stratum: string, segment: string>>"
 CHANGE = "stratum string, segment string, d long"
+#: A block has 2 to this power ids. Servers number submissions in turn, and calling Python for each single one takes milliseconds.
+BLOCK_BITS = 10
 
 
 def group_changes(key: tuple, lines: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What a submission's new lines change in the counts; lines older than the latest one known change nothing."""
-    before = state.get if state.exists else None
-    latest = before
+    """What new lines of a block of submissions change in the counts; lines older than a submission's latest one known change nothing."""
+    latest = {row[0]: tuple(row[1:]) for row in state.get[0]} if state.exists else {}
+    changes: Counter = Counter()
+    newer = False
     for part in lines:
-        line = part.loc[part["seq"].idxmax()]
-        if latest is None or line["seq"] > latest[0]:
-            group = [None if pd.isna(line[g]) else line[g] for g in GROUP]
-            latest = (int(line["seq"]), bool(line["live"]), *group)
-    if latest is before:
-        return
-    state.update(latest)
-    changes = [(*row[2:], d) for row, d in ((before, -1), (latest, 1)) if row is not None and row[1]]
-    if len(changes) == 2 and changes[0][:2] == changes[1][:2]:
-        return
-    if changes:
-        yield pd.DataFrame(changes, columns=[*GROUP, "d"])
+        part = part[LINE].astype(object)
+        for submission, *line in part.where(part.notna(), None).itertuples(index=False, name=None):
+            before = latest.get(submission)
+            if before is None or line[0] > before[0]:
+                for (_, live, *group), d in ((before or (None, False), -1), (line, 1)):
+                    if live:
+                        changes[tuple(group)] += d
+                latest[submission] = tuple(line)
+                newer = True
+    if newer:
+        state.update(([(submission, *line) for submission, line in latest.items()],))
+    if changed := [(*group, d) for group, d in changes.items() if d]:
+        yield pd.DataFrame(changed, columns=[*GROUP, "d"])
 
 
 def run_live_counts(spark: SparkSession, source_dir: str, data_dir: str, form_id: int, root: str, max_files_per_trigger: int = 8) -> None:
@@ -48,7 +54,8 @@ def run_live_counts(spark: SparkSession, source_dir: str, data_dir: str, form_id
     schema, fields, typing = stream_inputs(spark, source_dir, data_dir, form_id, with_typing=True)
     lines = typed_lines(cleaned_stream(spark, source_dir, schema, fields, form_id, max_files_per_trigger), typing)
     live = ~F.coalesce("is_deleted", F.lit(False))
-    changes = lines.select("id", "seq", live.alias("live"), *GROUP).groupBy("id").applyInPandasWithState(
+    block = F.shiftright("id", BLOCK_BITS).alias("block")
+    changes = lines.select(block, "id", "seq", live.alias("live"), *GROUP).groupBy("block").applyInPandasWithState(
         group_changes, CHANGE, LATEST, "update", GroupStateTimeout.NoTimeout
     )
 

@@ -56,3 +56,31 @@ def test_changes_of_one_submission():
     assert step((1, 7, True, "urban", None)) == []
     assert step((1, 8, False, "urban", None)) == [("urban", None, -1)]
     assert step((1, 9, False, None, None)) == [] and step((1, 10, True, None, None)) == [(None, None, 1)]
+
+
+def test_neighbouring_submissions_share_one_call(spark, sf001, monkeypatch):
+    lines = export_lines(spark, sf001, FORM)
+    root = run_dir(spark, "live-blocks")
+    lines.write.parquet(f"{root}/landed")
+    calls = spark.sparkContext.accumulator(0)
+    changes = live.group_changes
+
+    def counted(key, parts, state):
+        calls.add(1)
+        yield from changes(key, parts, state)
+
+    monkeypatch.setattr(live, "group_changes", counted)
+    live.run_live_counts(spark, f"{root}/landed", sf001, FORM, f"{root}/live")
+    assert 0 < calls.value < lines.select("id_du_formulaire").distinct().count() / 10
+
+
+def test_changes_of_several_submissions_at_once():
+    state = State()
+
+    def step(*lines):
+        part = pd.DataFrame(lines, columns=["id", "seq", "live", "stratum", "segment"])
+        return {tuple(r) for out in live.group_changes((0,), iter([part]), state) for r in out.itertuples(index=False)}
+
+    assert step((1, 1, True, "urban", "U1"), (2, 2, True, "urban", "U1"), (3, 3, False, "rural", "R1")) == {("urban", "U1", 2)}
+    assert step((1, 5, True, "rural", "R1"), (2, 1, False, "urban", "U1"), (3, 6, True, "rural", "R1")) == {("urban", "U1", -1), ("rural", "R1", 2)}
+    assert step((1, 7, True, "urban", "U1"), (2, 8, True, "rural", "R1")) == set()
